@@ -11,6 +11,7 @@ from feedpulse.config import DEFAULT_HISTORY_AS_OF, as_date, as_timestamp, defau
 from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import cohorts
 from feedpulse.operators.runs import resolve_report_runs
+from feedpulse.plans import sql_text as _s
 from feedpulse.sources.tables import EventTables, read_tables, valid
 
 ACTIVITY = {
@@ -129,3 +130,72 @@ def user_active_days(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 def user_first_seen(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """First and last active day and active-day count per product and user."""
     return cohorts.user_first_seen(_product_activity(spark, data_dir, as_of))
+
+
+# Reference SQL (DuckDB) of the jobs above with their default parameters.
+FEED_COHORTS_SQL = f"SELECT * FROM {_s.first_seen_cohorts_sql(_s.FEED_ACTIVITY, 'feed')} t"
+MESSENGER_COHORTS_SQL = f"SELECT * FROM {_s.first_seen_cohorts_sql(_s.SENDER_ACTIVITY, 'messenger')} t"
+PARTICIPANT_COHORTS_SQL = (
+    f"SELECT * FROM {_s.first_seen_cohorts_sql(_s.PARTICIPANT_ACTIVITY, 'messenger_participants')} t"
+)
+RETENTION_SQL = f"SELECT * FROM {_s.retention_sql(_s.BOTH_COHORTS)} t"
+
+
+def _matrix_sql(value: str, cast: str, source: str) -> str:
+    cols = ", ".join(f"CAST(max(CASE WHEN period = {p} THEN {value} END) AS {cast}) AS p{p}" for p in range(8))
+    return f"SELECT report_date, product, cohort_day, {cols} FROM {source} t GROUP BY 1, 2, 3"
+
+
+RETENTION_MATRIX_SQL = _matrix_sql("rate", "DOUBLE", _s.retention_sql(_s.BOTH_COHORTS))
+RETENTION_MATRIX_USERS_SQL = _matrix_sql("users", "BIGINT", _s.BOTH_COHORTS)
+
+HEATMAP_CELLS_SQL = f"""
+WITH r AS {_s.retention_sql(_s.BOTH_COHORTS)},
+g AS (SELECT DISTINCT report_date, product, cohort_day FROM r),
+cells AS (SELECT g.report_date, g.product, g.cohort_day, CAST(p.period AS INTEGER) AS period, r.rate
+          FROM g CROSS JOIN range(0, 8) p(period)
+          LEFT JOIN r ON r.report_date = g.report_date AND r.product = g.product
+                     AND r.cohort_day = g.cohort_day AND r.period = p.period),
+s AS (SELECT *, min(rate) OVER w AS lo, max(rate) OVER w AS hi FROM cells
+      WINDOW w AS (PARTITION BY report_date, product, period))
+SELECT report_date, product, cohort_day, period, rate,
+       CASE WHEN rate IS NULL THEN '' ELSE printf('%.1f', rate * 100) || '%' END AS label,
+       CASE WHEN rate IS NULL THEN NULL WHEN hi = lo THEN 0.0 ELSE (rate - lo) / (hi - lo) END AS intensity
+FROM s"""
+
+
+def _cohort_range_sql() -> str:
+    def per_run(activity: str, product: str) -> str:
+        return f"""(
+WITH runs AS (SELECT report_date, as_of FROM {_s.RESOLVED_RUNS} r),
+a AS ({activity}),
+first AS (SELECT r.report_date, a.user_id, min(CAST(a.time AS DATE)) AS cohort_day
+          FROM runs r JOIN a ON a.time < r.as_of GROUP BY 1, 2),
+days AS (SELECT DISTINCT r.report_date, a.user_id, CAST(a.time AS DATE) AS day
+         FROM runs r JOIN a ON a.time < r.as_of AND a.time >= CAST(r.report_date - 6 AS TIMESTAMP))
+SELECT f.report_date, '{product}' AS product, f.cohort_day, d.day,
+       CAST(date_diff('day', f.cohort_day, d.day) AS INTEGER) AS period, CAST(count(*) AS BIGINT) AS users
+FROM first f JOIN days d ON f.report_date = d.report_date AND f.user_id = d.user_id
+WHERE f.cohort_day > f.report_date - 7 AND f.cohort_day <= f.report_date
+GROUP BY 1, 3, 4)"""
+
+    both = (f"(SELECT * FROM {per_run(_s.FEED_ACTIVITY, 'feed')} a UNION ALL "
+            f"SELECT * FROM {per_run(_s.SENDER_ACTIVITY, 'messenger')} b)")
+    return f"SELECT * FROM {_s.retention_sql(both)} t"
+
+
+COHORT_RANGE_SQL = _cohort_range_sql()
+
+_PRODUCT_ACTIVITY = (
+    f"SELECT 'feed' AS product, user_id, time FROM feed_actions WHERE {_s.VALID} "
+    f"AND time < TIMESTAMP '2026-11-01 11:00:00' UNION ALL "
+    f"SELECT 'messenger' AS product, user_id, time FROM message_actions WHERE {_s.VALID} "
+    f"AND time < TIMESTAMP '2026-11-01 11:00:00'"
+)
+USER_ACTIVE_DAYS_SQL = f"""
+SELECT product, user_id, CAST(time AS DATE) AS day, CAST(count(*) AS BIGINT) AS events
+FROM ({_PRODUCT_ACTIVITY}) a GROUP BY 1, 2, 3"""
+USER_FIRST_SEEN_SQL = f"""
+SELECT product, user_id, min(CAST(time AS DATE)) AS first_day, max(CAST(time AS DATE)) AS last_day,
+       CAST(count(DISTINCT CAST(time AS DATE)) AS BIGINT) AS active_days
+FROM ({_PRODUCT_ACTIVITY}) a GROUP BY 1, 2"""

@@ -11,6 +11,7 @@ from feedpulse.config import as_date
 from feedpulse.functions.timefn import days_filter
 from feedpulse.operators import compare, hourly, kpis
 from feedpulse.operators.runs import resolve_report_runs
+from feedpulse.plans import sql_text as _s
 from feedpulse.sources.tables import EventTables, read_tables, valid
 
 
@@ -113,3 +114,85 @@ def kpi_comparison_range(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     dates = resolve_report_runs(t.runs).select("report_date")
     return kpis.kpi_table(kpi_rows(summary_for_report_dates(t, dates), dates))
+
+
+# Reference SQL (DuckDB) of the jobs above with their default parameters.
+
+_PANEL = {
+    "feed": ["feed_users", "likes_per_user", "views_per_user", "ctr"],
+    "messenger": ["senders", "messages_per_sender", "receivers_per_sender"],
+}
+_ALL = ["feed_users", "senders", "likes_per_user", "views_per_user", "ctr", "messages_per_sender",
+        "receivers_per_sender"]
+
+COMPARE_FEED_SQL = f"SELECT * FROM {_s.aligned_sql(_s.COMPARE_METRICS['feed'])} t"
+COMPARE_MESSENGER_SQL = f"SELECT * FROM {_s.aligned_sql(_s.COMPARE_METRICS['messenger'])} t"
+
+
+def _all_hours_sql() -> str:
+    cur, week, month = _s.compared_days()
+    parts = {"current": _s.summary_sql(_s.on_day(cur), "FULL JOIN"),
+             "week": _s.summary_sql(_s.on_day(week), "FULL JOIN"),
+             "month": _s.summary_sql(_s.on_day(month), "FULL JOIN")}
+    alias = {"current": "cu", "week": "we", "month": "mo"}
+    hours = " UNION ".join(f"SELECT hour FROM {q} x" for q in parts.values())
+    cols = ", ".join(f"{alias[p]}.{m} AS {m}_{p}" for m in _ALL for p in ("current", "week", "month"))
+    joins = " ".join(f"LEFT JOIN {parts[p]} {alias[p]} ON h.hour = {alias[p]}.hour" for p in alias)
+    return f"SELECT {_s.date_sql(_s.D)} AS report_date, h.hour, {cols} FROM ({hours}) h {joins}"
+
+
+COMPARE_ALL_HOURS_SQL = _all_hours_sql()
+_KPI_COLS = "report_date, product, metric, aligned_hours, value, week_value, month_value, pct_week, pct_month"
+FEED_KPIS_SQL = f"SELECT {_KPI_COLS} FROM {_s.kpis_sql('feed')} t"
+MESSENGER_KPIS_SQL = f"SELECT {_KPI_COLS} FROM {_s.kpis_sql('messenger')} t"
+KPI_CHANGES_UNROUNDED_SQL = (
+    f"SELECT {_KPI_COLS} FROM {_s.kpis_sql('feed', round_current=False)} a UNION ALL "
+    f"SELECT {_KPI_COLS} FROM {_s.kpis_sql('messenger', round_current=False)} b"
+)
+
+_LABELS = {
+    "feed_users": "Feed users per hour", "likes_per_user": "Likes per user",
+    "views_per_user": "Views per user", "ctr": "CTR", "senders": "Senders per hour",
+    "messages_per_sender": "Messages per sender", "receivers_per_sender": "Receivers per sender",
+}
+
+
+def _num(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE printf('%.2f', abs({x})) END"
+
+
+def _dir(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'not available' WHEN {x} > 0 THEN 'more' "
+            f"WHEN {x} < 0 THEN 'less' ELSE 'unchanged' END")
+
+
+def _text_sql() -> str:
+    label = "CASE metric " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _LABELS.items()) + " END"
+    rows = f"(SELECT * FROM {_s.kpis_sql('feed')} a UNION ALL SELECT * FROM {_s.kpis_sql('messenger')} b)"
+    sentence = (f"{label} || ': ' || {_num('value')} || '; ' || {_num('pct_week')} || '% ' || "
+                f"{_dir('pct_week')} || ' than a week ago, ' || {_num('pct_month')} || '% ' || "
+                f"{_dir('pct_month')} || ' than a month ago.'")
+    return (f"SELECT report_date, product, string_agg({sentence}, ' ' ORDER BY position) AS text "
+            f"FROM {rows} k GROUP BY report_date, product")
+
+
+KPI_TEXT_SQL = _text_sql()
+
+
+def _chart_sql() -> str:
+    parts = []
+    for product, metrics in _PANEL.items():
+        src = _s.aligned_sql(_s.COMPARE_METRICS[product])
+        for m in metrics:
+            for p in ("current", "week", "month"):
+                parts.append(f"SELECT report_date, '{product}' AS product, '{m}' AS metric, '{p}' AS series, "
+                             f"hour, CAST({m}_{p} AS DOUBLE) AS value FROM {src} t")
+    return " UNION ALL ".join(parts)
+
+
+CHART_SERIES_SQL = _chart_sql()
+
+KPI_COMPARISON_RANGE_SQL = (
+    f"SELECT {_KPI_COLS} FROM {_s.kpis_sql('feed', over_runs=True)} a UNION ALL "
+    f"SELECT {_KPI_COLS} FROM {_s.kpis_sql('messenger', over_runs=True)} b"
+)

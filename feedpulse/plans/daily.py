@@ -30,3 +30,19 @@ def kpi_trend(spark: SparkSession, data_dir: str, report_date=None, days: int =
         day_range("time", start, d + dt.timedelta(days=1))
     )
     return daily.kpi_trend(daily.daily_kpis(feed), d, days)
+
+
+# Reference SQL (DuckDB) of the exact jobs above with their default parameters.
+_DAILY = """
+SELECT CAST(time AS DATE) AS day, CAST(count(DISTINCT user_id) AS BIGINT) AS dau,
+       CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,
+       CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+       floor(CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE)
+             / nullif(count(*) FILTER (WHERE action = 'view'), 0) * 100) / 100 AS ctr
+FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL GROUP BY 1"""
+DAILY_KPIS_SQL = _DAILY
+KPI_TREND_SQL = f"""
+SELECT CAST(c.day AS DATE) AS day, CAST(coalesce(k.dau, 0) AS BIGINT) AS dau,
+       CAST(coalesce(k.views, 0) AS BIGINT) AS views, CAST(coalesce(k.likes, 0) AS BIGINT) AS likes, k.ctr
+FROM (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-10-25', DATE '2026-11-01', INTERVAL 1 DAY) t(d)) c
+LEFT JOIN ({_DAILY}) k ON k.day = c.day"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.config import as_date, as_timestamp, default_cutoff
 from feedpulse.functions.timefn import days_filter, python_month_ago, ts_literal
 from feedpulse.operators import audits, hourly
+from feedpulse.plans import sql_text as _s
 from feedpulse.sources.tables import read_tables, valid
 
 
@@ -101,3 +102,44 @@ def hourly_restatement(spark: SparkSession, data_dir: str, report_date=None, as_
     final = summary_for_day(spark, data_dir, d)
     first = summary_for_day(spark, data_dir, d, loaded_before=cutoff)
     return audits.hourly_restatement(final, first)
+
+
+# Reference SQL (DuckDB) of the jobs above with their default parameters.
+
+_D = _s.D
+_HOURLY_COLS = "hour_start, hour, time_of_day, feed_users, likes, views, ctr, likes_per_user, views_per_user, senders, messages, pairs, messages_per_sender, receivers_per_sender"
+
+FEED_USER_HOURS_SQL = f"""
+SELECT date_trunc('hour', time) AS hour_start, user_id,
+       CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+       CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views
+FROM feed_actions WHERE {_s.VALID} AND {_s.on_day(_D)} GROUP BY 1, 2"""
+
+FEED_HOURLY_SQL = f"SELECT * FROM {_s.feed_hourly_sql(_s.on_day(_D))} t"
+
+MESSAGE_USER_HOURS_SQL = f"""
+SELECT date_trunc('hour', time) AS hour_start, user_id,
+       CAST(count(receiver_id) AS BIGINT) AS messages,
+       CAST(count(DISTINCT receiver_id) AS BIGINT) AS receivers
+FROM message_actions WHERE {_s.VALID} AND {_s.on_day(_D)} GROUP BY 1, 2"""
+
+MESSAGE_HOURLY_SQL = f"SELECT * FROM {_s.message_hourly_sql(_s.on_day(_D))} t"
+
+HOURLY_SUMMARY_YESTERDAY_SQL = f"SELECT * FROM {_s.summary_sql(_s.on_day(_D))} t"
+HOURLY_SUMMARY_WEEK_AGO_SQL = f"SELECT * FROM {_s.summary_sql(_s.on_day(_s.compared_days()[1]))} t"
+HOURLY_SUMMARY_MONTH_AGO_SQL = f"SELECT * FROM {_s.summary_sql(_s.on_day(_s.compared_days()[2]))} t"
+HOURLY_SUMMARY_OUTER_SQL = f"SELECT * FROM {_s.summary_sql(_s.on_day(_D), 'FULL JOIN')} t"
+HOURLY_SUMMARY_HISTORY_SQL = f"SELECT * FROM {_s.summary_sql()} t"
+FEED_HOURLY_HISTORY_SQL = f"SELECT * FROM {_s.feed_hourly_sql()} t"
+MESSAGE_HOURLY_HISTORY_SQL = f"SELECT * FROM {_s.message_hourly_sql()} t"
+
+_LOADED = f"{_s.on_day(_D)} AND loaded_at < {_s.ts_sql(_s.AS_OF)}"
+HOURLY_SUMMARY_AS_LOADED_SQL = f"SELECT * FROM {_s.summary_sql(_LOADED)} t"
+
+_RESTATED = ["feed_users", "views", "likes", "senders", "messages"]
+HOURLY_RESTATEMENT_SQL = f"""
+SELECT COALESCE(a.hour_start, b.hour_start) AS hour_start,
+       {", ".join(f"a.{m} AS {m}_as_loaded, b.{m} AS {m}_final" for m in _RESTATED)},
+       ({" OR ".join(f"a.{m} IS DISTINCT FROM b.{m}" for m in _RESTATED)}) AS changed
+FROM {_s.summary_sql(_LOADED)} a FULL JOIN {_s.summary_sql(_s.on_day(_D))} b
+  ON a.hour_start = b.hour_start"""

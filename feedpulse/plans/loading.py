@@ -19,8 +19,8 @@ from feedpulse import schemas
 from feedpulse.config import scratch_path
 from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import audits
-from feedpulse.plans.cohorts import both_cohorts
-from feedpulse.plans.hourly import hourly_summary_yesterday
+from feedpulse.plans.cohorts import FEED_COHORTS_SQL, MESSENGER_COHORTS_SQL, both_cohorts
+from feedpulse.plans.hourly import HOURLY_SUMMARY_YESTERDAY_SQL, hourly_summary_yesterday
 from feedpulse.sources.tables import read_tables, valid
 from feedpulse.sources.tsv import read_tsv, write_tsv
 
@@ -169,3 +169,24 @@ def tsv_round_trip_cohorts(spark: SparkSession, data_dir: str, report_date=None,
     path = out_dir or scratch_path(spark, "tsv_round_trip_cohorts")
     write_tsv(both_cohorts(spark, data_dir, report_date, as_of), path)
     return read_tsv(spark, path, schemas.COHORTS)
+
+
+# Reference SQL (DuckDB) of the loading jobs: what the written tables hold.
+LOAD_FEED_ACTIONS_SQL = """
+SELECT *, CAST(time AS DATE) AS event_date FROM feed_actions
+WHERE user_id IS NOT NULL AND time IS NOT NULL"""
+LOAD_MESSAGE_ACTIONS_SQL = """
+SELECT *, CAST(time AS DATE) AS event_date FROM message_actions
+WHERE user_id IS NOT NULL AND time IS NOT NULL"""
+INCREMENTAL_EVENT_LOAD_SQL = """
+SELECT 'feed' AS product, user_id, CAST(NULL AS BIGINT) AS receiver_id, post_id, action, time, os, source,
+       loaded_at, CAST(time AS DATE) AS event_date
+FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL
+UNION ALL
+SELECT 'messenger' AS product, user_id, receiver_id, CAST(NULL AS BIGINT) AS post_id, CAST(NULL AS VARCHAR) AS action,
+       time, os, source, loaded_at, CAST(time AS DATE) AS event_date
+FROM message_actions WHERE user_id IS NOT NULL AND time IS NOT NULL"""
+TSV_ROUND_TRIP_SQL = HOURLY_SUMMARY_YESTERDAY_SQL
+TSV_ROUND_TRIP_COHORTS_SQL = (
+    "SELECT * FROM (" + FEED_COHORTS_SQL + ") a UNION ALL SELECT * FROM (" + MESSENGER_COHORTS_SQL + ") b"
+)
