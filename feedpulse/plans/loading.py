@@ -68,20 +68,31 @@ def load_message_actions(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(MESSAGE_CLEAN).parquet(f"{out}/clean")
 
 
-def unified_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both tables in the columns of the unified clean event table."""
-    cols = [f.name for f in schemas.CLEAN_EVENTS.fields]
-    f = feed.select(
+def _clean_columns() -> list[str]:
+    return [f.name for f in schemas.CLEAN_EVENTS.fields]
+
+
+def unified_feed(feed: DataFrame) -> DataFrame:
+    """Feed rows in the columns of the unified clean event table."""
+    return feed.select(
         F.lit("feed").alias("product"), "user_id", F.lit(None).cast("long").alias("receiver_id"),
         "post_id", "action", "time", "os", "source", "loaded_at",
         F.to_date("time").alias("event_date"),
-    )
-    m = messages.select(
+    ).select(*_clean_columns())
+
+
+def unified_messages(messages: DataFrame) -> DataFrame:
+    """Message rows in the columns of the unified clean event table."""
+    return messages.select(
         F.lit("messenger").alias("product"), "user_id", "receiver_id",
         F.lit(None).cast("long").alias("post_id"), F.lit(None).cast("string").alias("action"),
         "time", "os", "source", "loaded_at", F.to_date("time").alias("event_date"),
-    )
-    return f.select(*cols).unionByName(m.select(*cols))
+    ).select(*_clean_columns())
+
+
+def unified_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both tables in the columns of the unified clean event table."""
+    return unified_feed(feed).unionByName(unified_messages(messages))
 
 
 def _progress_path(table_path: str) -> str:
@@ -141,7 +152,7 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFra
 
 
 def read_clean_events(spark: SparkSession, table_path: str) -> DataFrame:
-    cols = [f.name for f in schemas.CLEAN_EVENTS.fields]
+    cols = _clean_columns()
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CLEAN_EVENTS.fields)
     return spark.read.schema(f"{schema}, load_batch bigint").parquet(table_path).select(*cols)
 
