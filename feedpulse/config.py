@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Report date used when a job is given none, and the hour of the day after
 # the report date at which the scheduled report reads its data.
@@ -62,3 +62,14 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/feedpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small shared intermediate once and cut its lineage.
+
+    The result is written to the session's checkpoint folder (shared storage
+    on a cluster), so later branches of a plan read it instead of scanning
+    the event tables again, and a lost executor does not force a rescan.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

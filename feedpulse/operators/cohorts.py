@@ -75,12 +75,23 @@ def cohort_counts(
 ) -> DataFrame:
     """Cohort rows for every (report_date, as_of) of ``runs``.
 
-    ``activity`` must span the whole history up to the latest cut-off.
-    ``days_activity`` may be a narrower slice of it holding every row from
-    the earliest cohort day on; ``cohort_window`` optionally bounds the cohort
-    days early, which lets a single-date plan skip the candidate expansion.
+    ``activity`` must span the whole history up to the latest cut-off.  Without
+    ``days_activity`` the history is aggregated to user-days once and the
+    first-seen minimum is taken from those, so a plan over many dates scans
+    the history a single time.  A single-date plan instead passes the rows
+    from the earliest cohort day on as ``days_activity`` (a pruned scan) and
+    takes the minimum per user from the full history, which shuffles one row
+    per user rather than one per user-day.  ``cohort_window`` optionally
+    bounds the cohort days early.
     """
-    first = first_seen(activity).withColumn("cohort_day", F.to_date("first_time"))
+    if days_activity is None:
+        # One pass over the history: user-days first, first-seen from them.
+        days = active_days(activity)
+        first = days.groupBy("user_id").agg(F.min("day_time").alias("first_time"))
+    else:
+        days = active_days(days_activity)
+        first = first_seen(activity)
+    first = first.withColumn("cohort_day", F.to_date("first_time"))
     if cohort_window is not None:
         lo, hi = cohort_window
         first = first.where(F.col("cohort_day").between(F.lit(lo), F.lit(hi)))
@@ -95,7 +106,6 @@ def cohort_counts(
     members = candidates.join(runs.select("report_date", "as_of"), "report_date").where(
         F.col("first_time") < F.col("as_of")
     )
-    days = active_days(days_activity if days_activity is not None else activity)
     joined = members.join(days, "user_id").where(F.col("day_time") < F.col("as_of"))
     counts = joined.groupBy("report_date", "cohort_day", "day").agg(F.count(F.lit(1)).alias("users"))
     return counts.select(

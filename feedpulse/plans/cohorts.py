@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.config import DEFAULT_HISTORY_AS_OF, as_date, as_timestamp, default_cutoff
+from feedpulse.config import DEFAULT_HISTORY_AS_OF, as_date, as_timestamp, default_cutoff, materialize
 from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import cohorts
 from feedpulse.operators.runs import resolve_report_runs
@@ -104,13 +104,13 @@ def retention_matrix_users(spark: SparkSession, data_dir: str, report_date=None,
 
 def heatmap_cells(spark: SparkSession, data_dir: str, report_date=None, as_of=None) -> DataFrame:
     """Rate, percent label and colour intensity of every heatmap cell."""
-    return cohorts.heatmap_cells(retention(spark, data_dir, report_date, as_of))
+    return cohorts.heatmap_cells(materialize(retention(spark, data_dir, report_date, as_of)))
 
 
 def cohort_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention rows of every requested report date with its effective cut-off."""
     t = read_tables(spark, data_dir)
-    runs = resolve_report_runs(t.runs).select("report_date", "as_of")
+    runs = materialize(resolve_report_runs(t.runs).select("report_date", "as_of"))
     rows = cohorts_for_runs(t, "feed", runs).unionByName(cohorts_for_runs(t, "messenger", runs))
     return cohorts.retention(rows)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.config import as_date
+from feedpulse.config import as_date, materialize
 from feedpulse.functions.timefn import days_filter
 from feedpulse.operators import compare, hourly, kpis
 from feedpulse.operators.runs import resolve_report_runs
@@ -91,19 +91,20 @@ def messenger_kpis(spark: SparkSession, data_dir: str, report_date=None) -> Data
 def kpi_changes_unrounded(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """KPIs of both products where the current mean is not rounded first."""
     t, d = read_tables(spark, data_dir), as_date(report_date)
-    return kpis.kpi_table(kpi_rows(summary_for_dates(t, d), _single(spark, d), round_current=False))
+    summary = materialize(summary_for_dates(t, d))
+    return kpis.kpi_table(kpi_rows(summary, _single(spark, d), round_current=False))
 
 
 def kpi_text(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """One summary message per product for the report date."""
     t, d = read_tables(spark, data_dir), as_date(report_date)
-    return kpis.kpi_text(kpi_rows(summary_for_dates(t, d), _single(spark, d)))
+    return kpis.kpi_text(kpi_rows(materialize(summary_for_dates(t, d)), _single(spark, d)))
 
 
 def chart_series(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """Points of the hourly comparison charts of both products."""
     t, d = read_tables(spark, data_dir), as_date(report_date)
-    summary, dates = summary_for_dates(t, d), _single(spark, d)
+    summary, dates = materialize(summary_for_dates(t, d)), _single(spark, d)
     return compare.chart_series(
         compare.compare_feed(summary, dates), compare.compare_messenger(summary, dates)
     )
@@ -112,8 +113,8 @@ def chart_series(spark: SparkSession, data_dir: str, report_date=None) -> DataFr
 def kpi_comparison_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI rows of both products for every date requested in report_runs."""
     t = read_tables(spark, data_dir)
-    dates = resolve_report_runs(t.runs).select("report_date")
-    return kpis.kpi_table(kpi_rows(summary_for_report_dates(t, dates), dates))
+    dates = materialize(resolve_report_runs(t.runs).select("report_date"))
+    return kpis.kpi_table(kpi_rows(materialize(summary_for_report_dates(t, dates)), dates))
 
 
 # Reference SQL (DuckDB) of the jobs above with their default parameters.

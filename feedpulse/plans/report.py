@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.config import as_date, as_timestamp, default_cutoff, scratch_path
+from feedpulse.config import as_date, as_timestamp, default_cutoff, materialize, scratch_path
 from feedpulse.operators import cohorts, compare, kpis, report
 from feedpulse.operators.runs import resolve_report_runs
 from feedpulse.plans.cohorts import cohorts_for_date, cohorts_for_runs, runs_frame
@@ -27,6 +27,13 @@ REPORT_SCHEMA = "report_date date, position int, product string, kind string, pa
 
 
 def _assemble(report_dates: DataFrame, summary: DataFrame, cohort_rows: DataFrame) -> DataFrame:
+    """Texts, chart points and heatmap cells from the two small shared inputs.
+
+    Both inputs are materialized once: every part reads them, and each would
+    otherwise rescan the event tables.
+    """
+    summary = materialize(summary)
+    cohort_rows = materialize(cohort_rows)
     texts = kpis.kpi_text(kpi_rows(summary, report_dates))
     points = compare.chart_series(
         compare.compare_feed(summary, report_dates), compare.compare_messenger(summary, report_dates)
@@ -46,6 +53,7 @@ def bundle_for_date(t: EventTables, spark: SparkSession, d: dt.date, cutoff: dt.
 
 def bundle_for_runs(t: EventTables, runs: DataFrame) -> DataFrame:
     """The six report rows of every (report_date, as_of) in one plan."""
+    runs = materialize(runs)
     dates = runs.select("report_date")
     cohort_rows = cohorts_for_runs(t, "feed", runs).unionByName(cohorts_for_runs(t, "messenger", runs))
     return _assemble(dates, summary_for_report_dates(t, dates), cohort_rows)
