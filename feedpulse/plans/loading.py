@@ -38,14 +38,16 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def clean_rows(events: DataFrame) -> DataFrame:
-    """Valid rows with event_date, range-partitioned by (event_date, time).
+    """Valid rows with event_date, sorted by (event_date, time) within each task.
 
-    Range partitioning splits a very large day over several tasks and keeps
-    each output file to a contiguous span of time, so its row-group
-    statistics stay tight for later time filters.
+    No shuffle: scan tasks are sized by bytes, so no date, clock-default stamp
+    or group of copies can pile up in one task.  Sorting inside each task lets
+    it write one file per date in turn, each covering a contiguous span of
+    time, which keeps row-group statistics tight for later time filters.
+    Rows arrive in load order, so a task's rows fall on few dates.
     """
     rows = valid(events).withColumn("event_date", F.to_date("time"))
-    return rows.repartitionByRange("event_date", "time")
+    return rows.sortWithinPartitions("event_date", "time")
 
 
 def load_table(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -142,7 +144,7 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFra
         part = rows.where((F.col("loaded_at") >= ts_literal(lo)) & (F.col("loaded_at") < ts_literal(hi)))
         part = part.withColumn("load_batch", F.lit(k).cast("long"))
         good = valid(part)
-        _overwrite_partitions(good.repartitionByRange("event_date", "time"), table_path, "event_date", "load_batch")
+        _overwrite_partitions(good.sortWithinPartitions("event_date", "time"), table_path, "event_date", "load_batch")
         _overwrite_partitions(audits.rejected(part).withColumn("event_date", F.to_date("time")), quarantine_path, "load_batch")
         spark.createDataFrame([(f'{{"batch": {k}}}',)], "value string").write.mode("overwrite").text(
             f"{_progress_path(table_path)}/{k}-{uuid.uuid4().hex[:8]}"

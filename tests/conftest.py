@@ -47,7 +47,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(data_root().parent / "odd") if (data_root().parent / "odd").exists() else str(data_root() / "odd")
+    return str(data_root() / "odd")
 
 
 def _norm(v):
