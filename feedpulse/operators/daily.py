@@ -74,3 +74,39 @@ def kpi_trend(daily: DataFrame, report_date: dt.date, days: int = 7) -> DataFram
         F.coalesce("likes", F.lit(0)).cast("long").alias("likes"),
         "ctr",
     )
+
+
+def daily_kpis_by_segment(feed: DataFrame) -> DataFrame:
+    """Daily KPIs per (day, os, source); NULL os or source form their own segment.
+
+    Shows whether a change of the daily figures comes from one platform or
+    from paid traffic.  Two grouping levels as in :func:`daily_kpis`.
+    """
+    keys = [F.to_date("time").alias("day"), F.col("os"), F.col("source")]
+    per_user = feed.groupBy(*keys, "user_id").agg(*_action_counts())
+    per_seg = per_user.groupBy("day", "os", "source").agg(
+        F.count("user_id").alias("dau"),
+        F.sum("views").cast("long").alias("views"),
+        F.sum("likes").cast("long").alias("likes"),
+    )
+    return per_seg.select("day", "os", "source", "dau", "views", "likes", trunc2("likes", "views").alias("ctr"))
+
+
+def messenger_daily_kpis(messages: DataFrame) -> DataFrame:
+    """Daily senders, messages with a receiver, distinct pairs and per-sender ratios."""
+    pairs = messages.groupBy(F.to_date("time").alias("day"), "user_id", "receiver_id").agg(
+        F.count("receiver_id").alias("messages")
+    )
+    per_sender = pairs.groupBy("day", "user_id").agg(
+        F.sum("messages").alias("messages"), F.count("receiver_id").alias("receivers")
+    )
+    per_day = per_sender.groupBy("day").agg(
+        F.count("user_id").alias("senders"),
+        F.sum("messages").cast("long").alias("messages"),
+        F.sum("receivers").cast("long").alias("pairs"),
+    )
+    return per_day.select(
+        "day", "senders", "messages", "pairs",
+        trunc2("messages", "senders").alias("messages_per_sender"),
+        trunc2("pairs", "senders").alias("receivers_per_sender"),
+    )

@@ -9,7 +9,7 @@ operators with a small table of dates.
 
 import importlib
 
-_SQL_MODULES = ("hourly", "comparison", "cohorts", "daily", "audits", "loading")
+_SQL_MODULES = ("hourly", "comparison", "cohorts", "daily", "audits", "loading", "sql_jobs")
 
 
 def reference_sql() -> dict[str, str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from feedpulse.plans import audits, cohorts, comparison, daily, hourly, loading, reference_sql
+from feedpulse.plans import audits, cohorts, comparison, daily, hourly, loading, reference_sql, sql_jobs
 from tests.conftest import rows_equal
 
 JOBS = {
@@ -20,7 +20,8 @@ JOBS = {
     **{n: getattr(cohorts, n) for n in [
         "feed_cohorts", "messenger_cohorts", "participant_cohorts", "retention", "retention_matrix",
         "retention_matrix_users", "heatmap_cells", "cohort_range", "user_active_days", "user_first_seen"]},
-    **{n: getattr(daily, n) for n in ["daily_kpis", "kpi_trend"]},
+    **{n: getattr(daily, n) for n in ["daily_kpis", "kpi_trend", "daily_kpis_by_segment", "messenger_daily_kpis"]},
+    "query_source": sql_jobs.query_source,
     **{n: getattr(audits, n) for n in [
         "action_value_audit", "duplicate_event_audit", "late_arrivals", "rejected_events",
         "resolve_report_runs", "stale_reports"]},
