@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timefn import cutoff_of, month_ago
+from feedpulse.functions.timefn import cutoff_of, hour_floor, month_ago
 
 FEED_COLUMNS = ["user_id", "post_id", "action", "time", "os", "source", "loaded_at"]
 MESSAGE_COLUMNS = ["user_id", "receiver_id", "time", "os", "source", "loaded_at"]
@@ -200,3 +200,59 @@ def hourly_restatement(final: DataFrame, as_loaded: DataFrame) -> DataFrame:
         changed = changed | ~F.col(f"{m}_as_loaded").eqNullSafe(F.col(f"{m}_final"))
     cols = [c for m in RESTATED for c in (f"{m}_as_loaded", f"{m}_final")]
     return j.select("hour_start", *cols, changed.alias("changed"))
+
+
+def restatement_in_one_pass(feed: DataFrame, messages: DataFrame, cutoff: F.Column) -> DataFrame:
+    """:func:`hourly_restatement` from one scan per table.
+
+    Each level of the hourly aggregation carries two sets of counts: over all
+    rows (final) and over rows loaded before ``cutoff`` (as loaded).  Rows
+    loaded early are a subset of all rows, so every as-loaded hour is also a
+    final hour and the final join on hour_start holds every output row; an
+    hour's as-loaded values are NULL unless both products had early rows.
+    """
+    early = F.col("loaded_at") < cutoff
+    action = F.col("action")
+    one = F.lit(1)
+    uh = feed.groupBy(hour_floor("time").alias("hour_start"), "user_id").agg(
+        F.count(F.when(action == "like", one)).alias("likes"),
+        F.count(F.when(action == "view", one)).alias("views"),
+        F.count(F.when(early & (action == "like"), one)).alias("likes_e"),
+        F.count(F.when(early & (action == "view"), one)).alias("views_e"),
+        F.count(F.when(early, one)).alias("rows_e"),
+    )
+    fh = uh.groupBy("hour_start").agg(
+        F.count(one).alias("feed_users"),
+        F.sum("likes").alias("likes"),
+        F.sum("views").alias("views"),
+        F.count(F.when(F.col("rows_e") > 0, one)).alias("feed_users_e"),
+        F.sum("likes_e").alias("likes_e"),
+        F.sum("views_e").alias("views_e"),
+        F.sum("rows_e").alias("feed_rows_e"),
+    )
+    pairs = messages.groupBy(hour_floor("time").alias("hour_start"), "user_id", "receiver_id").agg(
+        F.count("receiver_id").alias("m"),
+        F.count(F.when(early, F.col("receiver_id"))).alias("m_e"),
+        F.count(F.when(early, one)).alias("rows_e"),
+    )
+    senders = pairs.groupBy("hour_start", "user_id").agg(
+        F.sum("m").alias("m"), F.sum("m_e").alias("m_e"), F.sum("rows_e").alias("rows_e")
+    )
+    mh = senders.groupBy("hour_start").agg(
+        F.count(one).alias("senders"),
+        F.sum("m").alias("messages"),
+        F.count(F.when(F.col("rows_e") > 0, one)).alias("senders_e"),
+        F.sum("m_e").alias("messages_e"),
+        F.sum("rows_e").alias("msg_rows_e"),
+    )
+    j = fh.join(mh, "hour_start")
+    seen = (F.col("feed_rows_e") > 0) & (F.col("msg_rows_e") > 0)
+    early_cols = {"feed_users": "feed_users_e", "views": "views_e", "likes": "likes_e",
+                  "senders": "senders_e", "messages": "messages_e"}
+    cols, changed = [], F.lit(False)
+    for m in RESTATED:
+        loaded = F.when(seen, F.col(early_cols[m])).cast("long")
+        final = F.col(m).cast("long")
+        cols += [loaded.alias(f"{m}_as_loaded"), final.alias(f"{m}_final")]
+        changed = changed | ~loaded.eqNullSafe(final)
+    return j.select("hour_start", *cols, changed.alias("changed"))

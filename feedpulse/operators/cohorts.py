@@ -47,11 +47,13 @@ def sender_activity(messages: DataFrame) -> DataFrame:
 
 
 def participant_activity(messages: DataFrame) -> DataFrame:
-    """(user_id, time) of senders and of non-null receivers."""
-    received = messages.where(F.col("receiver_id").isNotNull()).select(
-        F.col("receiver_id").alias("user_id"), "time"
-    )
-    return messages.select("user_id", "time").unionByName(received)
+    """(user_id, time) of senders and of non-null receivers, from one scan.
+
+    Each message row becomes two rows (sender, receiver) through ``explode``
+    instead of a union of two scans of the table.
+    """
+    people = F.explode(F.array(F.col("user_id"), F.col("receiver_id"))).alias("user_id")
+    return messages.select(people, "time").where(F.col("user_id").isNotNull())
 
 
 def first_seen(activity: DataFrame) -> DataFrame:
@@ -72,6 +74,7 @@ def cohort_counts(
     product: str,
     days_activity: DataFrame | None = None,
     cohort_window: tuple[dt.date, dt.date] | None = None,
+    first: DataFrame | None = None,
 ) -> DataFrame:
     """Cohort rows for every (report_date, as_of) of ``runs``.
 
@@ -82,7 +85,9 @@ def cohort_counts(
     from the earliest cohort day on as ``days_activity`` (a pruned scan) and
     takes the minimum per user from the full history, which shuffles one row
     per user rather than one per user-day.  ``cohort_window`` optionally
-    bounds the cohort days early.
+    bounds the cohort days early.  ``first`` may supply (user_id, first_time)
+    from a maintained table instead of the history scan; it is used only
+    together with ``days_activity``.
     """
     if days_activity is None:
         # One pass over the history: user-days first, first-seen from them.
@@ -90,7 +95,7 @@ def cohort_counts(
         first = days.groupBy("user_id").agg(F.min("day_time").alias("first_time"))
     else:
         days = active_days(days_activity)
-        first = first_seen(activity)
+        first = first_seen(activity) if first is None else first.select("user_id", "first_time")
     first = first.withColumn("cohort_day", F.to_date("first_time"))
     if cohort_window is not None:
         lo, hi = cohort_window

@@ -31,11 +31,15 @@ def runs_frame(spark: SparkSession, report_date: dt.date, as_of: dt.datetime) ->
 
 
 def cohorts_for_date(t: EventTables, spark: SparkSession, product: str, d: dt.date,
-                     cutoff: dt.datetime) -> DataFrame:
+                     cutoff: dt.datetime, first_seen: DataFrame | None = None) -> DataFrame:
     """Cohort rows of one product for one report date and cut-off.
 
     The first-seen minimum reads the whole history before the cut-off (two
-    columns); active days read only the rows from D - 6 on.
+    columns); active days read only the rows from D - 6 on.  A maintained
+    table of (user_id, first_time) over all loaded rows -- for instance the
+    output of the streaming first-seen job kept with times -- may be passed as
+    ``first_seen`` to skip the history scan: a user's first row before the
+    cut-off is that minimum whenever it lies before the cut-off.
     """
     t = EventTables(valid(t.feed), valid(t.messages), t.runs)
     activity = ACTIVITY[product](t).where(F.col("time") < ts_literal(cutoff))
@@ -46,6 +50,7 @@ def cohorts_for_date(t: EventTables, spark: SparkSession, product: str, d: dt.da
         product,
         days_activity=recent,
         cohort_window=(d - dt.timedelta(days=6), d),
+        first=first_seen,
     )
 
 
@@ -69,8 +74,8 @@ def feed_cohorts(spark: SparkSession, data_dir: str, report_date=None, as_of=Non
 
 
 def messenger_cohorts(spark: SparkSession, data_dir: str, report_date=None, as_of=None) -> DataFrame:
-    """Active senders per first-send day and day; receiving does not count."""
-    return _cohort_job("messenger")(spark, data_dir, report_date, as_of)
+    """Active senders per first-send day and day, sorted; receiving does not count."""
+    return _cohort_job("messenger")(spark, data_dir, report_date, as_of).orderBy("cohort_day", "day")
 
 
 def participant_cohorts(spark: SparkSession, data_dir: str, report_date=None, as_of=None) -> DataFrame:

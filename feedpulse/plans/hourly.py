@@ -99,9 +99,8 @@ def hourly_restatement(spark: SparkSession, data_dir: str, report_date=None, as_
     """Hourly counts as first loaded against the final counts, with a change flag."""
     d = as_date(report_date)
     cutoff = as_timestamp(as_of, default_cutoff(d))
-    final = summary_for_day(spark, data_dir, d)
-    first = summary_for_day(spark, data_dir, d, loaded_before=cutoff)
-    return audits.hourly_restatement(final, first)
+    t = read_tables(spark, data_dir)
+    return audits.restatement_in_one_pass(_day_rows(t.feed, d), _day_rows(t.messages, d), ts_literal(cutoff))
 
 
 # Reference SQL (DuckDB) of the jobs above with their default parameters.

@@ -125,3 +125,42 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf001):
         spark.read.parquet(f"{sf001}/{t}.parquet").repartition(13).write.parquet(f"{folder}/{t}.parquet")
     for job in (comparison.kpi_text, cohorts.retention_matrix):
         rows_equal([tuple(r) for r in job(spark, folder).collect()], [tuple(r) for r in job(spark, sf001).collect()])
+
+
+def test_estimated_daily_users_stay_within_the_stated_error(spark, sf001):
+    from feedpulse.plans import daily
+
+    exact = {r.day: r for r in daily.daily_kpis(spark, sf001).collect()}
+    approx = {r.day: r for r in daily.approx_daily_kpis(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    errors = [abs(approx[d].dau - exact[d].dau) / exact[d].dau for d in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+    assert all((approx[d].views, approx[d].likes, approx[d].ctr) == (exact[d].views, exact[d].likes, exact[d].ctr)
+               for d in exact)
+
+
+def test_cohorts_from_a_maintained_first_seen_table(spark, sf001):
+    from feedpulse.operators import cohorts as ops
+    from feedpulse.plans.cohorts import cohorts_for_date
+    from feedpulse.sources.tables import read_tables, valid
+
+    t = read_tables(spark, sf001)
+    d, cutoff = dt.date(2026, 10, 31), dt.datetime(2026, 11, 1, 11)
+    maintained = ops.first_seen(ops.feed_activity(valid(t.feed)))
+    got = cohorts_for_date(t, spark, "feed", d, cutoff, first_seen=maintained)
+    want = cohorts.feed_cohorts(spark, sf001, d, cutoff)
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_one_pass_restatement_equals_two_summaries(spark, odd_dir):
+    from feedpulse.operators import audits
+    from feedpulse.plans import hourly
+
+    d = dt.date(2026, 10, 31)
+    for cutoff in (dt.datetime(2026, 11, 1, 11), dt.datetime(2026, 10, 31, 12), dt.datetime(2026, 11, 3)):
+        two = audits.hourly_restatement(
+            hourly.summary_for_day(spark, odd_dir, d), hourly.summary_for_day(spark, odd_dir, d, loaded_before=cutoff)
+        )
+        one = hourly.hourly_restatement(spark, odd_dir, d, cutoff)
+        rows_equal([tuple(r) for r in one.collect()], [tuple(r) for r in two.collect()])
