@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.numeric import mean_of_hundredths, pct_change, round_half_even
+from feedpulse.functions.numeric import mean_of_hundredths, pct_change
 from feedpulse.functions.text import direction, two_decimals
 
 KPI_METRICS = {
@@ -156,7 +156,3 @@ def kpi_text(kpi_rows: DataFrame) -> DataFrame:
             "text"
         )
     )
-
-
-def round2(x: str) -> F.Column:
-    return round_half_even(x, 2)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.config import DEFAULT_HISTORY_AS_OF, as_date, as_timestamp, default_cutoff, materialize
-from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import cohorts
 from feedpulse.operators.runs import resolve_report_runs
 from feedpulse.plans import sql_text as _s
-from feedpulse.sources.tables import EventTables, read_tables, valid
+from feedpulse.sources.tables import EventTables, between_times, read_tables, valid
 
 ACTIVITY = {
     "feed": lambda t: cohorts.feed_activity(t.feed),
@@ -41,9 +40,13 @@ def cohorts_for_date(t: EventTables, spark: SparkSession, product: str, d: dt.da
     ``first_seen`` to skip the history scan: a user's first row before the
     cut-off is that minimum whenever it lies before the cut-off.
     """
-    t = EventTables(valid(t.feed), valid(t.messages), t.runs)
-    activity = ACTIVITY[product](t).where(F.col("time") < ts_literal(cutoff))
-    recent = activity.where(F.col("time") >= ts_literal(d - dt.timedelta(days=6)))
+    before = EventTables(between_times(valid(t.feed), end=cutoff),
+                         between_times(valid(t.messages), end=cutoff), t.runs)
+    start = d - dt.timedelta(days=6)
+    since = EventTables(between_times(before.feed, start=start),
+                        between_times(before.messages, start=start), t.runs)
+    activity = ACTIVITY[product](before)
+    recent = ACTIVITY[product](since)
     return cohorts.cohort_counts(
         activity,
         runs_frame(spark, d, cutoff),
@@ -123,8 +126,9 @@ def cohort_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def _product_activity(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     t = read_tables(spark, data_dir)
     cutoff = as_timestamp(as_of, DEFAULT_HISTORY_AS_OF)
-    activity = cohorts.product_activity(valid(t.feed), valid(t.messages))
-    return activity.where(F.col("time") < ts_literal(cutoff))
+    return cohorts.product_activity(
+        between_times(valid(t.feed), end=cutoff), between_times(valid(t.messages), end=cutoff)
+    )
 
 
 def user_active_days(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

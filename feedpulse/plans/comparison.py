@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.config import as_date, materialize
-from feedpulse.functions.timefn import days_filter
 from feedpulse.operators import compare, hourly, kpis
 from feedpulse.operators.runs import resolve_report_runs
 from feedpulse.plans import sql_text as _s
-from feedpulse.sources.tables import EventTables, read_tables, valid
+from feedpulse.sources.tables import EventTables, on_days, read_tables, valid
 
 
 def summary_for_dates(t: EventTables, report_date: dt.date, how: str = "inner") -> DataFrame:
@@ -21,8 +20,8 @@ def summary_for_dates(t: EventTables, report_date: dt.date, how: str = "inner")
     One scan per table covers all three days through ORed time ranges.
     """
     days = compare.compared_days(report_date)
-    feed = valid(t.feed).where(days_filter("time", days))
-    messages = valid(t.messages).where(days_filter("time", days))
+    feed = on_days(valid(t.feed), days)
+    messages = on_days(valid(t.messages), days)
     return hourly.hourly_summary(feed, messages, how)
 
 
@@ -36,7 +35,10 @@ def summary_for_report_dates(t: EventTables, report_dates: DataFrame, how: str =
     needed = compare.comparison_days(report_dates).select("day").distinct()
 
     def keep(df: DataFrame) -> DataFrame:
-        return valid(df).join(needed, F.to_date(df["time"]) == needed["day"], "left_semi")
+        # On a date-partitioned table the join key is the partition column, so
+        # dynamic partition pruning skips the dates no report compares.
+        key = df["event_date"] if "event_date" in df.columns else F.to_date(df["time"])
+        return valid(df).join(needed, key == needed["day"], "left_semi")
 
     return hourly.hourly_summary(keep(t.feed), keep(t.messages), how)
 

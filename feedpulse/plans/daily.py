@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.config import as_date
-from feedpulse.functions.timefn import day_range
 from feedpulse.operators import daily
-from feedpulse.sources.tables import read_tables, valid
+from feedpulse.sources.tables import between_times, read_tables, valid
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +35,7 @@ def kpi_trend(spark: SparkSession, data_dir: str, report_date=None, days: int =
     """Daily KPIs of the seven days ending on the report date, empty days filled."""
     d = as_date(report_date)
     start = d - dt.timedelta(days=days - 1)
-    feed = valid(read_tables(spark, data_dir).feed).where(
-        day_range("time", start, d + dt.timedelta(days=1))
-    )
+    feed = between_times(valid(read_tables(spark, data_dir).feed), start, d + dt.timedelta(days=1))
     return daily.kpi_trend(daily.daily_kpis(feed), d, days)
 
 

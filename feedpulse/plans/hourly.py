@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.config import as_date, as_timestamp, default_cutoff
-from feedpulse.functions.timefn import days_filter, python_month_ago, ts_literal
+from feedpulse.functions.timefn import python_month_ago, ts_literal
 from feedpulse.operators import audits, hourly
 from feedpulse.plans import sql_text as _s
-from feedpulse.sources.tables import read_tables, valid
+from feedpulse.sources.tables import on_days, read_tables, valid
 
 
 def _day_rows(df: DataFrame, day: dt.date) -> DataFrame:
-    return valid(df).where(days_filter("time", [day]))
+    return on_days(valid(df), [day])
 
 
 def feed_user_hours(spark: SparkSession, data_dir: str, day=None) -> DataFrame:

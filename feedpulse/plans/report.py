@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedpulse.config import as_date, as_timestamp, default_cutoff, materialize, scratch_path
 from feedpulse.operators import cohorts, compare, kpis, report
 from feedpulse.operators.runs import resolve_report_runs
-from feedpulse.plans.cohorts import cohorts_for_date, cohorts_for_runs, runs_frame
+from feedpulse.plans.cohorts import cohorts_for_date, cohorts_for_runs
 from feedpulse.plans.comparison import kpi_rows, summary_for_dates, summary_for_report_dates
 from feedpulse.sources.tables import EventTables, read_tables
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
+from feedpulse.functions.timefn import days_filter, ts_literal
 
 FEED_TABLE = "feed_actions"
 MESSAGE_TABLE = "message_actions"
@@ -60,3 +61,36 @@ def read_tables(spark: SparkSession, data_dir: str) -> EventTables:
         messages=read_messages(spark, table_path(data_dir, MESSAGE_TABLE)),
         runs=read_report_runs(spark, table_path(data_dir, RUNS_TABLE)),
     )
+
+
+def _partitioned(df: DataFrame) -> bool:
+    return "event_date" in df.columns
+
+
+def on_days(events: DataFrame, days) -> DataFrame:
+    """Rows whose time falls on one of ``days``.
+
+    The time ranges reach the parquet reader as pushed filters.  On a clean
+    table partitioned by event_date (as the loaders write it) the same days
+    are also stated on event_date, so whole partitions are skipped.
+    """
+    out = events.where(days_filter("time", days))
+    if _partitioned(events):
+        out = out.where(F.col("event_date").isin(sorted(set(days))))
+    return out
+
+
+def between_times(events: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows with start <= time < end (either bound optional), pruned by date when partitioned."""
+    out = events
+    if start is not None:
+        out = out.where(F.col("time") >= ts_literal(start))
+        if _partitioned(events):
+            first_day = start.date() if hasattr(start, "date") and callable(start.date) else start
+            out = out.where(F.col("event_date") >= F.lit(first_day))
+    if end is not None:
+        out = out.where(F.col("time") < ts_literal(end))
+        if _partitioned(events):
+            last_day = end.date() if hasattr(end, "date") and callable(end.date) else end
+            out = out.where(F.col("event_date") <= F.lit(last_day))
+    return out

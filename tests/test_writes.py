@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -134,3 +135,20 @@ def test_tsv_round_trip_cohorts(spark, sf001):
     want = cohorts.both_cohorts(spark, sf001)
     assert [f.dataType for f in back.schema] == [f.dataType for f in want.schema]
     rows_equal([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_jobs_on_clean_partitioned_tables_prune_and_agree(spark, sf001):
+    folder = scratch()
+    t = loading.read_tables(spark, sf001)
+    loading.load_table(t.feed, f"{folder}/feed_actions.parquet", f"{folder}/q_feed")
+    loading.load_table(t.messages, f"{folder}/message_actions.parquet", f"{folder}/q_messages")
+    t.runs.write.parquet(f"{folder}/report_runs.parquet")
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    for job in (hourly.hourly_summary_yesterday, comparison.feed_kpis, cohorts.feed_cohorts, cohorts.retention):
+        df = job(spark, folder)
+        plan = df._jdf.queryExecution().explainString(mode)
+        assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan)
+        rows_equal([tuple(r) for r in df.collect()], [tuple(r) for r in job(spark, sf001).collect()])
+    rng = comparison.kpi_comparison_range(spark, folder)
+    rows_equal([tuple(r) for r in rng.collect()],
+               [tuple(r) for r in comparison.kpi_comparison_range(spark, sf001).collect()])
