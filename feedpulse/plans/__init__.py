@@ -12,7 +12,7 @@ import importlib
 _SQL_MODULES = ("hourly", "comparison", "cohorts", "daily", "audits", "loading", "sql_jobs")
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """DuckDB SQL stating the result of each job that SQL can state.
 
     Keys are job names; the SQL reads views named feed_actions,

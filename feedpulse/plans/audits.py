@@ -37,7 +37,7 @@ def stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return audits.stale_reports(t.feed, t.messages, resolve(t.runs))
 
-# Reference SQL (DuckDB) of the jobs above.
+# Result SQL (DuckDB) of the jobs above.
 _VALID = "user_id IS NOT NULL AND time IS NOT NULL"
 
 ACTION_VALUE_AUDIT_SQL = f"""

@@ -141,7 +141,7 @@ def user_first_seen(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return cohorts.user_first_seen(_product_activity(spark, data_dir, as_of))
 
 
-# Reference SQL (DuckDB) of the jobs above with their default parameters.
+# Result SQL (DuckDB) of the jobs above with their default parameters.
 FEED_COHORTS_SQL = f"SELECT * FROM {_s.first_seen_cohorts_sql(_s.FEED_ACTIVITY, 'feed')} t"
 MESSENGER_COHORTS_SQL = f"SELECT * FROM {_s.first_seen_cohorts_sql(_s.SENDER_ACTIVITY, 'messenger')} t"
 PARTICIPANT_COHORTS_SQL = (

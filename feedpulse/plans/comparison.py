@@ -119,7 +119,7 @@ def kpi_comparison_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_table(kpi_rows(materialize(summary_for_report_dates(t, dates)), dates))
 
 
-# Reference SQL (DuckDB) of the jobs above with their default parameters.
+# Result SQL (DuckDB) of the jobs above with their default parameters.
 
 _PANEL = {
     "feed": ["feed_users", "likes_per_user", "views_per_user", "ctr"],

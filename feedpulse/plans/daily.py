@@ -39,7 +39,7 @@ def kpi_trend(spark: SparkSession, data_dir: str, report_date=None, days: int =
     return daily.kpi_trend(daily.daily_kpis(feed), d, days)
 
 
-# Reference SQL (DuckDB) of the exact jobs above with their default parameters.
+# Result SQL (DuckDB) of the exact jobs above with their default parameters.
 _DAILY = """
 SELECT CAST(time AS DATE) AS day, CAST(count(DISTINCT user_id) AS BIGINT) AS dau,
        CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,

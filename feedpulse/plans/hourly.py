@@ -103,7 +103,7 @@ def hourly_restatement(spark: SparkSession, data_dir: str, report_date=None, as_
     return audits.restatement_in_one_pass(_day_rows(t.feed, d), _day_rows(t.messages, d), ts_literal(cutoff))
 
 
-# Reference SQL (DuckDB) of the jobs above with their default parameters.
+# Result SQL (DuckDB) of the jobs above with their default parameters.
 
 _D = _s.D
 _HOURLY_COLS = "hour_start, hour, time_of_day, feed_users, likes, views, ctr, likes_per_user, views_per_user, senders, messages, pairs, messages_per_sender, receivers_per_sender"

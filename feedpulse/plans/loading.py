@@ -184,7 +184,7 @@ def tsv_round_trip_cohorts(spark: SparkSession, data_dir: str, report_date=None,
     return read_tsv(spark, path, schemas.COHORTS)
 
 
-# Reference SQL (DuckDB) of the loading jobs: what the written tables hold.
+# Result SQL (DuckDB) of the loading jobs: what the written tables hold.
 LOAD_FEED_ACTIONS_SQL = """
 SELECT *, CAST(time AS DATE) AS event_date FROM feed_actions
 WHERE user_id IS NOT NULL AND time IS NOT NULL"""

@@ -1,9 +1,9 @@
 """Running SQL text against the event tables.
 
-The original report reached its data by sending SQL text to a database.  The
-same need is met here by registering the tables of a data folder as
-temporary views and running Spark SQL over them, so an analyst's query gets
-the same optimizer, pushdown and partial aggregation as the DataFrame jobs.
+Analysts often keep a report query as SQL text.  Registering the tables of a
+data folder as temporary views and running Spark SQL over them gives such a
+query the same optimizer, pushdown and partial aggregation as the DataFrame
+jobs.
 """
 
 from __future__ import annotations
@@ -56,5 +56,5 @@ def query_source(spark: SparkSession, data_dir: str, query: str | None = None, d
     return sql_source(spark, query or HOURLY_SUMMARY_QUERY.format(day=day), views)
 
 
-# Reference SQL (DuckDB): the same rows as the hourly summary of the day.
+# Result SQL (DuckDB): the same rows as the hourly summary of the day.
 QUERY_SOURCE_SQL = HOURLY_SUMMARY_YESTERDAY_SQL

@@ -1,6 +1,6 @@
-"""Building blocks of the DuckDB reference SQL used to test the jobs.
+"""Building blocks of the DuckDB result SQL used to test the jobs.
 
-The reference SQL states each job's result in the plainest relational form
+The result SQL states each job's result in the plainest relational form
 (self-joins for cohorts, a three-way join for the comparison) over views named
 feed_actions, message_actions and report_runs, with the jobs' default
 parameters.  It is independent of the Spark plans it checks.

@@ -1,11 +1,11 @@
-"""Every job with reference SQL gives the same rows as DuckDB at sf0.01."""
+"""Every job with result SQL gives the same rows as DuckDB at sf0.01."""
 
 from __future__ import annotations
 
 import duckdb
 import pytest
 
-from feedpulse.plans import audits, cohorts, comparison, daily, hourly, loading, reference_sql, sql_jobs
+from feedpulse.plans import audits, cohorts, comparison, daily, hourly, loading, result_sql, sql_jobs
 from tests.conftest import rows_equal
 
 JOBS = {
@@ -30,7 +30,7 @@ JOBS = {
         "tsv_round_trip_cohorts"]},
 }
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -43,7 +43,7 @@ def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_result_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
     cols, want = duck(sf001, SQL[name])
     assert df.columns == cols, f"{df.columns} != {cols}"
