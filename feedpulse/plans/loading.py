@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
-from feedpulse.config import scratch_path
+from feedpulse.config import path_exists, scratch_path
 from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import audits
 from feedpulse.plans.cohorts import FEED_COHORTS_SQL, MESSENGER_COHORTS_SQL, both_cohorts
@@ -103,15 +103,12 @@ def _progress_path(table_path: str) -> str:
 
 def committed_batches(spark: SparkSession, table_path: str) -> set[int]:
     """Load batches whose rows have been committed, from the progress log."""
-    try:
-        rows = spark.read.schema("batch long").option("recursiveFileLookup", "true").json(
-            _progress_path(table_path)
-        ).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r.batch for r in rows}
+    path = _progress_path(table_path)
+    if not path_exists(spark, path):
+        return set()
+    rows = spark.read.schema("batch long").option("recursiveFileLookup", "true").json(path)
+    # One small row per committed batch.
+    return {r.batch for r in rows.collect()}
 
 
 def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFrame, table_path: str,

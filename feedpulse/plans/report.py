@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.config import as_date, as_timestamp, default_cutoff, materialize, scratch_path
+from feedpulse.config import as_date, as_timestamp, default_cutoff, materialize, path_exists, scratch_path
 from feedpulse.operators import cohorts, compare, kpis, report
 from feedpulse.operators.runs import resolve_report_runs
 from feedpulse.plans.cohorts import cohorts_for_date, cohorts_for_runs
@@ -107,13 +107,12 @@ def _progress_path(table_path: str) -> str:
 
 def _done_dates(spark: SparkSession, table_path: str) -> set[tuple[str, str]]:
     """(report_date, as_of) pairs whose write has committed, from the progress log."""
-    try:
-        rows = spark.read.schema("report_date string, as_of string").option("recursiveFileLookup", "true").json(_progress_path(table_path)).collect()
-    except Exception as exc:  # no progress written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {(r.report_date, r.as_of) for r in rows}
+    path = _progress_path(table_path)
+    if not path_exists(spark, path):
+        return set()
+    rows = spark.read.schema("report_date string, as_of string").option("recursiveFileLookup", "true").json(path)
+    # One small row per committed report date.
+    return {(r.report_date, r.as_of) for r in rows.collect()}
 
 
 def run_backfill(spark: SparkSession, data_dir: str, table_path: str, dates_per_job: int = 0,
