@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedpulse.config import DEFAULT_HISTORY_AS_OF, as_date, as_timestamp, default_cutoff, materialize
 from feedpulse.operators import cohorts
