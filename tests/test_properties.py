@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from collections import defaultdict
+from fractions import Fraction
+
+import numpy as np
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse import schemas
 from feedpulse.operators import cohorts as cohort_ops
 from feedpulse.operators import hourly as hourly_ops
+from feedpulse.operators import kpis as kpi_ops
 from feedpulse.operators.runs import resolve_report_runs
 from feedpulse.plans import cohorts, comparison
 from tests.conftest import rows_equal
@@ -164,3 +168,43 @@ def test_one_pass_restatement_equals_two_summaries(spark, odd_dir):
         )
         one = hourly.hourly_restatement(spark, odd_dir, d, cutoff)
         rows_equal([tuple(r) for r in one.collect()], [tuple(r) for r in two.collect()])
+
+
+two_decimal = st.one_of(st.none(), st.integers(0, 400).map(lambda k: k / 100))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 9), two_decimal, two_decimal, two_decimal), min_size=0, max_size=12,
+                unique_by=lambda r: r[0]))
+def test_kpi_means_and_changes_equal_exact_fractions(spark, rows):
+    d = dt.date(2026, 10, 31)
+    data = [(d, h, c, w, m) for h, c, w, m in rows]
+    compare = spark.createDataFrame(data, "report_date date, hour int, ctr_current double, ctr_week double, ctr_month double")
+    for col in ("feed_users", "likes_per_user", "views_per_user"):
+        for p in ("current", "week", "month"):
+            compare = compare.withColumn(f"{col}_{p}", F.lit(None).cast("double"))
+    dates = spark.createDataFrame([(d,)], "report_date date")
+    got = {r.metric: r for r in kpi_ops.kpis(compare, dates, "feed").collect()}["ctr"]
+
+    def mean(values):
+        vals = [Fraction(round(v * 100), 100) for v in values if v is not None]
+        return sum(vals) / len(vals) if vals else None
+
+    def round_even(x: Fraction, digits: int = 2):
+        return None if x is None else round(x * 10**digits) / 10**digits
+
+    cur, week, month = (mean([r[i] for r in rows]) for i in (1, 2, 3))
+    value = round_even(cur)
+
+    def pct(base):
+        if value is None or base is None or base == 0:
+            return None
+        x = (value - float(base)) / float(base) * 100
+        return float(np.rint(x * 100) / 100) + 0.0
+
+    assert got.aligned_hours == len(rows)
+    assert got.value == value
+    for g, w in ((got.week_value, week), (got.month_value, month)):
+        assert (g is None and w is None) or abs(g - float(w)) < 1e-12
+    assert got.pct_week == pct(week) or abs(got.pct_week - pct(week)) < 1e-9
+    assert got.pct_month == pct(month) or abs(got.pct_month - pct(month)) < 1e-9
