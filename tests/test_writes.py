@@ -152,3 +152,16 @@ def test_jobs_on_clean_partitioned_tables_prune_and_agree(spark, sf001):
     rng = comparison.kpi_comparison_range(spark, folder)
     rows_equal([tuple(r) for r in rng.collect()],
                [tuple(r) for r in comparison.kpi_comparison_range(spark, sf001).collect()])
+
+
+def test_command_line_load_report_and_backfill(spark, sf0001):
+    from feedpulse.__main__ import main
+
+    root = scratch()
+    main(["load", "--data", sf0001, "--out", f"{root}/clean"])
+    main(["report", "--data", f"{root}/clean", "--table", f"{root}/report"])
+    main(["backfill", "--data", f"{root}/clean", "--table", f"{root}/report", "--dates-per-job", "40"])
+    written = report.read_report(spark, f"{root}/report")
+    dates = spark.read.parquet(f"{sf0001}/report_runs.parquet").select("report_date").distinct().count()
+    assert written.count() == 6 * dates
+    assert written.groupBy("report_date", "position").count().where("count > 1").count() == 0
