@@ -49,3 +49,13 @@ def test_hourly_metrics_aggregate_partially_before_the_shuffle(spark, sf0001):
     plan = physical(hourly.feed_hourly(spark, sf0001))
     assert plan.count("partial_count") >= 1
     assert "hashpartitioning(_groupingexpression" in plan and "user_id" in plan
+
+
+@pytest.mark.parametrize("job", [cohorts.retention, cohorts.heatmap_cells, cohorts.cohort_range],
+                         ids=lambda j: j.__name__)
+def test_every_window_is_partitioned(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    # A window line ends with its partition and order specs: "..., [partition], [order]".
+    assert all("], [], [" not in line and not line.rstrip().endswith("], []") for line in windows)

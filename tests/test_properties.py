@@ -208,3 +208,16 @@ def test_kpi_means_and_changes_equal_exact_fractions(spark, rows):
         assert (g is None and w is None) or abs(g - float(w)) < 1e-12
     assert got.pct_week == pct(week) or abs(got.pct_week - pct(week)) < 1e-9
     assert got.pct_month == pct(month) or abs(got.pct_month - pct(month)) < 1e-9
+
+
+def test_invariants_of_rates_and_counts(spark, sf001):
+    from feedpulse.plans import hourly
+
+    r = cohorts.retention(spark, sf001)
+    assert r.where("period = 0 AND rate != 1.0").count() == 0
+    assert r.where("rate <= 0 OR rate > 1 OR rate IS NULL").count() == 0
+    assert r.where("users > cohort_size").count() == 0
+    m = hourly.message_hourly_history(spark, sf001)
+    assert m.where("pairs > messages").count() == 0
+    s = hourly.hourly_summary_history(spark, sf001)
+    assert s.where("senders < 1 OR feed_users < 1 OR messages < pairs").count() == 0
