@@ -49,13 +49,14 @@ def shared_root(spark: SparkSession) -> str:
     (a local session) a fresh local folder is made and registered, so later
     calls in the same session reuse it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="feedpulse-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        # The setting may have been given after the context started.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
