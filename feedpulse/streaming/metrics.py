@@ -3,8 +3,9 @@
 Each micro-batch (1) aggregates its own rows to the finest grain the metric
 needs -- (hour, user), (hour, sender, receiver) or (product, day, user) --
 and writes that partial to a state table under partition (event_date,
-batch_id) with dynamic overwrite; (2) re-aggregates the state of the event
-dates the batch touched; (3) overwrites those dates in the sink.  A replayed
+batch_id) with dynamic overwrite; (2) re-aggregates the state of the clock
+hours (or days) the batch touched; (3) overwrites those hours in the sink,
+which is partitioned by (event_date, clock_hour).  A replayed
 batch rewrites the same partition, so nothing is counted twice; a late row
 updates its own date however late it comes.  The sink always holds the
 latest value of every hour or day.
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import hourly
 from feedpulse.streaming.sources import valid_events
 
@@ -71,18 +73,28 @@ def dau_from_state(state: DataFrame) -> DataFrame:
 
 
 class StateTable:
-    """Partial aggregates of a metric, one partition per (event_date, batch)."""
+    """Partial aggregates of a metric, one partition per (event_date, batch).
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    ``slice_col`` names the unit a sink row depends on: the clock hour for
+    hourly metrics, the day for daily ones.  A micro-batch recomputes only
+    the slices it touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, slice_col: str = "hour_start"):
+        self.spark, self.path, self.schema, self.slice_col = spark, path, schema, slice_col
 
     def write(self, partial: DataFrame, batch_id: int) -> None:
-        _overwrite(partial.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, "event_date", "batch_id")
+        rows = partial.withColumn("batch_id", F.lit(batch_id).cast("long")).sortWithinPartitions(self.slice_col)
+        _overwrite(rows, self.path, "event_date", "batch_id")
+
+    def touched_by(self, batch_id: int) -> list[tuple]:
+        """(event_date, slice) pairs present in one batch's partition."""
+        # At most one pair per clock hour or day the batch's rows fall on.
+        rows = self.read().where(F.col("batch_id") == batch_id).select("event_date", self.slice_col).distinct()
+        return [tuple(r) for r in rows.collect()]
 
     def dates_of(self, batch_id: int) -> list:
-        # Reads partition values only: the dates this batch touched.
-        rows = self.read().where(F.col("batch_id") == batch_id).select("event_date").distinct().collect()
-        return [r.event_date for r in rows]
+        return sorted({d for d, _ in self.touched_by(batch_id)})
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, event_date date, batch_id bigint").parquet(self.path)
@@ -90,33 +102,55 @@ class StateTable:
     def for_dates(self, dates: list) -> DataFrame:
         return self.read().where(F.col("event_date").isin(dates))
 
+    def for_slices(self, touched: list[tuple]) -> DataFrame:
+        """State rows of the touched slices only; whole dates are pruned by partition."""
+        dates = sorted({d for d, _ in touched})
+        slices = sorted({v for _, v in touched})
+        literal = ts_literal if self.slice_col == "hour_start" else F.lit
+        return self.for_dates(dates).where(F.col(self.slice_col).isin([literal(v) for v in slices]))
+
 
 FEED_STATE = "hour_start timestamp_ntz, user_id bigint, likes bigint, views bigint"
 MESSAGE_STATE = "hour_start timestamp_ntz, user_id bigint, receiver_id bigint, messages bigint"
 DAU_STATE = "product string, user_id bigint, events bigint"
 
+SINK_PARTITIONS = {"hour": ("event_date", "clock_hour"), "day": ("event_date",)}
+
 
 def _hourly_sink(result: DataFrame) -> DataFrame:
-    return result.withColumn("event_date", F.to_date("hour_start"))
+    return result.withColumns({"event_date": F.to_date("hour_start"), "clock_hour": F.hour("hour_start")})
 
 
 def maintain(events: DataFrame, states: dict[str, tuple[StateTable, Callable[[DataFrame], DataFrame]]],
              compute: Callable[[dict[str, DataFrame]], DataFrame], sink_path: str, checkpoint_dir: str,
-             sink_partition: str = "event_date") -> StreamingQuery:
-    """Start a stream that keeps ``sink_path`` equal to ``compute`` over all rows so far."""
+             grain: str = "hour") -> StreamingQuery:
+    """Start a stream that keeps ``sink_path`` equal to ``compute`` over all rows so far.
+
+    With ``grain='hour'`` each micro-batch recomputes the clock hours its rows
+    touched, from the partial state of those hours only, and overwrites just
+    their sink partitions (event_date, clock_hour): a late row costs its own
+    hour.  This suits live micro-batches, which touch a few hours.  With
+    ``grain='day'`` whole touched dates are recomputed and the sink is
+    partitioned by date only, which suits replays whose batches span weeks
+    of event dates and would otherwise write thousands of tiny partitions.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = valid_events(batch).persist()
         touched: set = set()
         for state, partial in states.values():
             state.write(partial(rows), batch_id)
-            touched.update(state.dates_of(batch_id))
+            touched.update(state.touched_by(batch_id))
         rows.unpersist()
         if not touched:
             return
-        dates = sorted(touched)
-        current = {name: state.for_dates(dates) for name, (state, _) in states.items()}
-        _overwrite(compute(current), sink_path, sink_partition)
+        pairs = sorted(touched)
+        if grain == "hour":
+            current = {name: state.for_slices(pairs) for name, (state, _) in states.items()}
+        else:
+            dates = sorted({d for d, _ in pairs})
+            current = {name: state.for_dates(dates) for name, (state, _) in states.items()}
+        _overwrite(compute(current), sink_path, *SINK_PARTITIONS[grain])
 
     return (
         events.writeStream.foreachBatch(process)
@@ -126,21 +160,23 @@ def maintain(events: DataFrame, states: dict[str, tuple[StateTable, Callable[[Da
     )
 
 
-def feed_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str) -> StreamingQuery:
+def feed_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str, grain: str = "hour") -> StreamingQuery:
     """Maintain feed hourly metrics in ``work_dir``/sink."""
     states = {"feed": (StateTable(spark, f"{work_dir}/state/feed", FEED_STATE), feed_partials)}
     return maintain(events, states, lambda s: _hourly_sink(feed_hourly_from_state(s["feed"])),
-                    f"{work_dir}/sink", f"{work_dir}/checkpoint")
+                    f"{work_dir}/sink", f"{work_dir}/checkpoint", grain)
 
 
-def message_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str) -> StreamingQuery:
+def message_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str,
+                          grain: str = "hour") -> StreamingQuery:
     """Maintain messenger hourly metrics in ``work_dir``/sink."""
     states = {"messages": (StateTable(spark, f"{work_dir}/state/messages", MESSAGE_STATE), message_partials)}
     return maintain(events, states, lambda s: _hourly_sink(message_hourly_from_state(s["messages"])),
-                    f"{work_dir}/sink", f"{work_dir}/checkpoint")
+                    f"{work_dir}/sink", f"{work_dir}/checkpoint", grain)
 
 
-def hourly_summary_stream(spark: SparkSession, events: DataFrame, work_dir: str) -> StreamingQuery:
+def hourly_summary_stream(spark: SparkSession, events: DataFrame, work_dir: str,
+                          grain: str = "hour") -> StreamingQuery:
     """Maintain the joined hourly summary of both products in ``work_dir``/sink."""
     states = {
         "feed": (StateTable(spark, f"{work_dir}/state/feed", FEED_STATE), feed_partials),
@@ -151,17 +187,17 @@ def hourly_summary_stream(spark: SparkSession, events: DataFrame, work_dir: str)
         joined = hourly.join_products(feed_hourly_from_state(s["feed"]), message_hourly_from_state(s["messages"]))
         return _hourly_sink(joined)
 
-    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint")
+    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint", grain)
 
 
 def daily_active_users_stream(spark: SparkSession, events: DataFrame, work_dir: str) -> StreamingQuery:
     """Maintain exact daily active users per product in ``work_dir``/sink."""
-    states = {"dau": (StateTable(spark, f"{work_dir}/state/dau", DAU_STATE), dau_partials)}
+    states = {"dau": (StateTable(spark, f"{work_dir}/state/dau", DAU_STATE, slice_col="event_date"), dau_partials)}
 
     def compute(s: dict[str, DataFrame]) -> DataFrame:
         return dau_from_state(s["dau"]).withColumn("event_date", F.col("day"))
 
-    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint")
+    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint", "day")
 
 
 def first_seen_stream(events: DataFrame, work_dir: str) -> StreamingQuery:
@@ -186,7 +222,8 @@ def first_seen_stream(events: DataFrame, work_dir: str) -> StreamingQuery:
 
 
 def read_hourly_sink(spark: SparkSession, work_dir: str, schema: str, columns: list[str]) -> DataFrame:
-    return spark.read.schema(f"{schema}, event_date date").parquet(f"{work_dir}/sink").select(*columns)
+    """The maintained rows of a sink, in the given columns."""
+    return spark.read.schema(schema).parquet(f"{work_dir}/sink").select(*columns)
 
 
 def read_first_seen(spark: SparkSession, work_dir: str) -> DataFrame:

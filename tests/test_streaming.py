@@ -85,3 +85,17 @@ def test_ingest_and_first_seen_streams(spark, sf0001):
     want = activity.groupBy("product", "user_id").agg(F.min(F.to_date("time")).alias("first_day"))
     rows_equal([tuple(r) for r in metrics.read_first_seen(spark, f"{root}/first").collect()],
                [tuple(r) for r in want.collect()])
+
+
+def test_day_grain_gives_the_same_sink(spark, sf0001):
+    root, feed_dir, msg_dir = staged(spark, sf0001)
+
+    def run():
+        metrics.feed_hourly_stream(spark, sources.feed_events(spark, feed_dir), f"{root}/work", "day").awaitTermination()
+
+    two_runs(spark, sf0001, root, feed_dir, msg_dir, run)
+    cols = ["hour_start", "feed_users", "likes", "views", "ctr", "likes_per_user", "views_per_user"]
+    schema = ("hour_start timestamp_ntz, feed_users bigint, likes bigint, views bigint, ctr double, "
+              "likes_per_user double, views_per_user double")
+    got = metrics.read_hourly_sink(spark, f"{root}/work", schema, cols)
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in hourly.feed_hourly_history(spark, sf0001).collect()])
