@@ -121,15 +121,21 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFra
     (k + 1) * batch.  Its rows are written to partitions (event_date,
     load_batch=k) by dynamic overwrite, so writing a batch again replaces it
     instead of adding copies; only then is k appended to the progress log.
-    A restart skips logged batches and redoes the first unlogged one.
+    A restart skips logged batches and redoes the first unlogged one, reading
+    only rows loaded from that batch on.
     Returns the number of batches written by this call.
     """
     step = int(batch.total_seconds())
     batch_of = F.floor(F.timestamp_diff("SECOND", ts_literal(origin), F.col("loaded_at")) / F.lit(step))
     rows = unified_events(feed, messages)
+    done = committed_batches(spark, table_path)
+    # Batches are committed in ascending order, so only rows loaded from the
+    # first uncommitted batch on need looking at; the load-time filter reaches
+    # the parquet reader, so an incremental run reads only new row groups.
+    if done:
+        rows = rows.where(F.col("loaded_at") >= ts_literal(origin + dt.timedelta(seconds=(max(done) + 1) * step)))
     # Batch ids present in the data: one small number per load interval.
     present = sorted(r.b for r in rows.select(batch_of.alias("b")).distinct().collect())
-    done = committed_batches(spark, table_path)
     written = 0
     for k in present:
         if k in done:
