@@ -221,3 +221,19 @@ def test_invariants_of_rates_and_counts(spark, sf001):
     assert m.where("pairs > messages").count() == 0
     s = hourly.hourly_summary_history(spark, sf001)
     assert s.where("senders < 1 OR feed_users < 1 OR messages < pairs").count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from feedpulse.plans import hourly, loading
+
+    jobs = (hourly.hourly_summary_history, cohorts.cohort_range, loading.tsv_round_trip)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = [[tuple(r) for r in job(spark, sf001).collect()] for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for a, b in zip(results["UTC"], results["America/New_York"]):
+        rows_equal(a, b, rel=0.0)
