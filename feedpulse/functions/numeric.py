@@ -40,7 +40,7 @@ def pct_change(current: Column | str, base: Column | str, digits: int = 2) -> Co
     return round_half_even(F.try_divide(cur - b, b) * F.lit(100.0), digits)
 
 
-def mean_of_hundredths(x: Column | str) -> Column:
+def sum_of_hundredths(x: Column | str) -> Column:
     """Sum of a two-decimal value as exact integer hundredths.
 
     Summing ``rint(v * 100)`` as a long makes the sum independent of the order

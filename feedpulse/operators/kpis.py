@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.numeric import mean_of_hundredths, pct_change
+from feedpulse.functions.numeric import sum_of_hundredths, pct_change
 from feedpulse.functions.text import direction, two_decimals
 
 KPI_METRICS = {
@@ -85,7 +85,7 @@ def kpis(
     ).select("report_date", "k.*")
     sums = long.groupBy("report_date", "metric").agg(
         F.count(F.lit(1)).alias("aligned_hours"),
-        *[mean_of_hundredths(c).alias(f"_s_{c}") for c in ("current", "week", "month")],
+        *[sum_of_hundredths(c).alias(f"_s_{c}") for c in ("current", "week", "month")],
         *[F.count(c).alias(f"_n_{c}") for c in ("current", "week", "month")],
     )
 
@@ -93,7 +93,9 @@ def kpis(
         return F.try_divide(F.col(f"_s_{c}").cast("double"), F.col(f"_n_{c}") * F.lit(100.0))
 
     if round_current:
-        value = F.rint(F.try_divide(F.col("_s_current").cast("double"), F.col("_n_current").cast("double"))) / F.lit(100.0) + F.lit(0.0)
+        # The mean in hundredths, rounded half to even, back to units.
+        hundredths = F.try_divide(F.col("_s_current").cast("double"), F.col("_n_current").cast("double"))
+        value = F.rint(hundredths) / F.lit(100.0) + F.lit(0.0)
     else:
         value = mean("current")
     stats = sums.select(
