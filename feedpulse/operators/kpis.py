@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.numeric import sum_of_hundredths, pct_change
+from feedpulse.functions.numeric import pct_change, sum_of_hundredths
 from feedpulse.functions.text import direction, two_decimals
 
 KPI_METRICS = {
