@@ -4,11 +4,11 @@ Each micro-batch (1) aggregates its own rows to the finest grain the metric
 needs -- (hour, user), (hour, sender, receiver) or (product, day, user) --
 and writes that partial to a state table under partition (event_date,
 batch_id) with dynamic overwrite; (2) re-aggregates the state of the clock
-hours (or days) the batch touched; (3) overwrites those hours in the sink,
-which is partitioned by (event_date, clock_hour).  A replayed
-batch rewrites the same partition, so nothing is counted twice; a late row
-updates its own date however late it comes.  The sink always holds the
-latest value of every hour or day.
+hours (or, at day grain, the dates) the batch touched; (3) overwrites just
+those partitions of the sink.  A replayed batch rewrites the same state
+partition, so nothing is counted twice; a late row updates its own hour
+however late it comes.  The sink always holds the latest value of every hour
+or day.
 """
 
 from __future__ import annotations
