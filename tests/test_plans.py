@@ -59,3 +59,14 @@ def test_every_window_is_partitioned(spark, sf0001, job):
     assert windows
     # A window line ends with its partition and order specs: "..., [partition], [order]".
     assert all("], [], [" not in line and not line.rstrip().endswith("], []") for line in windows)
+
+
+def test_operators_keep_rows_in_spark():
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent.parent / "feedpulse"
+    for folder in ("operators", "functions"):
+        for path in (root / folder).glob("*.py"):
+            text = path.read_text()
+            for banned in (".collect()", "toPandas(", "udf(", "localCheckpoint", ".rdd."):
+                assert banned not in text, f"{path.name} uses {banned}"
