@@ -35,12 +35,14 @@ def daily_kpis(feed: DataFrame) -> DataFrame:
     return per_day.select("day", "dau", "views", "likes", trunc2("likes", "views").alias("ctr"))
 
 
-def approx_daily_kpis(feed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_kpis(feed: DataFrame, relative_sd: float = 0.015) -> DataFrame:
     """Daily KPIs with users estimated by HyperLogLog++.
 
     One shuffle keyed by day carrying fixed-size sketches, instead of the
-    (day, user) shuffle of the exact form.  With ``relative_sd`` 0.01 the
-    estimate's standard error is 1%, far inside a 5% bound.
+    (day, user) shuffle of the exact form.  ``relative_sd`` 0.015 gives 2**13
+    registers and a standard error of about 1.15%, so a 5% error is a
+    4-sigma event and 10% practically impossible; 0.01 would quadruple the
+    sketches for little gain, 0.02 would put 5% at only 2.5 sigma.
     """
     per_day = feed.groupBy(F.to_date("time").alias("day")).agg(
         F.approx_count_distinct("user_id", rsd=relative_sd).alias("dau"), *_action_counts()

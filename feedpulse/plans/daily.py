@@ -17,7 +17,7 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily KPIs with estimated active users (1% standard error)."""
+    """Daily KPIs with estimated active users (about 1.15% standard error)."""
     return daily.approx_daily_kpis(valid(read_tables(spark, data_dir).feed))
 
 
