@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
+from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import cohorts as cohort_ops
 from feedpulse.operators import hourly as hourly_ops
 from feedpulse.operators import kpis as kpi_ops
@@ -86,7 +87,7 @@ def test_cohorts_equal_brute_force_and_ignore_copies(spark, rows):
     runs = spark.createDataFrame([(d, as_of)], "report_date date, as_of timestamp_ntz")
 
     def run(df):
-        return cohort_ops.cohort_counts(cohort_ops.feed_activity(df.where(F.col("time") < F.lit(as_of))), runs, "feed")
+        return cohort_ops.cohort_counts(cohort_ops.feed_activity(df.where(F.col("time") < ts_literal(as_of))), runs, "feed")
 
     got = [tuple(r) for r in run(feed).collect()]
     doubled = [tuple(r) for r in run(feed.unionByName(feed).repartition(5)).collect()]

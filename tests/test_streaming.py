@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
+from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import cohorts as cohort_ops
 from feedpulse.plans import hourly
 from feedpulse.plans.loading import read_clean_events, unified_events
@@ -20,7 +21,7 @@ def land_pieces(spark, table_path, schema, landing, pieces, total=3):
     df = spark.read.schema(schema).parquet(table_path)
     lo, hi = df.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     span = (hi - lo).total_seconds()
-    piece = F.least(F.floor(F.timestamp_diff("SECOND", F.lit(lo), F.col("loaded_at")) * total / F.lit(span)),
+    piece = F.least(F.greatest(F.floor(F.timestamp_diff("SECOND", ts_literal(lo), F.col("loaded_at")) * total / F.lit(span)), F.lit(0)),
                     F.lit(total - 1))
     for k in pieces:
         df.where(piece == k).write.mode("append").parquet(landing)
