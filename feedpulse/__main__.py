@@ -20,6 +20,7 @@ from feedpulse.sources.tables import read_tables
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="feedpulse")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("report", help="build and write the report of one date")

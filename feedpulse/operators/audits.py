@@ -58,6 +58,7 @@ def duplicate_counts(events: DataFrame, product: str, columns: list[str]) -> Dat
 
 
 def duplicate_event_audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Exact copies and reloads per event date of both tables."""
     return duplicate_counts(feed, "feed", FEED_COLUMNS).unionByName(
         duplicate_counts(messages, "messenger", MESSAGE_COLUMNS)
     )
@@ -85,6 +86,7 @@ def arrival_stats(events: DataFrame, product: str) -> DataFrame:
 
 
 def late_arrivals(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Late and future-stamped rows per event date of both tables."""
     return arrival_stats(feed, "feed").unionByName(arrival_stats(messages, "messenger"))
 
 
@@ -105,6 +107,7 @@ def rejected(events: DataFrame) -> DataFrame:
 
 
 def rejected_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rows of both tables lacking user_id or time, in one shape."""
     cols = ["product", "reason", "user_id", "receiver_id", "action", "time", "loaded_at"]
     f = rejected(feed).select(
         F.lit("feed").alias("product"),

@@ -84,6 +84,7 @@ def message_user_hours(messages: DataFrame) -> DataFrame:
 
 
 def message_hourly_from_user_hours(user_hours: DataFrame) -> DataFrame:
+    """Roll per-sender hourly counts up to the hour and add the truncated ratios."""
     agg = user_hours.groupBy("hour_start").agg(
         F.count("user_id").alias("senders"),
         F.sum("messages").cast("long").alias("messages"),

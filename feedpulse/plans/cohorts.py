@@ -25,6 +25,7 @@ def _params(report_date, as_of) -> tuple[dt.date, dt.datetime]:
 
 
 def runs_frame(spark: SparkSession, report_date: dt.date, as_of: dt.datetime) -> DataFrame:
+    """A one-row (report_date, as_of) table for a single report."""
     return spark.createDataFrame([(report_date, as_of)], "report_date date, as_of timestamp_ntz")
 
 

@@ -44,6 +44,7 @@ def message_hourly(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 
 def summary_for_day(spark: SparkSession, data_dir: str, day: dt.date, how: str = "inner",
                     loaded_before: dt.datetime | None = None) -> DataFrame:
+    """The hourly summary of one day, optionally from rows loaded before a time."""
     t = read_tables(spark, data_dir)
     feed, messages = _day_rows(t.feed, day), _day_rows(t.messages, day)
     if loaded_before is not None:

@@ -157,6 +157,7 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFra
 
 
 def read_clean_events(spark: SparkSession, table_path: str) -> DataFrame:
+    """The unified clean event table, without its load-batch partition column."""
     cols = _clean_columns()
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CLEAN_EVENTS.fields)
     return spark.read.schema(f"{schema}, load_batch bigint").parquet(table_path).select(*cols)

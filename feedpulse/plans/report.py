@@ -78,6 +78,7 @@ def write_report(parts: DataFrame, table_path: str) -> None:
 
 
 def read_report(spark: SparkSession, table_path: str) -> DataFrame:
+    """The written report table with its declared schema."""
     return spark.read.schema(REPORT_SCHEMA).parquet(table_path).select(*report.REPORT_COLUMNS)
 
 

@@ -23,6 +23,7 @@ RUNS_TABLE = "report_runs"
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lives inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -56,6 +57,7 @@ class EventTables:
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> EventTables:
+    """All three tables of a data folder, read with declared schemas."""
     return EventTables(
         feed=read_feed(spark, table_path(data_dir, FEED_TABLE)),
         messages=read_messages(spark, table_path(data_dir, MESSAGE_TABLE)),

@@ -11,7 +11,6 @@ still lands in its event date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.operators.audits import rejected
@@ -45,7 +44,3 @@ def run_ingest(events: DataFrame, table_path: str, quarantine_path: str, checkpo
     """Ingest everything available now, then stop."""
     for q in start_ingest(events, table_path, quarantine_path, checkpoint_dir):
         q.awaitTermination()
-
-
-def event_date_of(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("time"))

@@ -34,24 +34,28 @@ def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def feed_partials(events: DataFrame) -> DataFrame:
+    """Likes and views per (hour, user) of a batch's feed rows."""
     return hourly.feed_user_hours(events.where(F.col("product") == "feed")).withColumn(
         "event_date", F.to_date("hour_start")
     )
 
 
 def message_partials(events: DataFrame) -> DataFrame:
+    """Messages per (hour, sender, receiver) of a batch's message rows."""
     return hourly.sender_receiver_hours(events.where(F.col("product") == "messenger")).withColumn(
         "event_date", F.to_date("hour_start")
     )
 
 
 def dau_partials(events: DataFrame) -> DataFrame:
+    """Events per (product, day, user) of a batch's rows."""
     return events.groupBy("product", F.to_date("time").alias("event_date"), "user_id").agg(
         F.count(F.lit(1)).alias("events")
     )
 
 
 def feed_hourly_from_state(state: DataFrame) -> DataFrame:
+    """Feed hourly metrics from accumulated (hour, user) partials."""
     user_hours = state.groupBy("hour_start", "user_id").agg(
         F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views")
     )
@@ -59,6 +63,7 @@ def feed_hourly_from_state(state: DataFrame) -> DataFrame:
 
 
 def message_hourly_from_state(state: DataFrame) -> DataFrame:
+    """Messenger hourly metrics from accumulated (hour, sender, receiver) partials."""
     pairs = state.groupBy("hour_start", "user_id", "receiver_id").agg(
         F.sum("messages").cast("long").alias("messages")
     )
@@ -66,6 +71,7 @@ def message_hourly_from_state(state: DataFrame) -> DataFrame:
 
 
 def dau_from_state(state: DataFrame) -> DataFrame:
+    """Daily active users and events from accumulated (product, day, user) partials."""
     per_user = state.groupBy("product", "event_date", "user_id").agg(F.sum("events").alias("events"))
     return per_user.groupBy("product", F.col("event_date").alias("day")).agg(
         F.count(F.lit(1)).alias("dau"), F.sum("events").cast("long").alias("events")
@@ -227,6 +233,7 @@ def read_hourly_sink(spark: SparkSession, work_dir: str, schema: str, columns: l
 
 
 def read_first_seen(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current first-seen day per product and user: the minimum over the changelog."""
     log = spark.read.schema("product string, user_id bigint, first_day date, batch_id bigint").parquet(
         f"{work_dir}/sink"
     )

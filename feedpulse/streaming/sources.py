@@ -10,6 +10,7 @@ from feedpulse.plans.loading import unified_events, unified_feed, unified_messag
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw feed files of a landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(schemas.FEED_ACTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -18,6 +19,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 
 
 def message_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw message files of a landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(schemas.MESSAGE_ACTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -43,4 +45,5 @@ def message_events(spark: SparkSession, message_dir: str, files_per_batch: int =
 
 
 def valid_events(events: DataFrame) -> DataFrame:
+    """Rows with both user_id and time."""
     return events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
