@@ -165,3 +165,15 @@ def test_command_line_load_report_and_backfill(spark, sf0001):
     dates = spark.read.parquet(f"{sf0001}/report_runs.parquet").select("report_date").distinct().count()
     assert written.count() == 6 * dates
     assert written.groupBy("report_date", "position").count().where("count > 1").count() == 0
+
+
+def test_query_source_runs_a_callers_sql(spark, sf001):
+    from feedpulse.plans import sql_jobs
+
+    df = sql_jobs.query_source(
+        spark, sf001, "SELECT count(*) AS n FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL"
+    )
+    assert df.first().n == loading.valid(loading.read_tables(spark, sf001).feed).count()
+    day = sql_jobs.query_source(spark, sf001, day="2026-10-24")
+    rows_equal([tuple(r) for r in day.collect()],
+               [tuple(r) for r in hourly.hourly_summary_yesterday(spark, sf001, dt.date(2026, 10, 31) - dt.timedelta(days=7)).collect()])
