@@ -68,6 +68,17 @@ def active_days(activity: DataFrame) -> DataFrame:
     )
 
 
+def _first_times(first: DataFrame) -> DataFrame:
+    """(user_id, first_time) from a maintained table of first times or first days.
+
+    A first day works as well as a first time: a user whose first row is at or
+    after the cut-off has no active day before it, so adds no cohort row.
+    """
+    if "first_time" in first.columns:
+        return first.select("user_id", "first_time")
+    return first.select("user_id", F.col("first_day").cast("timestamp_ntz").alias("first_time"))
+
+
 def cohort_counts(
     activity: DataFrame,
     runs: DataFrame,
@@ -86,8 +97,9 @@ def cohort_counts(
     takes the minimum per user from the full history, which shuffles one row
     per user rather than one per user-day.  ``cohort_window`` optionally
     bounds the cohort days early.  ``first`` may supply (user_id, first_time)
-    from a maintained table instead of the history scan; it is used only
-    together with ``days_activity``.
+    or (user_id, first_day) from a maintained table -- such as the streaming
+    first-seen sink -- instead of the history scan; it is used only together
+    with ``days_activity``.
     """
     if days_activity is None:
         # One pass over the history: user-days first, first-seen from them.
@@ -95,7 +107,7 @@ def cohort_counts(
         first = days.groupBy("user_id").agg(F.min("day_time").alias("first_time"))
     else:
         days = active_days(days_activity)
-        first = first_seen(activity) if first is None else first.select("user_id", "first_time")
+        first = first_seen(activity) if first is None else _first_times(first)
     first = first.withColumn("cohort_day", F.to_date("first_time"))
     if cohort_window is not None:
         lo, hi = cohort_window

@@ -35,10 +35,9 @@ def cohorts_for_date(t: EventTables, spark: SparkSession, product: str, d: dt.da
 
     The first-seen minimum reads the whole history before the cut-off (two
     columns); active days read only the rows from D - 6 on.  A maintained
-    table of (user_id, first_time) over all loaded rows -- for instance the
-    output of the streaming first-seen job kept with times -- may be passed as
-    ``first_seen`` to skip the history scan: a user's first row before the
-    cut-off is that minimum whenever it lies before the cut-off.
+    table of (user_id, first_time) or (user_id, first_day) over all loaded
+    rows -- for instance the streaming first-seen sink of this product -- may
+    be passed as ``first_seen`` to skip the history scan.
     """
     before = EventTables(between_times(valid(t.feed), end=cutoff),
                          between_times(valid(t.messages), end=cutoff), t.runs)

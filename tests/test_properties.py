@@ -238,3 +238,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", before)
     for a, b in zip(results["UTC"], results["America/New_York"]):
         rows_equal(a, b, rel=0.0)
+
+
+def test_cohorts_from_a_first_day_table(spark, sf001):
+    from feedpulse.plans.cohorts import cohorts_for_date
+    from feedpulse.sources.tables import read_tables, valid
+
+    t = read_tables(spark, sf001)
+    activity = cohort_ops.product_activity(valid(t.feed), valid(t.messages))
+    first_days = activity.groupBy("product", "user_id").agg(F.min(F.to_date("time")).alias("first_day"))
+    for d, cutoff in ((dt.date(2026, 10, 31), dt.datetime(2026, 11, 1, 11)), (dt.date(2026, 9, 8), dt.datetime(2026, 9, 14, 5))):
+        for product in ("feed", "messenger"):
+            got = cohorts_for_date(t, spark, product, d, cutoff, first_seen=first_days.where(F.col("product") == product))
+            want = cohorts_for_date(t, spark, product, d, cutoff)
+            rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
