@@ -3,6 +3,7 @@
     spark-submit -m feedpulse report   --data DIR --table PATH [--date D] [--as-of TS]
     spark-submit -m feedpulse backfill --data DIR --table PATH [--dates-per-job N] [--resume]
     spark-submit -m feedpulse load     --data DIR --out PATH
+    spark-submit -m feedpulse stream   --feed-landing DIR --message-landing DIR --out PATH [--interval 5m | --once]
 
 (or ``python -m feedpulse ...`` for a local session).  A scheduler only has
 to call ``report`` once a day; reruns replace their date, and a stopped
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from feedpulse.plans import loading, report
 from feedpulse.sources.tables import read_tables
+from feedpulse.streaming import ingest, metrics, sources
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -36,6 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     ld = sub.add_parser("load", help="write clean date-partitioned event tables")
     ld.add_argument("--data", required=True)
     ld.add_argument("--out", required=True)
+    st = sub.add_parser("stream", help="ingest landing folders and maintain the hourly summary")
+    st.add_argument("--feed-landing", required=True)
+    st.add_argument("--message-landing", required=True)
+    st.add_argument("--out", required=True)
+    st.add_argument("--interval", default="5 minutes")
+    st.add_argument("--once", action="store_true", help="read what has landed, then stop")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"feedpulse-{args.command}").getOrCreate()
@@ -45,6 +53,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         rows = report.run_backfill(spark, args.data, args.table, args.dates_per_job, args.resume)
         print(f"report table holds {rows.count()} rows")
+    elif args.command == "stream":
+        interval = None if args.once else args.interval
+        events = sources.event_stream(spark, args.feed_landing, args.message_landing)
+        queries = ingest.start_ingest(events, f"{args.out}/clean", f"{args.out}/quarantine",
+                                      f"{args.out}/checkpoints/ingest", interval)
+        summary_events = sources.event_stream(spark, args.feed_landing, args.message_landing)
+        queries.append(metrics.hourly_summary_stream(spark, summary_events, f"{args.out}/hourly_summary",
+                                                     interval=interval))
+        for q in queries:
+            q.awaitTermination()
     else:
         t = read_tables(spark, args.data)
         loading.load_table(t.feed, f"{args.out}/feed_actions.parquet", f"{args.out}/quarantine/feed_actions")

@@ -18,9 +18,13 @@ from feedpulse.streaming.sources import valid_events
 
 
 def start_ingest(events: DataFrame, table_path: str, quarantine_path: str, checkpoint_dir: str,
-                 available_now: bool = True) -> list[StreamingQuery]:
-    """Start the clean and quarantine sinks of a unified event stream."""
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+                 interval: str | None = None) -> list[StreamingQuery]:
+    """Start the clean and quarantine sinks of a unified event stream.
+
+    Without ``interval`` the queries read what has landed and stop; with one
+    (for example ``"5 minutes"``) they keep running.
+    """
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     clean = (
         valid_events(events)
         .writeStream.format("parquet")

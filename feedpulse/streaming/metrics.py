@@ -127,9 +127,14 @@ def _hourly_sink(result: DataFrame) -> DataFrame:
     return result.withColumns({"event_date": F.to_date("hour_start"), "clock_hour": F.hour("hour_start")})
 
 
+def trigger_of(interval: str | None) -> dict:
+    """``availableNow`` (read what has landed, then stop) or a processing-time interval."""
+    return {"availableNow": True} if interval is None else {"processingTime": interval}
+
+
 def maintain(events: DataFrame, states: dict[str, tuple[StateTable, Callable[[DataFrame], DataFrame]]],
              compute: Callable[[dict[str, DataFrame]], DataFrame], sink_path: str, checkpoint_dir: str,
-             grain: str = "hour") -> StreamingQuery:
+             grain: str = "hour", interval: str | None = None) -> StreamingQuery:
     """Start a stream that keeps ``sink_path`` equal to ``compute`` over all rows so far.
 
     With ``grain='hour'`` each micro-batch recomputes the clock hours its rows
@@ -161,7 +166,7 @@ def maintain(events: DataFrame, states: dict[str, tuple[StateTable, Callable[[Da
     return (
         events.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**trigger_of(interval))
         .start()
     )
 
@@ -182,7 +187,7 @@ def message_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str,
 
 
 def hourly_summary_stream(spark: SparkSession, events: DataFrame, work_dir: str,
-                          grain: str = "hour") -> StreamingQuery:
+                          grain: str = "hour", interval: str | None = None) -> StreamingQuery:
     """Maintain the joined hourly summary of both products in ``work_dir``/sink."""
     states = {
         "feed": (StateTable(spark, f"{work_dir}/state/feed", FEED_STATE), feed_partials),
@@ -193,7 +198,7 @@ def hourly_summary_stream(spark: SparkSession, events: DataFrame, work_dir: str,
         joined = hourly.join_products(feed_hourly_from_state(s["feed"]), message_hourly_from_state(s["messages"]))
         return _hourly_sink(joined)
 
-    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint", grain)
+    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint", grain, interval)
 
 
 def daily_active_users_stream(spark: SparkSession, events: DataFrame, work_dir: str) -> StreamingQuery:

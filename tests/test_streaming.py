@@ -100,3 +100,18 @@ def test_day_grain_gives_the_same_sink(spark, sf0001):
               "likes_per_user double, views_per_user double")
     got = metrics.read_hourly_sink(spark, f"{root}/work", schema, cols)
     rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in hourly.feed_hourly_history(spark, sf0001).collect()])
+
+
+def test_command_line_stream_once(spark, sf0001):
+    from feedpulse.__main__ import main
+
+    root, feed_dir, msg_dir = staged(spark, sf0001)
+    land_pieces(spark, f"{sf0001}/feed_actions.parquet", schemas.FEED_ACTIONS, feed_dir, [0, 1, 2])
+    land_pieces(spark, f"{sf0001}/message_actions.parquet", schemas.MESSAGE_ACTIONS, msg_dir, [0, 1, 2])
+    main(["stream", "--feed-landing", feed_dir, "--message-landing", msg_dir, "--out", f"{root}/out", "--once"])
+    t = read_tables(spark, sf0001)
+    assert read_clean_events(spark, f"{root}/out/clean").count() == valid(t.feed).count() + valid(t.messages).count()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.HOURLY_SUMMARY.fields)
+    got = metrics.read_hourly_sink(spark, f"{root}/out/hourly_summary", schema,
+                                   [f.name for f in schemas.HOURLY_SUMMARY.fields])
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in hourly.hourly_summary_history(spark, sf0001).collect()])
