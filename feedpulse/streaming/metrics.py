@@ -171,19 +171,20 @@ def maintain(events: DataFrame, states: dict[str, tuple[StateTable, Callable[[Da
     )
 
 
-def feed_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str, grain: str = "hour") -> StreamingQuery:
+def feed_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str, grain: str = "hour",
+                       interval: str | None = None) -> StreamingQuery:
     """Maintain feed hourly metrics in ``work_dir``/sink."""
     states = {"feed": (StateTable(spark, f"{work_dir}/state/feed", FEED_STATE), feed_partials)}
     return maintain(events, states, lambda s: _hourly_sink(feed_hourly_from_state(s["feed"])),
-                    f"{work_dir}/sink", f"{work_dir}/checkpoint", grain)
+                    f"{work_dir}/sink", f"{work_dir}/checkpoint", grain, interval)
 
 
 def message_hourly_stream(spark: SparkSession, events: DataFrame, work_dir: str,
-                          grain: str = "hour") -> StreamingQuery:
+                          grain: str = "hour", interval: str | None = None) -> StreamingQuery:
     """Maintain messenger hourly metrics in ``work_dir``/sink."""
     states = {"messages": (StateTable(spark, f"{work_dir}/state/messages", MESSAGE_STATE), message_partials)}
     return maintain(events, states, lambda s: _hourly_sink(message_hourly_from_state(s["messages"])),
-                    f"{work_dir}/sink", f"{work_dir}/checkpoint", grain)
+                    f"{work_dir}/sink", f"{work_dir}/checkpoint", grain, interval)
 
 
 def hourly_summary_stream(spark: SparkSession, events: DataFrame, work_dir: str,
@@ -201,17 +202,18 @@ def hourly_summary_stream(spark: SparkSession, events: DataFrame, work_dir: str,
     return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint", grain, interval)
 
 
-def daily_active_users_stream(spark: SparkSession, events: DataFrame, work_dir: str) -> StreamingQuery:
+def daily_active_users_stream(spark: SparkSession, events: DataFrame, work_dir: str,
+                              interval: str | None = None) -> StreamingQuery:
     """Maintain exact daily active users per product in ``work_dir``/sink."""
     states = {"dau": (StateTable(spark, f"{work_dir}/state/dau", DAU_STATE, slice_col="event_date"), dau_partials)}
 
     def compute(s: dict[str, DataFrame]) -> DataFrame:
         return dau_from_state(s["dau"]).withColumn("event_date", F.col("day"))
 
-    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint", "day")
+    return maintain(events, states, compute, f"{work_dir}/sink", f"{work_dir}/checkpoint", "day", interval)
 
 
-def first_seen_stream(events: DataFrame, work_dir: str) -> StreamingQuery:
+def first_seen_stream(events: DataFrame, work_dir: str, interval: str | None = None) -> StreamingQuery:
     """Maintain each user's first active day per product in Spark's state store.
 
     The aggregation emits, per micro-batch, the users whose minimum changed;
@@ -227,7 +229,7 @@ def first_seen_stream(events: DataFrame, work_dir: str) -> StreamingQuery:
         firsts.writeStream.outputMode("update")
         .foreachBatch(process)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger_of(interval))
         .start()
     )
 
