@@ -116,17 +116,15 @@ def group_limits(measured: DataFrame, m: str, lang: str, source: str, spread: fl
     by_lang = limits(groups.groupBy("g_lang").agg(*merged), "g_lang").select(
         F.col("g_lang").alias("l_lang"), F.col("n").alias("l_n"), F.col("limits").alias("l_limits")
     )
-    overall = limits(groups.groupBy(F.lit(1).alias("one")).agg(*merged), "one").select("one", F.col("limits").alias("all_limits"))
+    overall = limits(groups.agg(*merged)).first()["limits"]  # one row of a few numbers
     return (
-        own.withColumn("one", F.lit(1))
-        .join(by_lang, F.col("g_lang").eqNullSafe(F.col("l_lang")))
-        .join(overall, "one")
+        own.join(by_lang, F.col("g_lang").eqNullSafe(F.col("l_lang")))
         .select(
             "g_lang",
             "g_source",
             F.when(F.col("n") >= least_docs, F.col("limits"))
             .when(F.col("l_n") >= least_docs, F.col("l_limits"))
-            .otherwise(F.col("all_limits"))
+            .otherwise(F.struct(*[F.lit(overall[k]).cast("double").alias(k) for k in values]))
             .alias("g_limits"),
         )
     )
@@ -137,12 +135,14 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
 
 
-def judge(
-    docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", spread: float = 8.0, least_docs: int = 100
-) -> tuple[DataFrame, str, str]:
-    """``docs`` plus a struct of measures and a boolean verdict; returns both column names too."""
-    m, kept = free_name(docs, "measures"), free_name(docs, "kept")
-    measured = stored(docs.withColumn(m, measures(F.col(text))), "quality-measures")
+def judge(measured: DataFrame, m: str, lang: str = "lang", source: str = "source", spread: float = 8.0, least_docs: int = 100) -> tuple[DataFrame, str]:
+    """Add a boolean verdict to rows measured in column ``m``; returns its name too.
+
+    ``spread`` scales the distance from median to upper quartile, ``least_docs``
+    is the size from which a group has limits of its own.
+    """
+    kept = free_name(measured, "kept")
+    measured = stored(measured, "quality-measures")
     limits = group_limits(measured, m, lang, source, spread, least_docs)
     g = {c: free_name(measured, c) for c in limits.columns}
     limits = limits.withColumnsRenamed(g)
@@ -151,17 +151,18 @@ def judge(
         within = within & (v <= F.col(g["g_limits"])[k])
     same = measured[lang].eqNullSafe(F.col(g["g_lang"])) & measured[source].eqNullSafe(F.col(g["g_source"]))
     judged = measured.join(limits, same, "left").withColumn(kept, ~base_failed(F.col(m)) & F.coalesce(within, F.lit(False)))
-    return judged.drop(*g.values()), m, kept
+    return judged.drop(*g.values()), kept
 
 
-def quality_report(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of counts and verdicts per document."""
-    judged, m, kept = judge(docs.select(doc_id, "text", "lang", "source").withColumnRenamed(doc_id, "doc_id"))
+    judged, kept = judge(docs.select(F.col(doc_id).alias("doc_id"), "lang", "source", measures(F.col(text)).alias("m")), "m")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *[F.col(m)[c].alias(c) for c in counts], base_failed(F.col(m)).alias("base_failed"), F.col(kept).alias("kept"))
+    return judged.select("doc_id", *[F.col("m")[c].alias(c) for c in counts], base_failed(F.col("m")).alias("base_failed"), F.col(kept).alias("kept"))
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their own columns."""
-    judged, _, kept = judge(docs)
+    m = free_name(docs, "measures")
+    judged, kept = judge(docs.withColumn(m, measures(F.col(text))), m)
     return judged.where(F.col(kept)).select(*docs.columns)

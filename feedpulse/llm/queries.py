@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.llm import quality_rules
+from feedpulse.llm import quality_rules, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.quality_report(table(spark, folder, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and decoded text."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return word_bpe.digests(table(spark, folder, "documents"), tokenizer)
