@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedpulse.llm import quality_rules, word_bpe
+from feedpulse.llm import quality_rules, suffix_tree, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,9 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return word_bpe.digests(table(spark, folder, "documents"), tokenizer)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; every fifth one by checksum of its id is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return suffix_tree.scores(table(spark, folder, "documents"), held_out)
