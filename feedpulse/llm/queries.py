@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import quality_rules, suffix_tree, word_bpe
+from feedpulse.llm import near_duplicates, quality_rules, suffix_tree, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; every fifth one by checksum of its id is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return suffix_tree.scores(table(spark, folder, "documents"), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: three-word shingles, 85 % in common."""
+    return near_duplicates.groups(table(spark, folder, "documents"), width=3, percent=85)
