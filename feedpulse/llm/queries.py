@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import near_duplicates, page_text, piece_counts, quality_rules, suffix_tree, word_bpe
+from feedpulse.llm import near_duplicates, neighbour_graph, page_text, piece_counts, quality_rules, suffix_tree, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy vocabulary pieces of every document."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return piece_counts.counted(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows of every embedding whose id is divisible by 50."""
+    return neighbour_graph.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
