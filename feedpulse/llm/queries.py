@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import near_duplicates, neighbour_graph, page_text, piece_counts, quality_rules, suffix_tree, word_bpe
+from feedpulse.config import scratch_path
+from feedpulse.llm import id_files, near_duplicates, neighbour_graph, page_text, piece_counts, quality_rules, suffix_tree, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest rows of every embedding whose id is divisible by 50."""
     return neighbour_graph.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def id_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token ids and check what the files hold."""
+    path = scratch_path(spark, "token-ids")
+    id_files.write_ids(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return id_files.read_digests(spark.read.parquet(path))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.storage import free_name
-from feedpulse.llm.words import slices, split_words
+from feedpulse.llm.words import gather, slices, split_words
 
 NO_MERGE = np.iinfo(np.int64).max
 
@@ -145,13 +145,6 @@ class WordBpe:
         return pc.binary_join(lists, " ")
 
 
-def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
-    """Concatenate the runs values[starts[w] : starts[w] + sizes[w]] for each w."""
-    n = sizes[which]
-    shift = starts[which] - (np.cumsum(n) - n)
-    return values[np.repeat(shift, n) + np.arange(n.sum())]
-
-
 @lru_cache(maxsize=2)
 def loaded(path: str) -> WordBpe:
     return WordBpe(path)
