@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.config import scratch_path
-from feedpulse.llm import id_files, near_duplicates, neighbour_graph, page_text, piece_counts, quality_rules, suffix_tree, word_bpe
+from feedpulse.llm import domain_mix, id_files, near_duplicates, near_lines, neighbour_graph, page_text, piece_counts, quality_rules, suffix_tree, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,15 @@ def id_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-ids")
     id_files.write_ids(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return id_files.read_digests(spark.read.parquet(path))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and how many those were."""
+    return near_lines.without_repeats(table(spark, folder, "documents"), removed="n_removed")
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain memberships and sampling rate of every document for a clean mix."""
+    labels = domain_mix.label_domains(table(spark, folder, "labels"))
+    found, names = domain_mix.with_rates(table(spark, folder, "documents"), labels, domain_mix.WEIGHTS)
+    return found.select("doc_id", *names)
