@@ -94,23 +94,23 @@ def rate(shares: str, pull: np.ndarray) -> Column:
     return F.greatest(F.lit(0.0), 1 + push)
 
 
-def fit_rates(docs: DataFrame, tokens: str, shares: str, targets: np.ndarray, steps: int = 40, close: float = 1e-3) -> np.ndarray:
+def fit_rates(docs: DataFrame, tokens: str, shares: str, targets: np.ndarray, steps: int = 15, close: float = 1e-3) -> np.ndarray:
     """One number per domain; ``rate`` turns them into the rate of a document.
 
     ``targets`` are shares of the tokens to reach.  The first domain's present
     tokens set the scale: they stay, and a twentieth is added so that rounding
     never takes one of its documents.
     """
-    own = [F.sum(F.col(tokens) * F.col(shares)[k] ** p) for p in (1, 2) for k in range(len(targets))]
-    sums = np.array([x or 0 for x in docs.agg(*own).first()], float).reshape(2, -1)
-    wanted = targets / targets[0] * sums[0, 0] * 1.05
+    present = np.array([x or 0 for x in docs.agg(*[F.sum(F.col(tokens) * F.col(shares)[k]) for k in range(len(targets))]).first()], float)
+    wanted = targets / targets[0] * present[0] * 1.05
     pull = np.zeros(len(targets))
     for _ in range(steps):
         now = docs.agg(*[F.sum(F.col(tokens) * F.col(shares)[k] * rate(shares, pull)) for k in range(len(targets))]).first()
         gap = wanted - np.array([x or 0 for x in now], float)
         if np.abs(gap).sum() <= close * wanted.sum():
             break
-        pull += gap / np.maximum(sums[1], 1)
+        # Dividing by a domain's tokens bounds each step, also for a domain that hardly occurs.
+        pull += gap / np.maximum(present, 1)
     return pull
 
 
