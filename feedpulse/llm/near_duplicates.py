@@ -117,7 +117,7 @@ def small_nodes(classes: DataFrame) -> DataFrame:
             dealt = large.withColumn("part", F.xxhash64("node", part))
             firsts = dealt.groupBy("part").agg(F.first("first").alias("id"))
             found.append(dealt.select(F.col("part").alias("node"), "id").union(firsts.select("part", "id")).distinct())
-        trees = large.groupBy("id").agg(F.sum(F.shiftleft(F.lit(1), F.col("tree").cast("int"))).alias("trees"))
+        trees = large.groupBy("id").agg(F.sum(F.pow(F.lit(2), "tree").cast("long")).alias("trees"))
         wanted = classes.join(trees, "id")
     nodes = found[0]
     for more in found[1:]:
@@ -125,32 +125,38 @@ def small_nodes(classes: DataFrame) -> DataFrame:
     return nodes
 
 
-def strongest_links(ids: np.ndarray, marks: np.ndarray, group: np.ndarray, failed: list[set], least: float) -> list[tuple[int, int]]:
-    """Links of one node that would join its groups, strongest first."""
-    root = {g: g for g in group.tolist()}
+def strongest_links(ids: np.ndarray, marks: np.ndarray, group: np.ndarray, failed: list[set], least: float, layers: int) -> list[tuple[int, int]]:
+    """Links of one node that would join its groups, strongest first.
 
-    def top(g: int) -> int:
-        while root[g] != g:
-            root[g] = root[root[g]]
-            g = root[g]
-        return g
-
-    if len(root) == 1:
+    Each of the ``layers`` is a spanning forest of links that the earlier ones left.
+    """
+    if (group == group[0]).all():
         return []
     near = []
     for i in range(len(ids) - 1):
         alike = (marks[i + 1 :] == marks[i]).mean(axis=1)
         near += [(-alike[j], i, i + 1 + j) for j in np.flatnonzero((alike >= least) & (group[i + 1 :] != group[i]))]
+    near = [(i, j) for _, i, j in sorted(near) if ids[j] not in failed[i]]
     links = []
-    for _, i, j in sorted(near):
-        a, b = top(group[i]), top(group[j])
-        if a != b and ids[j] not in failed[i]:
-            root[a] = b
-            links.append((ids[i], ids[j]))
+    while near and layers:
+        root = {g: g for g in group.tolist()}
+        left = []
+        for i, j in near:
+            a, b = group[i], group[j]
+            while root[a] != a:
+                a = root[a] = root[root[a]]
+            while root[b] != b:
+                b = root[b] = root[root[b]]
+            if a == b:
+                left.append((i, j))
+            else:
+                root[a] = b
+                links.append((ids[i], ids[j]))
+        near, layers = left, layers - 1
     return links
 
 
-def candidate_links(nodes: DataFrame, classes: DataFrame, state: DataFrame | None, least: float) -> DataFrame:
+def candidate_links(nodes: DataFrame, classes: DataFrame, state: DataFrame | None, least: float, layers: int) -> DataFrame:
     """(node, a, b) of the links to confirm next.
 
     ``state`` holds what is known of documents: their group so far and the
@@ -173,7 +179,7 @@ def candidate_links(nodes: DataFrame, classes: DataFrame, state: DataFrame | Non
         for a, b in zip(starts, np.append(starts[1:], len(node))):
             if b - a == 2 and (marks[a] == marks[a + 1]).mean() < least:
                 continue
-            out = strongest_links(ids[a:b], marks[a:b], group[a:b], [set(f or ()) for f in failed[a:b]], least)
+            out = strongest_links(ids[a:b], marks[a:b], group[a:b], [set(f or ()) for f in failed[a:b]], least, layers)
             links += [(node[a], *x) for x in out]
         return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate(("node", "a", "b"))})
 
@@ -222,11 +228,11 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
     share = percent / 100
     least = share - 4.3 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
 
-    links = stored(candidate_links(nodes, classes, None, least), "links")
+    links = stored(candidate_links(nodes, classes, None, least, 1), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(full_sets(docs.join(ends, "id", "leftsemi"), width), "shingle-sets")
     nodes = stored(nodes.join(links.select("node").distinct(), "node", "leftsemi"), "small-nodes")
-    tried, found = None, None
+    tried, found, layers = None, None, 1
     while tried is None or not links.isEmpty():
         checked = stored(confirmed(links.select("a", "b").distinct(), sets, percent), "confirmed")
         tried = checked if tried is None else stored(tried.union(checked), "confirmed")
@@ -236,7 +242,9 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
         failed = tried.where("not linked").select(F.inline(F.array(F.struct(F.col("a").alias("id"), "b"), F.struct(F.col("b").alias("id"), F.col("a").alias("b")))))
         failed = failed.groupBy("id").agg(F.collect_set("b").alias("failed"))
         state = failed.join(found.withColumnRenamed("component", "grp"), "id", "full")
-        links = stored(candidate_links(nodes, classes, state, least), "links")
+        # Each pass tries more links at once, so few passes are needed.
+        layers *= 8
+        links = stored(candidate_links(nodes, classes, state, least, layers), "links")
 
     by_class = classes.select("set_key", "n", F.col("id").alias("class_id")).join(found.withColumnRenamed("id", "class_id"), "class_id", "left")
     component = F.when(F.col("n") > 0, F.coalesce("component", "class_id")).otherwise(F.col("id"))
