@@ -6,7 +6,7 @@
     spark-submit -m feedpulse stream   --feed-landing DIR --message-landing DIR --out PATH [--interval 5m | --once]
 
 (or ``python -m feedpulse ...`` for a local session).  A scheduler only has
-to call ``report`` once a day; reruns replace their date, and a stopped
+to call ``report`` once a day, which reports on yesterday; reruns replace their date, and a stopped
 backfill continues with ``--resume``.
 """
 
@@ -16,6 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from feedpulse.config import yesterday
 from feedpulse.plans import loading, report
 from feedpulse.sources.tables import read_tables
 from feedpulse.streaming import ingest, metrics, sources
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"feedpulse-{args.command}").getOrCreate()
     if args.command == "report":
-        rows = report.run_daily_report(spark, args.data, args.table, args.date, args.as_of)
+        rows = report.run_daily_report(spark, args.data, args.table, args.date or yesterday(), args.as_of)
         print(f"wrote {rows.count()} report rows")
     elif args.command == "backfill":
         rows = report.run_backfill(spark, args.data, args.table, args.dates_per_job, args.resume)
@@ -61,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
         summary_events = sources.event_stream(spark, args.feed_landing, args.message_landing)
         queries.append(metrics.hourly_summary_stream(spark, summary_events, f"{args.out}/hourly_summary",
                                                      interval=interval))
+        # Whichever stream ends first is seen; a failed one ends the command.
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
         for q in queries:
             q.awaitTermination()
     else:

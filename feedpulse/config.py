@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
@@ -17,6 +18,11 @@ CUTOFF_HOUR = 11
 DEFAULT_HISTORY_AS_OF = dt.datetime(2026, 11, 1, CUTOFF_HOUR, 0, 0)
 
 
+def yesterday(now: dt.datetime | None = None) -> dt.date:
+    """The day before ``now`` (default: the present local time), on which a scheduled run reports."""
+    return (now or dt.datetime.now()).date() - dt.timedelta(days=1)
+
+
 def as_date(value: dt.date | str | None, default: dt.date = DEFAULT_REPORT_DATE) -> dt.date:
     """Accept a date, an ISO string or None (the default report date)."""
     if value is None:
@@ -45,13 +51,15 @@ def default_cutoff(report_date: dt.date) -> dt.datetime:
 def shared_root(spark: SparkSession) -> str:
     """Folder that every executor can reach, as named by spark.checkpoint.dir.
 
-    On a cluster the setting points at shared storage.  Only when it is unset
-    (a local session) a fresh local folder is made and registered, so later
-    calls in the same session reuse it.
+    On a cluster the setting must point at shared storage.  Only a local
+    session may leave it unset: a fresh local folder is then made and
+    registered, so later calls in the same session reuse it.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="feedpulse-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():

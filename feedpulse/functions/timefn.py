@@ -36,8 +36,13 @@ def hour_floor(ts: Column | str) -> Column:
 
 
 def time_of_day(ts: Column | str) -> Column:
-    """Clock time as 'HH:mm:ss'."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    """Clock time as 'HH:mm:ss', from the fields alone.
+
+    ``date_format`` would convert to a zoned timestamp, and the session's time
+    zone may skip that hour.
+    """
+    t = _col(ts)
+    return F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t).cast("int"))
 
 
 def month_ago(day: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.numeric import pct_change, sum_of_hundredths
+from feedpulse.functions.numeric import pct_change, sum_of_hundredths, round_half_even
 from feedpulse.functions.text import direction, two_decimals
 
 KPI_METRICS = {
@@ -92,12 +92,8 @@ def kpis(
     def mean(c: str) -> F.Column:
         return F.try_divide(F.col(f"_s_{c}").cast("double"), F.col(f"_n_{c}") * F.lit(100.0))
 
-    if round_current:
-        # The mean in hundredths, rounded half to even, back to units.
-        hundredths = F.try_divide(F.col("_s_current").cast("double"), F.col("_n_current").cast("double"))
-        value = F.rint(hundredths) / F.lit(100.0) + F.lit(0.0)
-    else:
-        value = mean("current")
+    # The sum is exact; the mean is then rounded in double precision like any other value.
+    value = round_half_even(mean("current"), 2) if round_current else mean("current")
     stats = sums.select(
         "report_date",
         "metric",

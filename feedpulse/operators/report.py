@@ -26,7 +26,7 @@ REPORT_COLUMNS = ["report_date", "position", "product", "kind", "payload"]
 
 def _json_payload(rows: DataFrame, kind: str, fields: list[str]) -> DataFrame:
     return rows.groupBy("report_date", "product").agg(
-        F.to_json(F.array_sort(F.collect_list(F.struct(*fields)))).alias("payload")
+        F.to_json(F.array_sort(F.collect_list(F.struct(*fields))), {"ignoreNullFields": "false"}).alias("payload")
     ).withColumn("kind", F.lit(kind))
 
 

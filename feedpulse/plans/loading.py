@@ -28,32 +28,35 @@ FEED_CLEAN = "user_id bigint, post_id bigint, action string, time timestamp_ntz,
 MESSAGE_CLEAN = "user_id bigint, receiver_id bigint, time timestamp_ntz, os string, source string, loaded_at timestamp_ntz, event_date date"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+def _overwrite(df: DataFrame, path: str, *partition_by: str, whole: bool = False) -> None:
+    """Replace the whole table, or only the partitions that ``df`` has rows for."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
 def clean_rows(events: DataFrame) -> DataFrame:
-    """Valid rows with event_date, sorted by (event_date, time) within each task.
+    """Valid rows with event_date, gathered by date and sorted by time.
 
-    No shuffle: scan tasks are sized by bytes, so no date, clock-default stamp
-    or group of copies can pile up in one task.  Sorting inside each task lets
-    it write one file per date in turn, each covering a contiguous span of
-    time, which keeps row-group statistics tight for later time filters.
-    Rows arrive in load order, so a task's rows fall on few dates.
+    The rebalance hint splits large dates and merges small ones, so the number
+    of files follows the data and not tasks times dates.  Sorted files keep
+    row-group statistics tight for later time filters.
     """
     rows = valid(events).withColumn("event_date", F.to_date("time"))
-    return rows.sortWithinPartitions("event_date", "time")
+    return rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "time")
 
 
 def load_table(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean rows by event_date and the rejected rows by reason."""
-    _overwrite_partitions(clean_rows(events), clean_path, "event_date")
-    _overwrite_partitions(audits.rejected(events), quarantine_path, "reason")
+    """Write the clean rows by event_date and the rejected rows by reason.
+
+    Both tables are replaced as a whole, so a row repaired at its source
+    leaves the quarantine.
+    """
+    _overwrite(clean_rows(events), clean_path, "event_date", whole=True)
+    _overwrite(audits.rejected(events), quarantine_path, "reason", whole=True)
 
 
 def load_feed_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,55 +104,48 @@ def _progress_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/_progress"
 
 
-def committed_batches(spark: SparkSession, table_path: str) -> set[int]:
-    """Load batches whose rows have been committed, from the progress log."""
+def committed_batches(spark: SparkSession, table_path: str) -> dict[int, int]:
+    """Number of source rows of each load batch as last committed, from the progress log."""
     path = _progress_path(table_path)
     if not path_exists(spark, path):
-        return set()
-    rows = spark.read.schema("batch long").option("recursiveFileLookup", "true").json(path)
-    # One small row per committed batch.
-    return {r.batch for r in rows.collect()}
+        return {}
+    rows = spark.read.schema("batch long, source_rows long").option("recursiveFileLookup", "true").json(path)
+    # One small row per batch; batches only ever gain rows.
+    return {r.batch: r.n for r in rows.groupBy("batch").agg(F.max("source_rows").alias("n")).collect()}
 
 
 def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFrame, table_path: str,
                          quarantine_path: str, batch: dt.timedelta = dt.timedelta(days=7),
-                         origin: dt.datetime = dt.datetime(1970, 1, 1),
-                         max_batches: int | None = None) -> int:
+                         origin: dt.datetime = dt.datetime(1970, 1, 1)) -> int:
     """Load rows in batches of load time, resumable after any stop.
 
     Batch k holds the rows with origin + k * batch <= loaded_at < origin +
     (k + 1) * batch.  Its rows are written to partitions (event_date,
     load_batch=k) by dynamic overwrite, so writing a batch again replaces it
-    instead of adding copies; only then is k appended to the progress log.
-    A restart skips logged batches and redoes the first unlogged one, reading
-    only rows loaded from that batch on.
+    instead of adding copies; only then is k appended to the progress log with
+    the number of rows it had.  A later run counts the rows of every batch,
+    which reads the load-time column alone, and writes those that are new or
+    have gained rows since.
     Returns the number of batches written by this call.
     """
     step = int(batch.total_seconds())
     batch_of = F.floor(F.timestamp_diff("SECOND", ts_literal(origin), F.col("loaded_at")) / F.lit(step))
     rows = unified_events(feed, messages)
     done = committed_batches(spark, table_path)
-    # Batches are committed in ascending order, so only rows loaded from the
-    # first uncommitted batch on need looking at; the load-time filter reaches
-    # the parquet reader, so an incremental run reads only new row groups.
-    if done:
-        rows = rows.where(F.col("loaded_at") >= ts_literal(origin + dt.timedelta(seconds=(max(done) + 1) * step)))
-    # Batch ids present in the data: one small number per load interval.
-    present = sorted(r.b for r in rows.select(batch_of.alias("b")).distinct().collect())
+    # One small row per load interval.
+    present = {r.b: r["count"] for r in rows.groupBy(batch_of.alias("b")).count().collect()}
     written = 0
-    for k in present:
-        if k in done:
+    for k in sorted(present):
+        if present[k] == done.get(k):
             continue
-        if max_batches is not None and written >= max_batches:
-            break
         lo = origin + dt.timedelta(seconds=k * step)
         hi = lo + dt.timedelta(seconds=step)
         part = rows.where((F.col("loaded_at") >= ts_literal(lo)) & (F.col("loaded_at") < ts_literal(hi)))
         part = part.withColumn("load_batch", F.lit(k).cast("long"))
         good = valid(part)
-        _overwrite_partitions(good.sortWithinPartitions("event_date", "time"), table_path, "event_date", "load_batch")
-        _overwrite_partitions(audits.rejected(part).withColumn("event_date", F.to_date("time")), quarantine_path, "load_batch")
-        spark.createDataFrame([(f'{{"batch": {k}}}',)], "value string").write.mode("overwrite").text(
+        _overwrite(good.sortWithinPartitions("event_date", "time"), table_path, "event_date", "load_batch")
+        _overwrite(audits.rejected(part).withColumn("event_date", F.to_date("time")), quarantine_path, "load_batch")
+        spark.createDataFrame([(f'{{"batch": {k}, "source_rows": {present[k]}}}',)], "value string").write.mode("overwrite").text(
             f"{_progress_path(table_path)}/{k}-{uuid.uuid4().hex[:8]}"
         )
         written += 1

@@ -88,6 +88,7 @@ def run_daily_report(spark: SparkSession, data_dir: str, table_path: str, report
     d = as_date(report_date)
     cutoff = as_timestamp(as_of, default_cutoff(d))
     write_report(bundle_for_date(read_tables(spark, data_dir), spark, d, cutoff), table_path)
+    _log_written(spark, table_path, [(d, cutoff)])
     return read_report(spark, table_path).where(F.col("report_date") == F.lit(d))
 
 
@@ -106,48 +107,53 @@ def _progress_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/_progress"
 
 
-def _done_dates(spark: SparkSession, table_path: str) -> set[tuple[str, str]]:
-    """(report_date, as_of) pairs whose write has committed, from the progress log."""
+def _log_written(spark: SparkSession, table_path: str, runs: list[tuple[dt.date, dt.datetime]]) -> None:
+    """Note which cut-off each report date was written with, and when."""
+    now = dt.datetime.now(dt.timezone.utc).isoformat()
+    log = [(json.dumps({"report_date": d.isoformat(), "as_of": a.isoformat(sep=" "), "written_at": now}),) for d, a in runs]
+    if log:
+        path = f"{_progress_path(table_path)}/{uuid.uuid4().hex}"
+        spark.createDataFrame(log, "value string").coalesce(1).write.text(path)
+
+
+def _written_cutoffs(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The cut-off that each date of the table was last written with."""
     path = _progress_path(table_path)
     if not path_exists(spark, path):
-        return set()
-    rows = spark.read.schema("report_date string, as_of string").option("recursiveFileLookup", "true").json(path)
-    # One small row per committed report date.
-    return {(r.report_date, r.as_of) for r in rows.collect()}
+        return {}
+    rows = spark.read.schema("report_date string, as_of string, written_at string").option("recursiveFileLookup", "true").json(path)
+    # One small row per report date.
+    return {r.report_date: r.cutoff for r in rows.groupBy("report_date").agg(F.max_by("as_of", "written_at").alias("cutoff")).collect()}
+
+
+def _runs_frame(spark: SparkSession, runs: list[tuple[dt.date, dt.datetime]]) -> DataFrame:
+    """The runs as literal rows, which Spark knows to be few and can broadcast."""
+    rows = ", ".join(f"(DATE'{d.isoformat()}', TIMESTAMP_NTZ'{a.isoformat(sep=' ')}')" for d, a in runs)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS runs(report_date, as_of)")
 
 
 def run_backfill(spark: SparkSession, data_dir: str, table_path: str, dates_per_job: int = 0,
-                 resume: bool = False, max_jobs: int | None = None) -> DataFrame:
+                 resume: bool = False) -> DataFrame:
     """Write the report for every requested date, each with its effective cut-off.
 
-    With ``dates_per_job`` 0 all dates are built in one plan and one write.
-    Otherwise dates are written in groups; after each group commits, its
-    (date, cut-off) pairs are appended to a progress log beside the table, and
-    ``resume`` skips pairs already logged, so a stopped backfill continues
-    where it stopped.  A date whose cut-off changed is rebuilt.  Every write
-    replaces its dates, so a date is never held twice.  ``max_jobs`` stops
-    after that many groups (used to exercise resuming).
+    Dates are written in groups of ``dates_per_job``, or all at once with 0.
+    After each write its (date, cut-off) pairs go to a progress log beside the
+    table, as those of single reports do.  ``resume`` skips dates last written
+    with the cut-off they need, so a stopped backfill continues where it
+    stopped.  Every write replaces its dates, so a date is never held twice.
     """
     t = read_tables(spark, data_dir)
     runs = resolve_report_runs(t.runs).select("report_date", "as_of")
-    if dates_per_job <= 0:
-        write_report(bundle_for_runs(t, runs), table_path)
-        return read_report(spark, table_path)
     # The list of requested dates is report metadata: one row per calendar day.
     todo = [(r.report_date, r.as_of) for r in runs.orderBy("report_date").collect()]
     if resume:
-        done = _done_dates(spark, table_path)
-        todo = [(d, a) for d, a in todo if (d.isoformat(), a.isoformat(sep=" ")) not in done]
-    for i in range(0, len(todo), dates_per_job):
-        if max_jobs is not None and i // dates_per_job >= max_jobs:
-            break
-        group = todo[i : i + dates_per_job]
-        group_runs = spark.createDataFrame(group, "report_date date, as_of timestamp_ntz")
-        write_report(bundle_for_runs(t, group_runs), table_path)
-        log = [json.dumps({"report_date": d.isoformat(), "as_of": a.isoformat(sep=" ")}) for d, a in group]
-        spark.createDataFrame([(x,) for x in log], "value string").write.mode("overwrite").text(
-            f"{_progress_path(table_path)}/{uuid.uuid4().hex}"
-        )
+        done = _written_cutoffs(spark, table_path)
+        todo = [(d, a) for d, a in todo if done.get(d.isoformat()) != a.isoformat(sep=" ")]
+    size = dates_per_job if dates_per_job > 0 else max(1, len(todo))
+    for i in range(0, len(todo), size):
+        group = todo[i : i + size]
+        write_report(bundle_for_runs(t, _runs_frame(spark, group)), table_path)
+        _log_written(spark, table_path, group)
     return read_report(spark, table_path)
 
 

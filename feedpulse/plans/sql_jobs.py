@@ -37,7 +37,7 @@ msg AS (
       AND time < TIMESTAMP_NTZ '{day} 00:00:00' + INTERVAL 1 DAY
     GROUP BY 1, 2) s
   GROUP BY hour_start)
-SELECT f.hour_start, CAST(hour(f.hour_start) AS INT) AS hour, date_format(f.hour_start, 'HH:mm:ss') AS time_of_day,
+SELECT f.hour_start, CAST(hour(f.hour_start) AS INT) AS hour, format_string('%02d:00:00', hour(f.hour_start)) AS time_of_day,
        f.feed_users, CAST(f.likes AS BIGINT) AS likes, CAST(f.views AS BIGINT) AS views,
        floor(try_divide(CAST(f.likes AS DOUBLE), f.views) * 100) / 100 AS ctr,
        floor(try_divide(CAST(f.likes AS DOUBLE), f.feed_users) * 100) / 100 AS likes_per_user,

@@ -135,8 +135,7 @@ def kpis_sql(product: str, d: dt.date = D, round_current: bool = True, over_runs
         for m in metrics
     )
     names = ", ".join(f"({i}, '{m}')" for i, m in enumerate(metrics))
-    # The mean is taken from exact hundredths, so a true tie rounds to even.
-    value = "(round_even(a.cur100, 0) / 100 + 0.0)" if round_current else "a.cur"
+    value = round2_sql("a.cur") if round_current else "a.cur"
     pct_w = f"(({value}) - a.wk) / nullif(a.wk, 0) * 100"
     pct_m = f"(({value}) - a.mo) / nullif(a.mo, 0) * 100"
     return f"""(
@@ -147,8 +146,7 @@ h AS (SELECT report_date, metric, count(*) AS n,
              sum(CAST(round(wk * 100) AS BIGINT)) AS sw, count(wk) AS nw,
              sum(CAST(round(mo * 100) AS BIGINT)) AS sm, count(mo) AS nm
       FROM l GROUP BY report_date, metric),
-a AS (SELECT report_date, metric, n, CAST(sc AS DOUBLE) / nullif(nc, 0) AS cur100,
-             CAST(sc AS DOUBLE) / nullif(nc * 100.0, 0) AS cur,
+a AS (SELECT report_date, metric, n, CAST(sc AS DOUBLE) / nullif(nc * 100.0, 0) AS cur,
              CAST(sw AS DOUBLE) / nullif(nw * 100.0, 0) AS wk,
              CAST(sm AS DOUBLE) / nullif(nm * 100.0, 0) AS mo FROM h),
 k AS (SELECT dd.report_date, t.position, t.metric FROM {dates} dd, (VALUES {names}) t(position, metric))

@@ -152,3 +152,16 @@ def test_messenger_cohorts_count_senders_only(spark, cohort_dir):
     assert senders == {("03-25", 0): 1, ("03-25", 2): 1, ("03-27", 0): 1, ("03-28", 0): 1}
     both = {(r.cohort_day.isoformat()[5:], r.period): r.users for r in cohorts.participant_cohorts(spark, cohort_dir, D).collect()}
     assert both == {("03-25", 0): 2, ("03-25", 2): 2, ("03-25", 3): 1, ("03-27", 0): 1, ("03-28", 0): 1}
+
+
+def test_scheduled_report_is_about_yesterday():
+    from feedpulse.config import yesterday
+
+    assert yesterday(dt.datetime(2026, 3, 1, 0, 5)) == dt.date(2026, 2, 28)
+
+
+def test_empty_values_stay_in_report_json(spark):
+    from feedpulse.operators.report import _json_payload
+
+    rows = spark.createDataFrame([(1, "feed", 3, None)], "report_date int, product string, hour int, value double")
+    assert _json_payload(rows, "chart", ["hour", "value"]).first().payload == '[{"hour":3,"value":null}]'

@@ -191,11 +191,9 @@ def test_kpi_means_and_changes_equal_exact_fractions(spark, rows):
         vals = [Fraction(round(v * 100), 100) for v in values if v is not None]
         return sum(vals) / len(vals) if vals else None
 
-    def round_even(x: Fraction, digits: int = 2):
-        return None if x is None else round(x * 10**digits) / 10**digits
-
     cur, week, month = (mean([r[i] for r in rows]) for i in (1, 2, 3))
-    value = round_even(cur)
+    # Double precision decides ties: 2.175 lies below its decimal value.
+    value = None if cur is None else float(np.rint(float(cur) * 100) / 100) + 0.0
 
     def pct(base):
         if value is None or base is None or base == 0:
@@ -231,13 +229,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         results = {}
-        for tz in ("UTC", "America/New_York"):
+        for tz in ("UTC", "America/New_York", "Australia/Sydney"):
             spark.conf.set("spark.sql.session.timeZone", tz)
             results[tz] = [[tuple(r) for r in job(spark, sf001).collect()] for job in jobs]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    for a, b in zip(results["UTC"], results["America/New_York"]):
-        rows_equal(a, b, rel=0.0)
+    for other in ("America/New_York", "Australia/Sydney"):
+        for a, b in zip(results["UTC"], results[other]):
+            rows_equal(a, b, rel=0.0)
 
 
 def test_cohorts_from_a_first_day_table(spark, sf001):

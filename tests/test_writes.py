@@ -7,6 +7,7 @@ import json
 import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.plans import comparison, cohorts, hourly, loading, report
@@ -59,11 +60,21 @@ def test_daily_report_rerun_replaces_only_its_date(spark, sf001):
     assert again == first
 
 
-def test_backfill_in_groups_resumes_and_equals_one_plan(spark, sf001):
+def test_backfill_in_groups_resumes_and_equals_one_plan(spark, sf001, monkeypatch):
     whole = f"{scratch()}/report"
     run_backfill(spark, sf001, whole)
     grouped = f"{scratch()}/report"
-    run_backfill(spark, sf001, grouped, dates_per_job=25, max_jobs=1)
+    write = report.write_report
+
+    def stop_after_first(parts, path):
+        if spark.read.parquet(path).isEmpty() if loading.path_exists(spark, path) else True:
+            return write(parts, path)
+        raise InterruptedError
+
+    monkeypatch.setattr(report, "write_report", stop_after_first)
+    with pytest.raises(InterruptedError):
+        run_backfill(spark, sf001, grouped, dates_per_job=25)
+    monkeypatch.undo()
     partial = report.read_report(spark, grouped).select("report_date").distinct().count()
     assert partial == 25
     run_backfill(spark, sf001, grouped, dates_per_job=25, resume=True)
@@ -93,35 +104,62 @@ def test_load_feed_actions_keeps_every_row(spark, sf001):
     assert spark.read.parquet(f"{out}/clean").count() == clean
 
 
-def test_incremental_load_survives_stops(spark, sf001):
-    out = scratch()
+def test_incremental_load_takes_rows_that_arrive_in_a_logged_interval(spark, sf001):
+    out, week = scratch(), dt.timedelta(days=60)
     t = loading.read_tables(spark, sf001)
-    steps = 0
-    while loading.run_incremental_load(spark, t.feed, t.messages, f"{out}/clean", f"{out}/quarantine",
-                                       batch=dt.timedelta(days=14), max_batches=2):
-        steps += 1
-    assert steps > 1
+    early = F.col("loaded_at") < F.lit("2026-10-20 00:00:00").cast("timestamp_ntz")
+    load = lambda feed, messages: loading.run_incremental_load(spark, feed, messages, f"{out}/clean", f"{out}/quarantine", batch=week)
+    assert load(t.feed.where(early), t.messages.where(early)) > 0
+    assert load(t.feed, t.messages) > 0
+    assert load(t.feed, t.messages) == 0
     got = loading.read_clean_events(spark, f"{out}/clean")
     want = loading.unified_events(loading.valid(t.feed), loading.valid(t.messages))
     rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
-def test_incremental_load_rerun_of_a_batch_adds_no_copies(spark, sf001):
+def test_incremental_load_rewrites_a_batch_that_was_not_logged(spark, sf001, monkeypatch):
     out = scratch()
     t = loading.read_tables(spark, sf001)
-    loading.run_incremental_load(spark, t.feed, t.messages, f"{out}/clean", f"{out}/quarantine",
-                                 batch=dt.timedelta(days=30), max_batches=1)
+    load = lambda: loading.run_incremental_load(spark, t.feed, t.messages, f"{out}/clean", f"{out}/quarantine", batch=dt.timedelta(days=30))
+    load()
     before = loading.read_clean_events(spark, f"{out}/clean").count()
-    # Forget the progress of that batch, as if the run stopped before logging it.
-    done = loading.committed_batches(spark, f"{out}/clean")
-    assert len(done) == 1
-    import shutil
-    shutil.rmtree(f"{out}/clean/_progress")
-    loading.run_incremental_load(spark, t.feed, t.messages, f"{out}/clean", f"{out}/quarantine",
-                                 batch=dt.timedelta(days=30), max_batches=1)
+    # As if every run so far had stopped before logging.
+    monkeypatch.setattr(loading, "committed_batches", lambda *_: {})
+    load()
     assert loading.read_clean_events(spark, f"{out}/clean").count() == before
 
 
+def test_full_load_takes_repaired_rows_out_of_quarantine(spark, sf001):
+    out = scratch()
+    feed = loading.read_tables(spark, sf001).feed
+    loading.load_table(feed, f"{out}/clean", f"{out}/quarantine")
+    assert not spark.read.parquet(f"{out}/quarantine").isEmpty()
+    repaired = feed.withColumn("user_id", F.coalesce("user_id", F.lit(1))).withColumn("time", F.coalesce("time", "loaded_at"))
+    loading.load_table(repaired, f"{out}/clean", f"{out}/quarantine")
+    assert spark.read.parquet(f"{out}/clean").count() == feed.count()
+    assert spark.read.schema("user_id long, reason string").parquet(f"{out}/quarantine").isEmpty()
+
+
+def test_resumed_backfill_holds_the_effective_cutoff(spark, tmp_path, sf001):
+    from feedpulse.sources.tables import read_tables
+
+    d, table, data = dt.date(2026, 10, 15), f"{scratch()}/report", tmp_path / "data"
+    t = read_tables(spark, sf001)
+    t.feed.write.parquet(f"{data}/feed_actions.parquet")
+    t.messages.write.parquet(f"{data}/message_actions.parquet")
+    early, late = dt.datetime(2026, 10, 16, 1), dt.datetime(2026, 10, 20, 11)
+    payloads = []
+    for k, cutoff in enumerate((early, late, early)):
+        runs = spark.createDataFrame([(k, d, cutoff, cutoff)], "run_id long, report_date date, as_of timestamp_ntz, requested_at timestamp_ntz")
+        runs.write.mode("overwrite").parquet(f"{data}/report_runs.parquet")
+        run_backfill(spark, str(data), table, resume=True)
+        payloads.append(sorted((r.position, r.payload) for r in report.read_report(spark, table).collect()))
+    assert payloads[0] == payloads[2]
+    run_daily_report(spark, str(data), table, d, late)
+    run_backfill(spark, str(data), table, resume=True)
+    assert sorted((r.position, r.payload) for r in report.read_report(spark, table).collect()) == payloads[0]
+
+
 def test_tsv_round_trip_is_exact(spark, sf001):
     back = loading.tsv_round_trip(spark, sf001, out_dir=f"{scratch()}/tsv")
     want = hourly.hourly_summary_yesterday(spark, sf001)
@@ -159,7 +197,7 @@ def test_command_line_load_report_and_backfill(spark, sf0001):
 
     root = scratch()
     main(["load", "--data", sf0001, "--out", f"{root}/clean"])
-    main(["report", "--data", f"{root}/clean", "--table", f"{root}/report"])
+    main(["report", "--data", f"{root}/clean", "--table", f"{root}/report", "--date", "2026-10-31"])
     main(["backfill", "--data", f"{root}/clean", "--table", f"{root}/report", "--dates-per-job", "40"])
     written = report.read_report(spark, f"{root}/report")
     dates = spark.read.parquet(f"{sf0001}/report_runs.parquet").select("report_date").distinct().count()
