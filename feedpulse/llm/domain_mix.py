@@ -62,7 +62,15 @@ def fit_domains(labelled: DataFrame, domains: list[str], text: str, domain: str,
     # A domain with few documents is taken to use words like the rest until it shows otherwise.
     usual = table.sum(axis=1, keepdims=True) / max(total.sum(), 1)
     evidence = np.log((table + 5 * usual) / (total + 5))
-    return DomainModel(domains, prior, {r["word"]: k for k, r in enumerate(told)}, evidence - evidence.mean(axis=1, keepdims=True))
+    model = DomainModel(domains, prior, {r["word"]: k for k, r in enumerate(told)}, evidence - evidence.mean(axis=1, keepdims=True))
+    # Words that are missing tell something too: shift the start until memberships add up to the known shares.
+    found = memberships(sample.select("text"), model, "text", "n", "shares").select("shares").toArrow()["shares"].combine_chunks()
+    score = np.log(np.maximum(found.flatten().to_numpy().reshape(-1, len(domains)), 1e-300))
+    for _ in range(100 if len(score) else 0):
+        odds = np.exp(score - score.max(axis=1, keepdims=True))
+        shift = prior - np.log((odds / odds.sum(axis=1, keepdims=True)).mean(axis=0) + 1e-9)
+        score, model.prior = score + shift, model.prior + shift
+    return model
 
 
 def memberships(docs: DataFrame, model: DomainModel, text: str, tokens: str, shares: str) -> DataFrame:

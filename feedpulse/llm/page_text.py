@@ -1,8 +1,8 @@
 """Main text of web pages, found where most pages of a host keep theirs.
 
 Each page names the container that holds most of its running text.  These
-votes, weighted by text length, are summed in Spark for every host and
-generalised container path (tags and class names without digits).  A second
+votes are counted in Spark for every host and generalised container path (tags
+and class names without digits).  A second
 pass takes the text of the best-supported path that a page has, so a page with
 an odd layout or a long comment section follows its host.
 
@@ -143,7 +143,7 @@ def read_page(html: str | None) -> PageReader:
 
 
 def container_votes(pages: DataFrame, host: str, html: str) -> DataFrame:
-    """(host, path, votes): characters of running text that pages of a host keep at a path."""
+    """(host, path, votes): how many pages of a host keep their running text at a path."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +156,7 @@ def container_votes(pages: DataFrame, host: str, html: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["host", "path", "size"])
 
     votes = pages.select(host, html).mapInArrow(run, "host string, path string, size long")
-    return votes.groupBy("host", "path").agg(F.sum("size").alias("votes"))
+    return votes.groupBy("host", "path").agg(F.count_if(F.col("size") > 0).alias("votes"))
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text", least_share: float = 0.05) -> DataFrame:

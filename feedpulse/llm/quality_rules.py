@@ -107,7 +107,7 @@ def group_limits(measured: DataFrame, m: str, lang: str, source: str, spread: fl
     groups = stored(groups, "quality-sketches")
 
     def limits(sketches: DataFrame, *keys: str) -> DataFrame:
-        at = lambda k, q: F.kll_sketch_get_quantile_double(k, F.lit(q))
+        at = lambda k, q: F.when(F.kll_sketch_get_n_double(k) > 0, F.kll_sketch_get_quantile_double(k, F.lit(q)))
         one = lambda k: at(k, 0.5) + F.greatest(F.lit(MARGINS[k]), spread * (at(k, 0.75) - at(k, 0.5)))
         return sketches.select(*keys, "n", F.struct(*[one(k).alias(k) for k in values]).alias("limits"))
 
