@@ -20,7 +20,7 @@ import numpy as np
 
 MAGIC = b"idb1"
 HEADER = struct.Struct("<4sIII")
-LANES, LANE_IDS = 4096, 256
+LANES, LANE_IDS = 8192, 256
 N_IDS = 1 << 16
 ID_BITS, CHOICE_BITS = 20, 12
 TOP, LEAST, MASK = np.uint64(1 << 32), np.uint64(1 << 26), np.uint64((1 << 48) - 1)
@@ -42,7 +42,7 @@ class Model:
         """Share the range of the order-0 code out among all ids."""
         size = 1 + self.counts * ((1 << ID_BITS) - N_IDS) // max(1, self.counts.sum())
         self.size, self.start = size.astype(np.uint64), (np.cumsum(size) - size).astype(np.uint64)
-        self.id_at = np.repeat(np.arange(N_IDS), size)
+        self.id_at = np.repeat(np.arange(N_IDS, dtype=np.uint16), size)
 
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
         self.last, self.pair = last, (last * 40_503 ^ before * 30_011) & ((1 << 18) - 1)
@@ -153,10 +153,10 @@ def decode(block: bytes) -> np.ndarray:
     last = before = np.zeros(lanes, np.int64)
     for k in range(steps):
         model.predict(last, before)
-        ends = model.ends[model.kind]
-        choice = np.minimum((ends[:, 1:3] <= value(everyone, CHOICE_BITS)[:, None]).sum(axis=1), 2)
-        start = ends[everyone, choice]
-        drop(everyone, start, ends[everyone, choice + 1] - start, CHOICE_BITS)
+        found = value(everyone, CHOICE_BITS)
+        choice = (found >= model.ends[model.kind, 1]).astype(np.int64) + (found >= model.ends[model.kind, 2])
+        start = model.ends[model.kind, choice]
+        drop(everyone, start, model.ends[model.kind, choice + 1] - start, CHOICE_BITS)
         now = np.where(choice == 0, model.guess2, model.guess1)
         rest = np.flatnonzero(choice == 2)
         now[rest] = model.id_at[np.minimum(value(rest, ID_BITS), len(model.id_at) - 1)]

@@ -30,6 +30,10 @@ PART_BYTES = 32_000_000
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 # Where a space lies inside a run of white space, a cut before it would change the tokens.
 UNCUT = f"{SPACE} ({SPACE}|$)"
+# A token never holds a letter or digit and the sign after it; the bar is left out, as special tokens hold it.
+SIGN = r"([0-9A-Za-z])([!-/:-@\[-`{}~])"
+# Pieces that keep their tokens when each stands on a line of its own.
+PLAIN = r"^ ?[^|\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
 
 
 @lru_cache(maxsize=2)
@@ -37,24 +41,38 @@ def loaded(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def piece_ids(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all pieces, and where those of each piece start and how many they are."""
+    plain = pc.match_substring_regex(pieces, PLAIN)
+    encode_all = lambda texts: [np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    lines, others = pieces.filter(plain).to_pylist(), encode_all(pieces.filter(pc.invert(plain)).to_pylist())
+    line_end = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+    flat = np.concatenate([np.zeros(0, np.int64), *encode_all(["\n".join(lines[k : k + 1000]) + "\n" for k in range(0, len(lines), 1000)])])
+    ends = np.flatnonzero(flat == line_end)
+    size = np.fromiter(map(len, others), np.int64, len(others))
+    plain = plain.to_numpy(zero_copy_only=False)
+    starts, sizes = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+    starts[plain], sizes[plain] = np.append(0, ends + 1)[:-1], np.diff(ends, prepend=-1) - 1
+    starts[~plain], sizes[~plain] = len(flat) + np.cumsum(size) - size, size
+    return np.concatenate([flat, *others]), starts, sizes
+
+
 def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row and how many each text has.
 
-    Byte-level tokens never reach across the start of a space between words,
-    so every distinct word is encoded once.
+    Byte-level tokens never reach across the start of a space between words, nor
+    from a word into the sign that follows, so every distinct piece is encoded once.
     """
     # A private-use character that none of the texts holds marks the cuts.
     mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py())
-    cut = pc.replace_substring(texts, " ", mark + " ")
+    cut = pc.replace_substring_regex(pc.replace_substring(texts, " ", mark + " "), SIGN, rf"\1{mark}\2")
     lists = pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, UNCUT), texts, cut), mark)
     words = lists.flatten().dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))
+    flat, starts, sizes = piece_ids(tokenizer, words.dictionary)
     which = words.indices.to_numpy()
     offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     ends = np.concatenate([[0], np.cumsum(sizes[which])])[offsets]
-    return gather(flat, np.cumsum(sizes) - sizes, sizes, which), np.diff(ends)
+    return gather(flat, starts, sizes, which), np.diff(ends)
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
@@ -64,24 +82,20 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, names = loaded(tokenizer), TaskContext.get().partitionId(), ["part", "block", "doc_ids", "lengths", "n_ids", "ids"]
-        ids, docs_here, lengths, block = [], [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            flat = np.concatenate(ids)
-            return pa.RecordBatch.from_pylist([dict(zip(names, (part, block, docs_here, lengths, len(flat), encode(flat))))], schema=schema)
-
         schema = pa.schema(zip(names, (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary())))
+        block = 0
         for batch in batches:
-            for start, texts in slices(batch.column(1)):
+            for start, texts in slices(batch.column(1), PART_BYTES):
                 found, sizes = token_ids(model, texts.cast(pa.string()))
-                ids.append(np.insert(found, np.cumsum(sizes), end_id))
-                docs_here += batch.column(0).slice(start, len(texts)).to_pylist()
-                lengths += (sizes + 1).tolist()
-                if sum(map(len, ids)) >= BLOCK_IDS:
-                    yield flush()
-                    ids, docs_here, lengths, block = [], [], [], block + 1
-        if docs_here:
-            yield flush()
+                found, ends = np.insert(found, np.cumsum(sizes), end_id), np.cumsum(sizes + 1)
+                cuts = np.append(np.flatnonzero(np.diff(ends // BLOCK_IDS, prepend=0)), len(ends))
+                for a, b in zip(np.append(0, cuts[:-1]), cuts):
+                    if a < b:
+                        ids = found[ends[a] - sizes[a] - 1 : ends[b - 1]]
+                        docs_here = batch.column(0).slice(start + a, b - a).to_pylist()
+                        row = (part, block, docs_here, (sizes[a:b] + 1).tolist(), len(ids), encode(ids))
+                        yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
+                        block += 1
 
     ordered = docs.repartitionByRange(size // PART_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, "part long, block long, doc_ids array<long>, lengths array<long>, n_ids long, ids binary").write.parquet(path)
