@@ -6,11 +6,12 @@ on the next token stay together, so similar sets share a node with high
 probability.  A node that is small enough is compared exhaustively by sketch,
 a larger one is branched further.  Every link is confirmed on the full sets.
 
-Documents with equal sets are one class and enter the trees once.  Within a
-node only the strongest links that connect its documents are confirmed; where
-one fails, the next strongest is tried in another pass until none is left.
-Copies therefore cost no quadratic number of rows, and no link that matters
-for the groups is skipped.
+Documents with equal sets are one class and enter the trees once.  First only
+the strongest links that connect the documents of a node are confirmed.  Where
+a node still holds documents that look alike but belong to different groups,
+their full sets are compared with each other inside the node.  A task hands on
+no more links than it has documents, so large groups of copies cost no
+quadratic number of rows, and no link that matters for the groups is skipped.
 
 Defined cases: texts with fewer words than a shingle form one shingle of all
 their words; null texts and texts without words are linked with nothing.
@@ -125,65 +126,87 @@ def small_nodes(classes: DataFrame) -> DataFrame:
     return nodes
 
 
-def strongest_links(ids: np.ndarray, marks: np.ndarray, group: np.ndarray, failed: list[set], least: float, layers: int) -> list[tuple[int, int]]:
-    """Links of one node that would join its groups, strongest first.
+def strongest_links(near: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Those of the pairs ``near`` that connect as much as all do, strongest first."""
+    root, kept = {}, []
+    for i, j in near[np.argsort(-alike, kind="stable")].tolist():
+        a, b = i, j
+        while root.get(a, a) != a:
+            a = root[a] = root.get(root[a], root[a])
+        while root.get(b, b) != b:
+            b = root[b] = root.get(root[b], root[b])
+        if a != b:
+            root[a] = b
+            kept.append((i, j))
+    return np.array(kept, np.int64).reshape(-1, 2)
 
-    Each of the ``layers`` is a spanning forest of links that the earlier ones left.
-    """
-    if (group == group[0]).all():
-        return []
-    near = []
-    for i in range(len(ids) - 1):
-        alike = (marks[i + 1 :] == marks[i]).mean(axis=1)
-        near += [(-alike[j], i, i + 1 + j) for j in np.flatnonzero((alike >= least) & (group[i + 1 :] != group[i]))]
-    near = [(i, j) for _, i, j in sorted(near) if ids[j] not in failed[i]]
-    links = []
-    while near and layers:
-        root = {g: g for g in group.tolist()}
-        left = []
-        for i, j in near:
-            a, b = group[i], group[j]
-            while root[a] != a:
-                a = root[a] = root[root[a]]
-            while root[b] != b:
-                b = root[b] = root[root[b]]
-            if a == b:
-                left.append((i, j))
-            else:
-                root[a] = b
-                links.append((ids[i], ids[j]))
-        near, layers = left, layers - 1
-    return links
-
-
-def candidate_links(nodes: DataFrame, classes: DataFrame, state: DataFrame | None, least: float, layers: int) -> DataFrame:
-    """(node, a, b) of the links to confirm next.
-
-    ``state`` holds what is known of documents: their group so far and the
-    partners that a confirmed comparison ruled out.
+
+def per_node(rows: DataFrame, n_parts: int, work, names: tuple[str, str]) -> DataFrame:
+    """Apply ``work`` to the rows of every node; it returns two columns of numbers.
+
+    Nodes are small: many of them share a task call.
     """
-    rows = nodes.join(classes.select("id", "sketch"), "id")
-    if state is None:
-        rows = rows.select("node", "id", "sketch", F.col("id").alias("grp"), F.lit(None).cast("array<long>").alias("failed"))
-    else:
-        rows = rows.join(state, "id", "left").select("node", "id", "sketch", F.coalesce("grp", "id").alias("grp"), "failed")
-    # Nodes are small: many of them share a task call.
-    n_parts = max(1, nodes.count() // 20_000)
 
     def run(part: pa.Table) -> pa.Table:
         part = part.sort_by([("node", "ascending"), ("id", "ascending")]).combine_chunks()
-        node, ids, group = (part[c].to_numpy() for c in ("node", "id", "grp"))
-        marks, failed = sketches_of(part["sketch"]), part["failed"].to_pylist()
-        starts = np.flatnonzero(np.append(True, np.diff(node) != 0))
-        links = []
-        for a, b in zip(starts, np.append(starts[1:], len(node))):
-            if b - a == 2 and (marks[a] == marks[a + 1]).mean() < least:
-                continue
-            out = strongest_links(ids[a:b], marks[a:b], group[a:b], [set(f or ()) for f in failed[a:b]], least, layers)
-            links += [(node[a], *x) for x in out]
-        return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate(("node", "a", "b"))})
+        starts = np.flatnonzero(np.append(True, np.diff(part["node"].to_numpy()) != 0))
+        found = [work(part.slice(a, b - a)) for a, b in zip(starts, np.append(starts[1:], len(part)))]
+        x, y = np.concatenate([np.zeros((0, 2), np.int64), *found]).T
+        return pa.table([pa.array(x), pa.array(y)], names=names)
+
+    return rows.groupBy(F.pmod(F.xxhash64("node"), F.lit(n_parts))).applyInArrow(run, f"{names[0]} long, {names[1]} long")
+
+
+def alike_pairs(node: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of different groups whose sketches agree often enough, and how often."""
+    marks, group = sketches_of(node["sketch"]), node["grp"].to_numpy()
+    pairs, found = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
+    for i in range(len(marks) - 1):
+        alike = (marks[i + 1 :] == marks[i]).mean(axis=1)
+        j = np.flatnonzero((alike >= least) & (group[i + 1 :] != group[i]))
+        pairs.append(np.stack([np.full(len(j), i), i + 1 + j], axis=1))
+        found.append(alike[j])
+    return np.concatenate(pairs), np.concatenate(found)
+
 
-    return rows.groupBy(F.pmod(F.xxhash64("node"), F.lit(n_parts))).applyInArrow(run, "node long, a long, b long")
+def first_links(nodes: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """(a, b): the strongest likely links that connect the documents of each node."""
+    rows = nodes.join(classes.select("id", "sketch", F.col("id").alias("grp")), "id")
+    return per_node(rows, nodes.count() // 20_000 + 1, lambda node: node["id"].to_numpy()[strongest_links(*alike_pairs(node, least))], ("a", "b")).distinct()
+
+
+def undecided(nodes: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """(node, id) of documents that look like one of another group in their node."""
+
+    def run(node: pa.Table) -> np.ndarray:
+        rows = np.unique(alike_pairs(node, least)[0])
+        return np.stack([node["node"].to_numpy()[rows], node["id"].to_numpy()[rows]], axis=1)
+
+    return per_node(nodes.join(classes.select("id", "sketch", "grp"), "id"), nodes.count() // 20_000 + 1, run, ("node", "id"))
+
+
+def links_within(nodes: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links on full sets that connect the groups of each node."""
+
+    def run(node: pa.Table) -> np.ndarray:
+        ids, group = node["id"].to_numpy(), node["grp"].to_numpy().copy()
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in node["shingles"]]
+        size = np.array([len(x) for x in shingles])
+        codes = np.unique(np.concatenate(shingles), return_inverse=True)[1]
+        starts, links = np.cumsum(size) - size, []
+        for i in range(len(ids)):
+            held = np.zeros(codes.max() + 1, np.int64)
+            held[codes[starts[i] : starts[i] + size[i]]] = 1
+            both = np.add.reduceat(held[codes], starts)
+            for j in np.flatnonzero((100 * both >= percent * (size + size[i] - both)) & (group != group[i])):
+                if group[j] != group[i]:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        return np.array(links, np.int64).reshape(-1, 2)
+
+    rows = nodes.join(classes.select("id", "n", "grp"), "id")
+    size = rows.agg(F.sum("n")).first()[0] or 0
+    return per_node(rows.join(sets, "id"), size // 1_000_000 + 1, run, ("a", "b"))
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -228,23 +251,16 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
     share = percent / 100
     least = share - 4.3 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
 
-    links = stored(candidate_links(nodes, classes, None, least, 1), "links")
+    links = stored(first_links(nodes, classes, least), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(full_sets(docs.join(ends, "id", "leftsemi"), width), "shingle-sets")
-    nodes = stored(nodes.join(links.select("node").distinct(), "node", "leftsemi"), "small-nodes")
-    tried, found, layers = None, None, 1
-    while tried is None or not links.isEmpty():
-        checked = stored(confirmed(links.select("a", "b").distinct(), sets, percent), "confirmed")
-        tried = checked if tried is None else stored(tried.union(checked), "confirmed")
-        found = stored(components(tried.where("linked")), "components")
-        if checked.where("not linked").isEmpty():
-            break
-        failed = tried.where("not linked").select(F.inline(F.array(F.struct(F.col("a").alias("id"), "b"), F.struct(F.col("b").alias("id"), F.col("a").alias("b")))))
-        failed = failed.groupBy("id").agg(F.collect_set("b").alias("failed"))
-        state = failed.join(found.withColumnRenamed("component", "grp"), "id", "full")
-        # Each pass tries more links at once, so few passes are needed.
-        layers *= 8
-        links = stored(candidate_links(nodes, classes, state, least, layers), "links")
+    links = stored(confirmed(links, sets, percent).where("linked").select("a", "b"), "confirmed")
+    found = components(links)
+    grouped = classes.join(found, "id", "left").withColumn("grp", F.coalesce("component", "id"))
+    grouped = stored(grouped.join(ends, "id", "leftsemi").select("id", "n", "sketch", "grp"), "groups")
+    left = stored(undecided(nodes.join(ends, "id", "leftsemi"), grouped, least), "undecided")
+    links = links.union(links_within(left, grouped, sets, percent))
+    found = stored(components(links), "components")
 
     by_class = classes.select("set_key", "n", F.col("id").alias("class_id")).join(found.withColumnRenamed("id", "class_id"), "class_id", "left")
     component = F.when(F.col("n") > 0, F.coalesce("component", "class_id")).otherwise(F.col("id"))
