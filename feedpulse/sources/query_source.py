@@ -6,10 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_source(spark: SparkSession, query: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Run Spark SQL, first registering the given DataFrames as temp views."""
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Run Spark SQL with the given DataFrames as its tables.
+
+    They are temporary views only while the query is analysed: the session's
+    own views of the same names are back afterwards.
+    """
+    views, catalog = views or {}, spark.catalog
+    own = {name: spark.table(name) for name in views if catalog.tableExists(name) and catalog.getTable(name).isTemporary}
+    try:
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(query)
+    finally:
+        for name in views:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                catalog.dropTempView(name)
 
 
 def jdbc_source(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,

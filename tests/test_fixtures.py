@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.numeric import round_half_even, trunc2
 from feedpulse.plans import cohorts, comparison, daily, hourly
+from feedpulse.sources.query_source import sql_source
 from tests import fixtures
 from tests.fixtures import D
 
@@ -165,3 +166,13 @@ def test_empty_values_stay_in_report_json(spark):
 
     rows = spark.createDataFrame([(1, "feed", 3, None)], "report_date int, product string, hour int, value double")
     assert _json_payload(rows, "chart", ["hour", "value"]).first().payload == '[{"hour":3,"value":null}]'
+
+
+def test_sql_source_leaves_the_sessions_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("kept_view")
+    df = sql_source(spark, "SELECT count(*) AS n FROM kept_view JOIN passing_view USING (id)",
+                    {"kept_view": spark.range(10), "passing_view": spark.range(5)})
+    assert df.first().n == 5
+    assert spark.table("kept_view").count() == 3
+    assert not spark.catalog.tableExists("passing_view")
+    spark.catalog.dropTempView("kept_view")
