@@ -4,7 +4,10 @@ A document is the set of its distinct word shingles.  In each of several
 independent trees, documents are branched by minwise tokens: those that agree
 on the next token stay together, so similar sets share a node with high
 probability.  A node that is small enough is compared exhaustively by sketch,
-a larger one is branched further.  Every link is confirmed on the full sets.
+a larger one is branched further.  The deeper that goes, the more trees there
+are, so that similar sets still meet in one of them.  What is too large at the
+deepest level is compared block against block.  Every link is confirmed on the
+full sets.
 
 Documents with equal sets are one class and enter the trees once.  First only
 the strongest links that connect the documents of a node are confirmed.  Where
@@ -32,10 +35,15 @@ from feedpulse.llm.storage import stored
 from feedpulse.llm.words import slices, split_words
 
 TREES, DEPTH, FIRST_LEVEL = 10, 10, 2
+MOST_TREES = 62  # they are bits of a long
+MISSED = 0.001  # share of pairs at the wanted similarity that may part in all trees
 NODE_LIMIT = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: One odd multiplier for each minwise token of each tree.
 FACTORS = np.random.default_rng(7).integers(0, 2**63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
+#: The tokens that each tree branches by; later trees mix those of the first.
+TOKENS = np.arange(TREES * DEPTH).reshape(TREES, DEPTH)
+TOKENS = np.concatenate([TOKENS, [np.random.default_rng(k).permutation(TREES * DEPTH)[:DEPTH] for k in range(MOST_TREES - TREES)]])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -81,49 +89,77 @@ def sketches_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, "<u4").reshape(-1, TREES * DEPTH)
 
 
+def trees_needed(level: int, share: float) -> int:
+    """How many trees bring sets with ``share`` in common together at ``level``."""
+    apart = 1 - share**level
+    return max(TREES, int(np.ceil(np.log(MISSED) / np.log(apart)))) if apart > 0 else TREES
+
+
 def branch(classes: DataFrame, level: int) -> DataFrame:
     """(tree, node, id): the node that each wanted tree puts a document in at ``level``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = sketches_of(batch.column(1)).reshape(-1, TREES, DEPTH)[:, :, :level].astype(np.uint64)
-            node = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), paths.shape[:2]) * MIX
+            wanted = batch.column(2).to_numpy()[:, None] >> np.arange(MOST_TREES) & 1
+            row, tree = np.nonzero(wanted)
+            marks, node = sketches_of(batch.column(1)), (tree + 1).astype(np.uint64) * MIX
             for k in range(level):
-                node = (node ^ (node >> np.uint64(31)) ^ paths[:, :, k]) * MIX
-            row, tree = np.nonzero(np.array([[m >> t & 1 for t in range(TREES)] for m in batch.column(2).to_pylist()]))
-            columns = [pa.array(tree), pa.array(node[row, tree].view(np.int64)), batch.column(0).take(pa.array(row))]
+                node = (node ^ (node >> np.uint64(31)) ^ marks[row, TOKENS[tree, k]]) * MIX
+            columns = [pa.array(tree), pa.array(node.view(np.int64)), batch.column(0).take(pa.array(row))]
             yield pa.RecordBatch.from_arrays(columns, ["tree", "node", "id"])
 
     return classes.select("id", "sketch", "trees").mapInArrow(run, "tree long, node long, id long")
 
 
-def small_nodes(classes: DataFrame) -> DataFrame:
-    """(node, id) of all nodes with two to NODE_LIMIT documents.
+def small_nodes(classes: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
+    """(node, id) of all nodes with two to NODE_LIMIT documents, and of those still larger at the end.
 
-    Documents that agree on all tokens of a tree are nearly equal.  Should more
-    than NODE_LIMIT of them meet, they are dealt into parts that all hold the
-    node's first document.
+    The larger ones are also dealt into small parts, which links most documents
+    that are nearly equal.
     """
-    found, wanted = [], classes.withColumn("trees", F.lit(2**TREES - 1))
-    for level in range(FIRST_LEVEL, DEPTH + 1):
+    deepest = max([k for k in range(FIRST_LEVEL, DEPTH + 1) if trees_needed(k, share) <= MOST_TREES], default=FIRST_LEVEL)
+    n_trees = min(MOST_TREES, trees_needed(FIRST_LEVEL, share))
+    found, crowded, wanted = [], None, classes.withColumn("trees", F.lit(2**n_trees - 1).cast("long"))
+    for level in range(FIRST_LEVEL, deepest + 1):
         rows = stored(branch(wanted, level), "nodes")
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first")).where("size > 1")
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         rows = stored(rows.join(sizes, "node"), "nodes")
         found.append(rows.where(F.col("size") <= NODE_LIMIT).select("node", "id"))
         large = rows.where(F.col("size") > NODE_LIMIT)
         if large.isEmpty():
             break
-        if level == DEPTH:
-            part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (NODE_LIMIT - 1)))
-            dealt = large.withColumn("part", F.xxhash64("node", part))
-            firsts = dealt.groupBy("part").agg(F.first("first").alias("id"))
-            found.append(dealt.select(F.col("part").alias("node"), "id").union(firsts.select("part", "id")).distinct())
-        trees = large.groupBy("id").agg(F.sum(F.pow(F.lit(2), "tree").cast("long")).alias("trees"))
-        wanted = classes.join(trees, "id")
+        if level == deepest:
+            part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE_LIMIT))
+            found.append(large.select(F.xxhash64("node", part).alias("node"), "id"))
+            crowded = large.select("node", "id")
+            break
+        # Documents that met in a large node also get the trees that the next level needs.
+        more = trees_needed(level + 1, share)
+        trees = large.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, int(tree))")).alias("trees"))
+        wanted = classes.join(trees.withColumn("trees", F.col("trees").bitwiseOR(F.lit(2**more - 2**n_trees).cast("long"))), "id")
+        n_trees = more
     nodes = found[0]
     for more in found[1:]:
         nodes = nodes.union(more)
-    return nodes
+    return nodes, crowded
+
+
+def block_pairs(crowded: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(node, id): small nodes in which all documents of a large node meet.
+
+    Only members of its largest group do not meet each other, so a node that is
+    nearly one group costs little.
+    """
+    rows = crowded.join(grouped.select("id", "grp"), "id")
+    sizes = rows.groupBy("node", "grp").agg(F.count(F.lit(1)).alias("n")).groupBy("node")
+    sizes = sizes.agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("grp", F.struct("n", "grp")).alias("main")).where("size > most")
+    blocks = lambda n: F.ceil(n / (NODE_LIMIT // 2))
+    sizes = sizes.select("node", "main", blocks(F.col("size") - F.col("most")).alias("rest"), blocks(F.col("most")).alias("own"))
+    in_main, deal = F.col("grp") == F.col("main"), lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    rows = rows.join(sizes, "node").withColumn("block", F.when(in_main, F.col("rest") + deal("own")).otherwise(deal("rest")))
+    last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("own")) - 1
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).where("block != other")
+    return rows.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id")
 
 
 def strongest_links(near: np.ndarray, alike: np.ndarray) -> np.ndarray:
@@ -246,19 +282,29 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
     all_docs = stored(described(docs, width), "sketches")
     classes = all_docs.where("n > 0").groupBy("set_key", "n").agg(F.min("id").alias("id"), F.min_by("sketch", "id").alias("sketch"))
     classes = stored(classes, "classes")
-    nodes = stored(small_nodes(classes.select("id", "sketch")), "small-nodes")
-    # A sketch of 100 tokens misses a similarity by this much in one of 100,000 cases.
     share = percent / 100
-    least = share - 4.3 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
+    spread = (share * (1 - share) / (TREES * DEPTH)) ** 0.5
+    # All trees use the same sketch, so they must also join pairs that agree on fewer of its tokens.
+    nodes, crowded = small_nodes(classes.select("id", "sketch"), share - 2 * spread)
+    nodes = stored(nodes, "small-nodes")
+    # A sketch of 100 tokens misses a similarity by this much in one of 100,000 cases.
+    least = share - 4.3 * spread
 
     links = stored(first_links(nodes, classes, least), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(full_sets(docs.join(ends, "id", "leftsemi"), width), "shingle-sets")
     links = stored(confirmed(links, sets, percent).where("linked").select("a", "b"), "confirmed")
-    found = components(links)
-    grouped = classes.join(found, "id", "left").withColumn("grp", F.coalesce("component", "id"))
-    grouped = stored(grouped.join(ends, "id", "leftsemi").select("id", "n", "sketch", "grp"), "groups")
-    left = stored(undecided(nodes.join(ends, "id", "leftsemi"), grouped, least), "undecided")
+    grouped = classes.join(components(links), "id", "left").withColumn("grp", F.coalesce("component", "id")).select("id", "n", "sketch", "grp")
+    nodes = nodes.join(ends, "id", "leftsemi").select("node", "id")
+    if crowded is None:
+        grouped = stored(grouped.join(ends, "id", "leftsemi"), "groups")
+    else:
+        grouped = stored(grouped, "groups")
+        nodes = stored(nodes.union(block_pairs(crowded, grouped)), "small-nodes")
+    left = stored(undecided(nodes, grouped, least), "undecided")
+    if crowded is not None:
+        new = left.select("id").distinct().join(ends, "id", "leftanti")
+        sets = sets.union(stored(full_sets(docs.join(new, "id", "leftsemi"), width), "shingle-sets"))
     links = links.union(links_within(left, grouped, sets, percent))
     found = stored(components(links), "components")
 

@@ -189,6 +189,18 @@ def test_many_near_copies_form_one_group(spark):
     assert near_duplicates.groups(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").count() == 1
 
 
+def test_copies_that_only_their_source_links(spark):
+    rng = random.Random(9)
+    base = [rng.choice(WORDS) + str(k) for k in range(400)]
+    rows = [(5000, " ".join(base))]
+    for i in range(2000):
+        text = list(base)
+        for k in rng.sample(range(0, 400, 5), 8):  # leaves 82 % of the shingles in common with the source, 66 % with other copies
+            text[k + 2] = f"new{i}"
+        rows.append((i, " ".join(text)))
+    assert near_duplicates.groups(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").count() == 1
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
