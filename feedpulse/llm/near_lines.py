@@ -10,9 +10,11 @@ A line goes if an equal one, or one within the distance, comes earlier in
 order of document id and position; the first stays where it is.
 
 Defined cases: null and empty texts stay as they are; lines under ``min_chars``
-are never touched; rows that repeat both id and text lose the same lines.  Among
-more than ``BUCKET`` lines that are equal but for a few characters, one whose
-only earlier partner is shorter by some of those may stay.
+go only if an equal one comes earlier, and those under ``exact_chars`` are never
+touched, since words and brackets on a line of their own repeat by nature; rows
+that repeat both id and text lose the same lines.  Among more than ``BUCKET``
+lines that are equal but for a few characters, one whose only earlier partner is
+shorter by some of those may stay.
 """
 
 from __future__ import annotations
@@ -137,18 +139,22 @@ def close_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 40, removed: str | None = None) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 40, removed: str | None = None, exact_chars: int = 15
+) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts.
 
     ``removed`` names an extra column for the number of lines taken out.
     """
     row = F.xxhash64(doc_id, text)
     lines = docs.select(F.col(doc_id).alias("doc"), row.alias("row"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    lines = lines.where(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    size = F.char_length("line")
+    lines = lines.where(size >= min(exact_chars, min_chars)).withColumn("id", F.xxhash64("line"))
     place = F.struct("doc", "row", "pos")
     distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
     distinct = stored(distinct, "lines")
-    close = close_pairs(line_pairs(distinct, edits), distinct.select("id", "line"), edits)
+    near = distinct.where(size >= min_chars)
+    close = close_pairs(line_pairs(near, edits), near.select("id", "line"), edits)
     order = distinct.select("id", "first")
     close = close.join(order.withColumnsRenamed({"id": "a", "first": "first_a"}), "a").join(order.withColumnsRenamed({"id": "b", "first": "first_b"}), "b")
     later = close.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct().withColumn("near", F.lit(True))

@@ -230,6 +230,12 @@ def test_repeated_lines_go_after_the_first(spark, docs, empty):
     assert near_lines.without_repeats(empty).count() == 0
 
 
+def test_short_copies_go(spark):
+    rows = [(1, "All rights reserved.\nfirst\n}"), (2, "All rights reserved.\nsecond\n}")]
+    got = near_lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "second\n}"}
+
+
 def test_domain_rates(spark, docs, empty):
     rng = random.Random(3)
     text = lambda bad: " ".join([rng.choice(WORDS) for _ in range(50)] + (["vilest"] if bad else []))
