@@ -1,6 +1,7 @@
 """Main text of web pages, found where most pages of a host keep theirs.
 
-Each page names the container that holds most of its running text.  These
+Each page names the container that holds most of its running text, widened to
+the containers around it that add text such as a title or a lead.  These
 votes are counted in Spark for every host and generalised container path (tags
 and class names without digits).  A second
 pass takes the text of the best-supported path that a page has, so a page with
@@ -109,14 +110,31 @@ class PageReader(HTMLParser):
             self.links[self.open[-1][2] if self.open else 0] += len(data)
 
     def best_container(self) -> tuple[int, int]:
-        """The innermost container with most of the page's running text, and how much that is."""
-        size = [-2 * n for n in self.links]
+        """The container with most of the page's running text, and how much that is.
+
+        From the innermost one it climbs to the outermost that adds more text
+        than links, but not out of an article or, without one, a main element.
+        """
+        size, text, links = [-2 * n for n in self.links], [0] * len(self.links), list(self.links)
         for c, words in self.blocks:
             size[c] += len(words)
+            text[c] += len(words)
         size = [max(0, n) for n in size]
         for c in range(len(size) - 1, 0, -1):
-            size[self.parents[c]] += size[c]
+            for sums in (size, text, links):
+                sums[self.parents[c]] += sums[c]
         best = max((c for c in range(len(size)) if size[c] > 0.6 * size[0]), default=0, key=lambda c: self.paths[c].count("/"))
+        around = [best]
+        while around[-1]:
+            around.append(self.parents[around[-1]])
+        tags = [re.split(r"[/.]", self.paths[c].rpartition("/")[2])[0] for c in around]
+        tag = next((t for t in ("article", "main") if t in tags), None)
+        if tag:
+            around = around[: len(tags) - tags[::-1].index(tag)]
+        for c in around[1:]:
+            added = text[c] - text[best]
+            if (added or tag) and 2 * (links[c] - links[best]) <= added:
+                best = c
         return best, size[best]
 
     def text_of(self, container: int) -> str:

@@ -296,3 +296,11 @@ def test_page_text(spark):
     want = "T\nFirst text & more of it, long enough\nnext one here"
     assert got == {**{i: want for i in (*range(6), 10)}, 11: "", 12: "", 13: "plain text < 3"}
     assert page_text.main_text(df.limit(0)).count() == 0
+
+
+def test_title_and_lead_outside_the_longest_container():
+    body = "<div class=body><p>" + "long text " * 40 + "</div>"
+    for page in ("<body><article><h1>Title</h1><p>Lead</p>{}</article><div>other</div>", "<body><h1>Title</h1><p>Lead</p>{}"):
+        page = page_text.read_page(page.format(body))
+        assert page.text_at([]) == "Title\nLead\n" + ("long text " * 40).strip()
+        assert page.paths[page.best_container()[0]] in ("/body/article", "/body")
