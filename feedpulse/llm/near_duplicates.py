@@ -315,6 +315,10 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
 
 
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of every near-duplicate group."""
-    kept = groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias(doc_id))
-    return docs.join(kept, doc_id, "leftsemi").select(*docs.columns)
+    """``docs`` with one document of every near-duplicate group.
+
+    Rows without a document id are compared with nothing and all stay.
+    """
+    named = docs.where(F.col(doc_id).isNotNull())
+    kept = groups(named, doc_id, text).where("kept").select(F.col("doc_id").alias(doc_id))
+    return named.join(kept, doc_id, "leftsemi").select(*docs.columns).union(docs.where(F.col(doc_id).isNull()))

@@ -178,6 +178,12 @@ def test_near_duplicates_equal_an_exact_join(docs, rows, empty):
     assert near_duplicates.groups(empty).count() == 0
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "one two"), (None, "one two"), (1, "one two"), (2, "one two"), (3, None)]
+    got = near_duplicates.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "one two"), (0, "one two"), (1, "one two"), (3, None)]
+
+
 def test_many_near_copies_form_one_group(spark):
     rng = random.Random(8)
     base = [rng.choice(WORDS) + str(k) for k in range(200)]
