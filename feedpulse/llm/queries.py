@@ -8,7 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.config import scratch_path
-from feedpulse.llm import domain_mix, id_files, near_duplicates, near_lines, neighbour_graph, page_text, piece_counts, quality_rules, suffix_tree, word_bpe
+from feedpulse.llm import (
+    domain_mix,
+    id_files,
+    lookup_clusters,
+    near_duplicates,
+    near_lines,
+    neighbour_graph,
+    page_text,
+    piece_counts,
+    quality_rules,
+    source_divergence,
+    string_kernel,
+    suffix_tree,
+    word_bpe,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +85,19 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     labels = domain_mix.label_domains(table(spark, folder, "labels"))
     found, names = domain_mix.with_rates(table(spark, folder, "documents"), labels, domain_mix.WEIGHTS)
     return found.select("doc_id", *names)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources of its language."""
+    return source_divergence.divergence(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; every fourth one by checksum of its id is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return string_kernel.with_language(table(spark, folder, "documents"), held_out)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with inertias and a digest of its centroid."""
+    return lookup_clusters.clusters(table(spark, folder, "embeddings"))
