@@ -1,13 +1,15 @@
 """Command line: run the daily report, a backfill or a clean load.
 
-    spark-submit -m feedpulse report   --data DIR --table PATH [--date D] [--as-of TS]
+    spark-submit -m feedpulse report   --data DIR --table PATH [--date D] [--as-of TS] [--first-seen PATH]
+    spark-submit -m feedpulse schedule --data DIR --out PATH [--first-run D]
     spark-submit -m feedpulse backfill --data DIR --table PATH [--dates-per-job N] [--resume]
     spark-submit -m feedpulse load     --data DIR --out PATH
     spark-submit -m feedpulse stream   --feed-landing DIR --message-landing DIR --out PATH [--interval 5m | --once]
 
 (or ``python -m feedpulse ...`` for a local session).  A scheduler only has
 to call ``report`` once a day, which reports on yesterday; reruns replace their date, and a stopped
-backfill continues with ``--resume``.
+backfill continues with ``--resume``.  ``schedule``, called every morning, also keeps the events as each
+report saw them, and makes up for mornings that were missed.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from feedpulse.config import yesterday
-from feedpulse.plans import loading, report
+from feedpulse.config import as_date, yesterday
+from feedpulse.plans import loading, report, schedule
 from feedpulse.sources.tables import read_tables
 from feedpulse.streaming import ingest, metrics, sources
 
@@ -31,6 +33,11 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--table", required=True)
     r.add_argument("--date")
     r.add_argument("--as-of")
+    r.add_argument("--first-seen", help="maintained table of (product, user_id, first_day)")
+    sc = sub.add_parser("schedule", help="take in new events and publish every report that is due")
+    sc.add_argument("--data", required=True)
+    sc.add_argument("--out", required=True)
+    sc.add_argument("--first-run", help="day of the first run, if there was none yet (default: the latest one due)")
     b = sub.add_parser("backfill", help="write the report of every requested date")
     b.add_argument("--data", required=True)
     b.add_argument("--table", required=True)
@@ -49,8 +56,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"feedpulse-{args.command}").getOrCreate()
     if args.command == "report":
-        rows = report.run_daily_report(spark, args.data, args.table, args.date or yesterday(), args.as_of)
+        first_seen = spark.read.parquet(args.first_seen) if args.first_seen else None
+        rows = report.run_daily_report(spark, args.data, args.table, args.date or yesterday(), args.as_of, first_seen)
         print(f"wrote {rows.count()} report rows")
+    elif args.command == "schedule":
+        first = as_date(args.first_run) if args.first_run else None
+        print(f"published {len(schedule.run_due(spark, args.data, args.out, first=first))} reports")
     elif args.command == "backfill":
         rows = report.run_backfill(spark, args.data, args.table, args.dates_per_job, args.resume)
         print(f"report table holds {rows.count()} rows")

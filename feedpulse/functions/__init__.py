@@ -7,6 +7,7 @@ from feedpulse.functions.timefn import (
     days_filter,
     hour_floor,
     month_ago,
+    seconds_between,
     time_of_day,
     ts_literal,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "month_ago",
     "pct_change",
     "round_half_even",
+    "seconds_between",
     "time_of_day",
     "trunc2",
     "ts_literal",

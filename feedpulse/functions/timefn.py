@@ -45,6 +45,15 @@ def time_of_day(ts: Column | str) -> Column:
     return F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t).cast("int"))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` with fractions.
+
+    ``timestamp_diff`` would go through the session's time zone and lose or add
+    an hour where its clocks change.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+
+
 def month_ago(day: Column | str) -> Column:
     """Same day number one calendar month earlier, clamped to the month's end."""
     return F.add_months(_col(day), -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timefn import cutoff_of, hour_floor, month_ago
+from feedpulse.functions.timefn import cutoff_of, hour_floor, month_ago, seconds_between
 
 FEED_COLUMNS = ["user_id", "post_id", "action", "time", "os", "source", "loaded_at"]
 MESSAGE_COLUMNS = ["user_id", "receiver_id", "time", "os", "source", "loaded_at"]
@@ -68,7 +68,7 @@ def arrival_stats(events: DataFrame, product: str) -> DataFrame:
     """Late and future-stamped rows per event date of one table."""
     event_date = F.to_date("time")
     future = F.col("time") > F.col("loaded_at")
-    delay = F.timestamp_diff("SECOND", F.col("time"), F.col("loaded_at"))
+    delay = F.floor(seconds_between("time", "loaded_at")).cast("long")
     g = events.groupBy(event_date.alias("event_date")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(future, F.lit(1))).alias("future_rows"),

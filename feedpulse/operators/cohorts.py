@@ -135,6 +135,39 @@ def cohort_counts(
     )
 
 
+def cohort_counts_as_seen(days: DataFrame, runs: DataFrame, first_run: dt.date, product: str) -> DataFrame:
+    """Cohort rows of many reports, each from what had arrived by its own run.
+
+    ``days`` has (user_id, day, day_time, run_day): the earliest activity of a
+    day among the rows that the run of ``run_day`` was the first to see.
+    ``runs`` has (report_date, as_of, run_day), none before ``first_run``.
+
+    A late row can move a user's first day.  So each user gets one first time
+    for every stretch of runs that knew the same rows, and each run uses the
+    stretch it falls into.
+    """
+    arrivals = days.groupBy("user_id", "run_day").agg(F.min("day_time").alias("time"))
+    order = Window.partitionBy("user_id").orderBy("run_day")
+    known = arrivals.select(
+        "user_id",
+        F.col("run_day").alias("since"),
+        F.lead("run_day").over(order).alias("until"),
+        F.min("time").over(order).alias("first_time"),
+    ).where(F.col("until").isNull() | (F.col("until") > F.lit(first_run)))
+    known = known.withColumn("cohort_day", F.to_date("first_time"))
+    candidates = known.withColumn("report_date", F.explode(F.sequence("cohort_day", F.date_add("cohort_day", 6))))
+    members = candidates.join(runs, "report_date").where(
+        (F.col("run_day") >= F.col("since"))
+        & (F.col("until").isNull() | (F.col("run_day") < F.col("until")))
+        & (F.col("first_time") < F.col("as_of"))
+    ).select("report_date", "user_id", "cohort_day", "as_of", F.col("run_day").alias("report_run"))
+    seen = members.join(days, "user_id").where((F.col("day_time") < F.col("as_of")) & (F.col("run_day") <= F.col("report_run")))
+    once = seen.select("report_date", "cohort_day", "day", "user_id").distinct()
+    counts = once.groupBy("report_date", "cohort_day", "day").agg(F.count(F.lit(1)).alias("users"))
+    period = F.datediff("day", "cohort_day").cast("int").alias("period")
+    return counts.select("report_date", F.lit(product).alias("product"), "cohort_day", "day", period, "users")
+
+
 def retention(cohorts: DataFrame) -> DataFrame:
     """Adds cohort_size (users at period 0) and the rate, to three decimals.
 
@@ -198,10 +231,10 @@ def heatmap_cells(retention_rows: DataFrame) -> DataFrame:
     )
 
 
-def product_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """(product, user_id, time) for feed users and messenger senders."""
-    return feed.select(F.lit("feed").alias("product"), "user_id", "time").unionByName(
-        messages.select(F.lit("messenger").alias("product"), "user_id", "time")
+def product_activity(feed: DataFrame, messages: DataFrame, *more: str) -> DataFrame:
+    """(product, user_id, time) for feed users and messenger senders, with the columns of ``more``."""
+    return feed.select(F.lit("feed").alias("product"), "user_id", "time", *more).unionByName(
+        messages.select(F.lit("messenger").alias("product"), "user_id", "time", *more)
     )
 
 

@@ -69,10 +69,12 @@ def align_periods(
     otherwise it is dropped; without it every hour present on any day is kept
     and missing periods are NULL.  Metric NULLs are kept either way: each
     (report_date, hour, period) holds at most one summary row, so ``max``
-    over the matching row returns its value, NULL included.
+    over the matching row returns its value, NULL included.  A summary with a
+    report_date of its own serves that date only.
     """
     days = comparison_days(report_dates)
-    rows = summary.withColumn("day", F.to_date("hour_start")).join(days, "day")
+    keys = [c for c in ("report_date", "day") if c == "day" or c in summary.columns]
+    rows = summary.withColumn("day", F.to_date("hour_start")).join(days, keys)
     period = F.col("period")
     present = [F.count(F.when(period == p, F.lit(1))).alias(f"_n_{p}") for p in PERIODS]
     values = [

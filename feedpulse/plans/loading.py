@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.config import path_exists, scratch_path
-from feedpulse.functions.timefn import ts_literal
+from feedpulse.functions.timefn import seconds_between, ts_literal
 from feedpulse.operators import audits
 from feedpulse.plans.cohorts import FEED_COHORTS_SQL, MESSENGER_COHORTS_SQL, both_cohorts
 from feedpulse.plans.hourly import HOURLY_SUMMARY_YESTERDAY_SQL, hourly_summary_yesterday
-from feedpulse.sources.tables import read_tables, valid
+from feedpulse.sources.tables import read_tables, read_written, valid
 from feedpulse.sources.tsv import read_tsv, write_tsv
 
 FEED_CLEAN = "user_id bigint, post_id bigint, action string, time timestamp_ntz, os string, source string, loaded_at timestamp_ntz, event_date date"
@@ -116,7 +116,7 @@ def committed_batches(spark: SparkSession, table_path: str) -> dict[int, int]:
 
 def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFrame, table_path: str,
                          quarantine_path: str, batch: dt.timedelta = dt.timedelta(days=7),
-                         origin: dt.datetime = dt.datetime(1970, 1, 1)) -> int:
+                         origin: dt.datetime = dt.datetime(1970, 1, 1), batches_per_job: int = 50) -> int:
     """Load rows in batches of load time, resumable after any stop.
 
     Batch k holds the rows with origin + k * batch <= loaded_at < origin +
@@ -125,38 +125,35 @@ def run_incremental_load(spark: SparkSession, feed: DataFrame, messages: DataFra
     instead of adding copies; only then is k appended to the progress log with
     the number of rows it had.  A later run counts the rows of every batch,
     which reads the load-time column alone, and writes those that are new or
-    have gained rows since.
+    have gained rows since.  Up to ``batches_per_job`` of them share one pass
+    over the tables, so a first load of a long history takes few passes.
     Returns the number of batches written by this call.
     """
     step = int(batch.total_seconds())
-    batch_of = F.floor(F.timestamp_diff("SECOND", ts_literal(origin), F.col("loaded_at")) / F.lit(step))
+    batch_of = F.floor(seconds_between(ts_literal(origin), "loaded_at") / F.lit(step)).cast("long")
     rows = unified_events(feed, messages)
     done = committed_batches(spark, table_path)
     # One small row per load interval.
     present = {r.b: r["count"] for r in rows.groupBy(batch_of.alias("b")).count().collect()}
-    written = 0
-    for k in sorted(present):
-        if present[k] == done.get(k):
-            continue
-        lo = origin + dt.timedelta(seconds=k * step)
-        hi = lo + dt.timedelta(seconds=step)
+    todo = [k for k in sorted(present) if present[k] != done.get(k)]
+    for i in range(0, len(todo), batches_per_job):
+        group = todo[i : i + batches_per_job]
+        lo, hi = (origin + dt.timedelta(seconds=k * step) for k in (group[0], group[-1] + 1))
         part = rows.where((F.col("loaded_at") >= ts_literal(lo)) & (F.col("loaded_at") < ts_literal(hi)))
-        part = part.withColumn("load_batch", F.lit(k).cast("long"))
-        good = valid(part)
-        _overwrite(good.sortWithinPartitions("event_date", "time"), table_path, "event_date", "load_batch")
+        part = part.withColumn("load_batch", batch_of).where(F.col("load_batch").isin(group))
+        good = valid(part).hint("rebalance", "event_date", "load_batch").sortWithinPartitions("event_date", "load_batch", "time")
+        _overwrite(good, table_path, "event_date", "load_batch")
         _overwrite(audits.rejected(part).withColumn("event_date", F.to_date("time")), quarantine_path, "load_batch")
-        spark.createDataFrame([(f'{{"batch": {k}, "source_rows": {present[k]}}}',)], "value string").write.mode("overwrite").text(
-            f"{_progress_path(table_path)}/{k}-{uuid.uuid4().hex[:8]}"
-        )
-        written += 1
-    return written
+        log = [(f'{{"batch": {k}, "source_rows": {present[k]}}}',) for k in group]
+        spark.createDataFrame(log, "value string").coalesce(1).write.text(f"{_progress_path(table_path)}/{uuid.uuid4().hex}")
+    return len(todo)
 
 
 def read_clean_events(spark: SparkSession, table_path: str) -> DataFrame:
     """The unified clean event table, without its load-batch partition column."""
     cols = _clean_columns()
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CLEAN_EVENTS.fields)
-    return spark.read.schema(f"{schema}, load_batch bigint").parquet(table_path).select(*cols)
+    return read_written(spark, table_path, f"{schema}, load_batch bigint").select(*cols)
 
 
 def incremental_event_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -169,6 +166,46 @@ def incremental_event_load(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_clean_events(spark, f"{out}/clean")
 
 
+def deduplicated(events: DataFrame) -> DataFrame:
+    """One row for each event of the unified table, however often it was delivered.
+
+    Deliveries of one event agree in everything but their load time; the earliest
+    is kept.  ``deliveries`` counts them, and adds up where events were counted
+    before.  Many copies shrink to one row in each task before the shuffle.
+    """
+    known = F.sum("deliveries") if "deliveries" in events.columns else F.count(F.lit(1))
+    same = [c for c in _clean_columns() if c != "loaded_at"]
+    rows = events.groupBy(*same).agg(F.min("loaded_at").alias("loaded_at"), known.cast("long").alias("deliveries"))
+    return rows.select(*_clean_columns(), "deliveries")
+
+
+def write_deduplicated(events: DataFrame, table_path: str, since: dt.datetime | None = None) -> None:
+    """Publish the deduplicated events by date.
+
+    Without ``since`` the whole table is replaced.  With it, only the dates of
+    events that were loaded at or after ``since`` are computed again and replaced:
+    all deliveries of an event share its date, so no other date can change.
+    """
+    if since is not None:
+        fresh = events.where(F.col("loaded_at") >= ts_literal(since)).select("event_date").distinct()
+        events = events.join(fresh, "event_date", "left_semi")
+    rows = deduplicated(events).hint("rebalance", "event_date").sortWithinPartitions("event_date", "time")
+    _overwrite(rows, table_path, "event_date", whole=since is None)
+
+
+def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
+    """The published table of deduplicated events."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CLEAN_EVENTS.fields)
+    return spark.read.schema(f"{schema}, deliveries bigint").parquet(table_path).select(*_clean_columns(), "deliveries")
+
+
+def deduplicated_events(spark: SparkSession, data_dir: str, table_path: str | None = None, since: dt.datetime | None = None) -> DataFrame:
+    """Write both products' events once each, with the number of their deliveries."""
+    path, t = table_path or scratch_path(spark, "deduplicated_events"), read_tables(spark, data_dir)
+    write_deduplicated(unified_events(valid(t.feed), valid(t.messages)), path, since)
+    return read_deduplicated(spark, path)
+
+
 def tsv_round_trip(spark: SparkSession, data_dir: str, report_date=None, out_dir: str | None = None) -> DataFrame:
     """The report date's hourly summary written as TSV and read back."""
     path = out_dir or scratch_path(spark, "tsv_round_trip")
@@ -199,6 +236,9 @@ UNION ALL
 SELECT 'messenger' AS product, user_id, receiver_id, CAST(NULL AS BIGINT) AS post_id, CAST(NULL AS VARCHAR) AS action,
        time, os, source, loaded_at, CAST(time AS DATE) AS event_date
 FROM message_actions WHERE user_id IS NOT NULL AND time IS NOT NULL"""
+DEDUPLICATED_EVENTS_SQL = f"""
+SELECT product, user_id, receiver_id, post_id, action, time, os, source, min(loaded_at) AS loaded_at, event_date, count(*) AS deliveries
+FROM ({INCREMENTAL_EVENT_LOAD_SQL}) e GROUP BY ALL"""
 TSV_ROUND_TRIP_SQL = HOURLY_SUMMARY_YESTERDAY_SQL
 TSV_ROUND_TRIP_COHORTS_SQL = (
     "SELECT * FROM (" + FEED_COHORTS_SQL + ") a UNION ALL SELECT * FROM (" + MESSENGER_COHORTS_SQL + ") b"

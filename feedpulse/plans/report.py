@@ -21,12 +21,12 @@ from feedpulse.operators import cohorts, compare, kpis, report
 from feedpulse.operators.runs import resolve_report_runs
 from feedpulse.plans.cohorts import cohorts_for_date, cohorts_for_runs
 from feedpulse.plans.comparison import kpi_rows, summary_for_dates, summary_for_report_dates
-from feedpulse.sources.tables import EventTables, read_tables
+from feedpulse.sources.tables import EventTables, read_tables, read_written
 
 REPORT_SCHEMA = "report_date date, position int, product string, kind string, payload string"
 
 
-def _assemble(report_dates: DataFrame, summary: DataFrame, cohort_rows: DataFrame) -> DataFrame:
+def assemble(report_dates: DataFrame, summary: DataFrame, cohort_rows: DataFrame) -> DataFrame:
     """Texts, chart points and heatmap cells from the two small shared inputs.
 
     Both inputs are materialized once: every part reads them, and each would
@@ -42,13 +42,19 @@ def _assemble(report_dates: DataFrame, summary: DataFrame, cohort_rows: DataFram
     return report.report_parts(report_dates, texts, points, cells)
 
 
-def bundle_for_date(t: EventTables, spark: SparkSession, d: dt.date, cutoff: dt.datetime) -> DataFrame:
-    """The six report rows of one date, scanning only the days it reads."""
+def bundle_for_date(t: EventTables, spark: SparkSession, d: dt.date, cutoff: dt.datetime,
+                    first_seen: DataFrame | None = None) -> DataFrame:
+    """The six report rows of one date, scanning only the days it reads.
+
+    Users' first days come from the whole history, unless ``first_seen`` holds
+    them as (product, user_id, first_day) or (product, user_id, first_time).
+    """
     dates = compare.report_dates_frame(spark, [d])
-    cohort_rows = cohorts_for_date(t, spark, "feed", d, cutoff).unionByName(
-        cohorts_for_date(t, spark, "messenger", d, cutoff)
+    known = lambda product: None if first_seen is None else first_seen.where(F.col("product") == product)
+    cohort_rows = cohorts_for_date(t, spark, "feed", d, cutoff, known("feed")).unionByName(
+        cohorts_for_date(t, spark, "messenger", d, cutoff, known("messenger"))
     )
-    return _assemble(dates, summary_for_dates(t, d), cohort_rows)
+    return assemble(dates, summary_for_dates(t, d), cohort_rows)
 
 
 def bundle_for_runs(t: EventTables, runs: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def bundle_for_runs(t: EventTables, runs: DataFrame) -> DataFrame:
     runs = materialize(runs)
     dates = runs.select("report_date")
     cohort_rows = cohorts_for_runs(t, "feed", runs).unionByName(cohorts_for_runs(t, "messenger", runs))
-    return _assemble(dates, summary_for_report_dates(t, dates), cohort_rows)
+    return assemble(dates, summary_for_report_dates(t, dates), cohort_rows)
 
 
 def report_bundle(spark: SparkSession, data_dir: str, report_date=None, as_of=None) -> DataFrame:
@@ -79,15 +85,19 @@ def write_report(parts: DataFrame, table_path: str) -> None:
 
 def read_report(spark: SparkSession, table_path: str) -> DataFrame:
     """The written report table with its declared schema."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(table_path).select(*report.REPORT_COLUMNS)
+    return read_written(spark, table_path, REPORT_SCHEMA).select(*report.REPORT_COLUMNS)
 
 
 def run_daily_report(spark: SparkSession, data_dir: str, table_path: str, report_date=None,
-                     as_of=None) -> DataFrame:
-    """Build the report of one date, write it, and return the written rows."""
+                     as_of=None, first_seen: DataFrame | None = None) -> DataFrame:
+    """Build the report of one date, write it, and return the written rows.
+
+    With a maintained ``first_seen`` table (see :func:`bundle_for_date`) a daily
+    run reads only the days that it compares or follows, not the history.
+    """
     d = as_date(report_date)
     cutoff = as_timestamp(as_of, default_cutoff(d))
-    write_report(bundle_for_date(read_tables(spark, data_dir), spark, d, cutoff), table_path)
+    write_report(bundle_for_date(read_tables(spark, data_dir), spark, d, cutoff, first_seen), table_path)
     _log_written(spark, table_path, [(d, cutoff)])
     return read_report(spark, table_path).where(F.col("report_date") == F.lit(d))
 

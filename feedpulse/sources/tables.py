@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
+from feedpulse.config import path_exists
 from feedpulse.functions.timefn import days_filter, ts_literal
 
 FEED_TABLE = "feed_actions"
@@ -42,6 +43,11 @@ def read_report_runs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.REPORT_RUNS).parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job writes; empty as long as no run had anything to write."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def valid(events: DataFrame) -> DataFrame:
     """Rows the report can use: both user_id and time are known."""
     return events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())

@@ -7,6 +7,8 @@ import tempfile
 
 import pytest
 
+from feedpulse import schemas
+from feedpulse.operators.audits import arrival_stats
 from feedpulse.plans import audits
 from tests import fixtures
 from tests.fixtures import D, at
@@ -60,3 +62,13 @@ def test_copies_and_reloads(spark, audit_dir):
     assert got["feed", D] == (5, 2, 1)
     assert got["feed", dt.date(2024, 4, 1)] == (2, 0, 0)
     assert got["messenger", D] == (1, 0, 0)
+
+
+def test_delay_does_not_depend_on_the_clock_changes_of_a_zone(spark):
+    event = (1, 100, "view", dt.datetime(2026, 3, 8, 2, 30), "iOS", "organic", dt.datetime(2026, 3, 8, 3, 30))
+    feed = spark.createDataFrame([event], schemas.FEED_ACTIONS)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert arrival_stats(feed, "feed").first().max_delay_seconds == 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

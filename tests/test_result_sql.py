@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from feedpulse.plans import audits, cohorts, comparison, daily, hourly, loading, result_sql, sql_jobs
+from feedpulse.plans import alerts, audience, audits, cohorts, comparison, daily, hourly, loading, result_sql, sql_jobs
 from tests.conftest import rows_equal
 
 JOBS = {
@@ -26,8 +26,10 @@ JOBS = {
         "action_value_audit", "duplicate_event_audit", "late_arrivals", "rejected_events",
         "resolve_report_runs", "stale_reports"]},
     **{n: getattr(loading, n) for n in [
-        "load_feed_actions", "load_message_actions", "incremental_event_load", "tsv_round_trip",
-        "tsv_round_trip_cohorts"]},
+        "load_feed_actions", "load_message_actions", "incremental_event_load", "deduplicated_events",
+        "tsv_round_trip", "tsv_round_trip_cohorts"]},
+    **{n: getattr(audience, n) for n in ["active_audience", "audience_flow", "period_audience"]},
+    "kpi_alerts": alerts.kpi_alerts,
 }
 
 SQL = result_sql()

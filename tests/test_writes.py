@@ -129,6 +129,41 @@ def test_incremental_load_rewrites_a_batch_that_was_not_logged(spark, sf001, mon
     assert loading.read_clean_events(spark, f"{out}/clean").count() == before
 
 
+def test_deduplicated_events_stand_once(spark, sf001):
+    table = f"{scratch()}/events"
+    once = loading.deduplicated_events(spark, sf001, table)
+    t = loading.read_tables(spark, sf001)
+    assert once.agg(F.sum("deliveries")).first()[0] == loading.valid(t.feed).count() + loading.valid(t.messages).count()
+    first = sorted(map(str, once.collect()))
+    assert sorted(map(str, loading.deduplicated(once).collect())) == first
+    assert sorted(map(str, loading.deduplicated_events(spark, sf001, table).collect())) == first
+
+
+def test_deduplicated_events_take_up_late_deliveries(spark, sf001):
+    table, t, since = f"{scratch()}/events", loading.read_tables(spark, sf001), dt.datetime(2026, 10, 20)
+    events = loading.unified_events(loading.valid(t.feed), loading.valid(t.messages))
+    loading.write_deduplicated(events.where(F.col("loaded_at") < loading.ts_literal(since)), table)
+    for _ in range(2):
+        loading.write_deduplicated(events, table, since=since)
+    got = loading.read_deduplicated(spark, table)
+    assert sorted(map(str, got.collect())) == sorted(map(str, loading.deduplicated(events).collect()))
+
+
+def test_jobs_on_empty_tables_return_their_columns(spark, tmp_path):
+    from tests.fixtures import write_tables
+
+    data = write_tables(spark, str(tmp_path / "data"), [], [])
+    assert report.daily_report_backfill(spark, data).count() == 0
+    assert loading.incremental_event_load(spark, data).count() == 0
+    assert loading.deduplicated_events(spark, data).count() == 0
+
+
+def test_daily_report_with_a_maintained_first_seen_table(spark, sf001):
+    firsts = cohorts.user_first_seen(spark, sf001, as_of="2026-12-01 00:00:00").select("product", "user_id", "first_day")
+    got = run_daily_report(spark, sf001, f"{scratch()}/report", D, first_seen=firsts)
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in report.report_bundle(spark, sf001, D).collect()])
+
+
 def test_full_load_takes_repaired_rows_out_of_quarantine(spark, sf001):
     out = scratch()
     feed = loading.read_tables(spark, sf001).feed
