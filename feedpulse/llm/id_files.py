@@ -5,7 +5,7 @@ whole documents coded by ``id_coder``, with the ids and lengths of its
 documents beside it, so a reader can start anywhere.
 
 Defined cases: a null or empty text holds only the end id; a document longer
-than a block has a larger one of its own.
+than a block has a larger one of its own; ids must be under 65,536.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedpulse.llm.id_coder import decode, encode
+from feedpulse.llm.id_coder import N_IDS, decode, encode
 from feedpulse.llm.words import gather, slices
 
 BLOCK_IDS = 4_000_000
-PART_BYTES = 32_000_000
+PART_BYTES = 32_000_000  # text in one file
+SLICE_BYTES = 6_000_000  # text that is encoded at a time
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 # Where a space lies inside a run of white space, a cut before it would change the tokens.
 UNCUT = f"{SPACE} ({SPACE}|$)"
@@ -63,10 +64,13 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.nda
     Byte-level tokens never reach across the start of a space between words, nor
     from a word into the sign that follows, so every distinct piece is encoded once.
     """
-    # A private-use character that none of the texts holds marks the cuts.
-    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py())
-    cut = pc.replace_substring_regex(pc.replace_substring(texts, " ", mark + " "), SIGN, rf"\1{mark}\2")
-    lists = pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, UNCUT), texts, cut), mark)
+    # A private-use character that none of the texts holds marks the cuts; without one, texts stay whole.
+    mark = next((c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py()), None)
+    if mark:
+        cut = pc.replace_substring_regex(pc.replace_substring(texts, " ", mark + " "), SIGN, rf"\1{mark}\2")
+        lists = pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, UNCUT), texts, cut), mark)
+    else:
+        lists = pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
     words = lists.flatten().dictionary_encode()
     flat, starts, sizes = piece_ids(tokenizer, words.dictionary)
     which = words.indices.to_numpy()
@@ -80,22 +84,32 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id"
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
+    names = ["part", "block", "doc_ids", "lengths", "n_ids", "ids"]
+    schema = pa.schema(zip(names, (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary())))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part, names = loaded(tokenizer), TaskContext.get().partitionId(), ["part", "block", "doc_ids", "lengths", "n_ids", "ids"]
-        schema = pa.schema(zip(names, (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary())))
-        block = 0
+        model, part, block = loaded(tokenizer), TaskContext.get().partitionId(), 0
+        names_held, sizes_held, held, n_held = [], [], [], 0
+
+        def closed() -> pa.RecordBatch:
+            row = (part, block, np.concatenate(names_held).tolist(), np.concatenate(sizes_held).tolist(), n_held, encode(np.concatenate(held)))
+            return pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
+
         for batch in batches:
-            for start, texts in slices(batch.column(1), PART_BYTES):
-                found, sizes = token_ids(model, texts.cast(pa.string()))
-                found, ends = np.insert(found, np.cumsum(sizes), end_id), np.cumsum(sizes + 1)
-                cuts = np.append(np.flatnonzero(np.diff(ends // BLOCK_IDS, prepend=0)), len(ends))
-                for a, b in zip(np.append(0, cuts[:-1]), cuts):
-                    if a < b:
-                        ids = found[ends[a] - sizes[a] - 1 : ends[b - 1]]
-                        docs_here = batch.column(0).slice(start + a, b - a).to_pylist()
-                        row = (part, block, docs_here, (sizes[a:b] + 1).tolist(), len(ids), encode(ids))
-                        yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
-                        block += 1
+            for start, texts in slices(batch.column(1), SLICE_BYTES):
+                ids, sizes = token_ids(model, texts.cast(pa.string()))
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                if ids.max(initial=0) >= N_IDS:
+                    raise ValueError(f"token ids must be under {N_IDS}")
+                held.append(ids.astype(np.uint16))
+                names_held.append(batch.column(0).slice(start, len(texts)).to_numpy(zero_copy_only=False))
+                sizes_held.append(sizes + 1)
+                n_held += len(held[-1])
+                if n_held >= BLOCK_IDS:
+                    yield closed()
+                    names_held, sizes_held, held, n_held, block = [], [], [], 0, block + 1
+        if held:
+            yield closed()
 
     ordered = docs.repartitionByRange(size // PART_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, "part long, block long, doc_ids array<long>, lengths array<long>, n_ids long, ids binary").write.parquet(path)
