@@ -23,12 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.storage import free_name, stored
 
 BUCKET = 64  # lines that may be paired freely for sharing one segment
+TABLE_CELLS = 4_000_000  # characters of paired lines that are compared at a time
 
 
 def segments(length: Column, edits: int, i: int) -> tuple[Column, Column]:
@@ -130,32 +132,49 @@ def within(a: pa.Array, b: pa.Array, edits: int) -> np.ndarray:
 def close_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
+            # Lines of similar length share a table, so that its size follows theirs.
+            size = np.maximum(*[pc.utf8_length(batch.column(k)).to_numpy() for k in (2, 3)])
+            order, end = np.argsort(size, kind="stable"), len(batch)
+            while end:
+                start = max(0, end - max(1, TABLE_CELLS // max(1, int(size[order[end - 1]]))))
+                part = batch.take(pa.array(order[start:end]))
                 yield pa.RecordBatch.from_arrays(part.columns[:2], ["a", "b"]).filter(pa.array(within(part.column(2), part.column(3), edits)))
+                end = start
 
     named = lambda k, text: lines.select(F.col("id").alias(k), F.col("line").alias(text))
     both = pairs.join(named("a", "x"), "a").join(named("b", "y"), "b").select("a", "b", "x", "y")
     return both.mapInArrow(run, "a long, b long")
 
 
+def lines_with_shared_segments(distinct: DataFrame) -> DataFrame:
+    """Ids of lines that have a segment key in common with another line."""
+    keys = distinct.select("id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
+    return stored(keys.join(shared, "key").select("id").distinct(), "shared-lines")
+
+
 def without_repeats(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 40, removed: str | None = None, exact_chars: int = 15
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts.
 
-    ``removed`` names an extra column for the number of lines taken out.
+    ``removed`` names a column for the number of lines taken out, instead of any
+    that ``docs`` has under this name.
     """
     row = F.xxhash64(doc_id, text)
     lines = docs.select(F.col(doc_id).alias("doc"), row.alias("row"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
     size = F.char_length("line")
     lines = lines.where(size >= min(exact_chars, min_chars)).withColumn("id", F.xxhash64("line"))
     place = F.struct("doc", "row", "pos")
-    distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
+    # Lines travel as hashes; only those that may have a near copy are looked up again.
+    keys = F.array_distinct(F.transform(segment_keys(F.col("line"), F.lit(0).cast("long"), edits), lambda s: s["key"]))
+    keyed = lines.withColumn("keys", F.when(size >= min_chars, keys))
+    distinct = keyed.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("keys").alias("keys"))
     distinct = stored(distinct, "lines")
-    near = distinct.where(size >= min_chars)
+    near = lines.join(lines_with_shared_segments(distinct), "id", "leftsemi").groupBy("id").agg(F.first("line").alias("line"), F.min(place).alias("first"))
+    near = stored(near, "near-lines")
     close = close_pairs(line_pairs(near, edits), near.select("id", "line"), edits)
-    order = distinct.select("id", "first")
+    order = near.select("id", "first")
     close = close.join(order.withColumnsRenamed({"id": "a", "first": "first_a"}), "a").join(order.withColumnsRenamed({"id": "b", "first": "first_b"}), "b")
     later = close.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct().withColumn("near", F.lit(True))
     known = distinct.select("id", "first", "n").join(later, "id", "left").where("n > 1 or near")
@@ -167,4 +186,5 @@ def without_repeats(
     if removed:
         result = result.withColumn(removed, F.coalesce(F.size(cut), F.lit(0)))
     clean = F.when(F.col(cut).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return result.withColumn(text, clean).select(*docs.columns, *([removed] if removed else []))
+    names = [c for c in docs.columns if not removed or c.lower() != removed.lower()]
+    return result.withColumn(text, clean).select(*names, *([removed] if removed else []))
