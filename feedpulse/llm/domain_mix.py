@@ -4,17 +4,23 @@ A word-evidence classifier is fitted on labelled documents and gives every
 document a soft membership in each domain.  A document's rate is its expected
 number of copies.  Rates start at one and follow projected gradient steps on
 the squared distance between the expected tokens of each domain and its
-target; they never go below zero.  The gradient depends on a document only
-through its memberships, so a few numbers per step describe all rates, and each
-step is one aggregation in Spark.
+target; after each step they are set to zero where they fell below.  The
+gradient depends on a document only through its memberships, so a few numbers
+per step describe all rates, and each step is one aggregation in Spark.
+
+Domains with a weight share out the tokens that they hold together, so one may
+shrink while another grows by repeating documents.  If the targets cannot be
+reached, for instance because nothing belongs to a domain, a warning names the
+shares that were.
 
 Defined cases: null and empty texts have no tokens and the domains' usual
 shares as membership; labels without a document are ignored; without labelled
-documents all domains are equally likely.
+documents all domains are equally likely; without any weight every rate is zero.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,16 +43,22 @@ class DomainModel:
     evidence: np.ndarray
 
 
-def fit_domains(labelled: DataFrame, domains: list[str], text: str, domain: str, max_docs: int = 20_000, max_words: int = 20_000) -> DomainModel:
-    """Learn which words tell the domains apart.
+def labelled_sample(docs: DataFrame, labels: DataFrame, domains: list[str], doc_id: str, text: str, max_docs: int) -> DataFrame:
+    """(text, domain) of about ``max_docs`` labelled documents, drawn by a hash of their id before any text is read."""
+    labels = labels.select("doc_id", "domain").where(F.col("domain").isin(domains))
+    share = max_docs / max(labels.count(), 1)
+    drawn = labels.where(F.pmod(F.xxhash64(F.lit("labels"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else labels
+    drawn = stored(drawn, "drawn-labels")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return stored(texts.join(drawn, "doc_id").select("text", "domain"), "labelled-texts")
+
 
-    Uses about ``max_docs`` labelled documents, chosen by a hash of their text,
-    and at most ``max_words`` words whose spread over the domains is
-    no chance (a likelihood ratio statistic over 30).
+def fit_domains(sample: DataFrame, domains: list[str], max_words: int = 20_000) -> DomainModel:
+    """Learn which words tell the domains of ``sample`` (text, domain) apart.
+
+    Keeps at most ``max_words`` words whose spread over the domains is no chance
+    (a likelihood ratio statistic over 30).
     """
-    labelled = labelled.select(F.col(text).alias("text"), F.col(domain).alias("domain")).where(F.col("domain").isin(domains))
-    share = max_docs / max(labelled.count(), 1)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else labelled
     found = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     total = np.array([found.get(d, 0) for d in domains], float)
     prior = np.log((total + 1) / (total + 1).sum())
@@ -97,44 +109,58 @@ def memberships(docs: DataFrame, model: DomainModel, text: str, tokens: str, sha
     return docs.mapInArrow(run, schema)
 
 
-def rate(shares: str, pull: np.ndarray) -> Column:
-    push = sum((F.col(shares)[k] * float(c) for k, c in enumerate(pull)), F.lit(0.0))
-    return F.greatest(F.lit(0.0), 1 + push)
+def rate(shares: str, steps: list[np.ndarray]) -> Column:
+    """The rate of a document after all gradient steps."""
+    found = F.lit(1.0)
+    for step in steps:
+        push = sum((F.col(shares)[k] * float(c) for k, c in enumerate(step)), F.lit(0.0))
+        found = F.greatest(F.lit(0.0), found + push)
+    return found
 
 
-def fit_rates(docs: DataFrame, tokens: str, shares: str, targets: np.ndarray, steps: int = 15, close: float = 1e-3) -> np.ndarray:
-    """One number per domain; ``rate`` turns them into the rate of a document.
+def fit_rates(docs: DataFrame, tokens: str, shares: str, weights: dict[str, float], most_steps: int = 30, close: float = 0.002) -> list[np.ndarray]:
+    """Gradient steps, one number for each domain, after which ``rate`` meets the targets.
 
-    ``targets`` are shares of the tokens to reach.  The first domain's present
-    tokens set the scale: they stay, and a twentieth is added so that rounding
-    never takes one of its documents.
+    They are met when the domains' tokens are off by no more than the share
+    ``close`` of all wanted tokens.  A step that removes less than a tenth of
+    what is missing is the last: the rest comes from documents that belong to
+    several domains.
     """
-    present = np.array([x or 0 for x in docs.agg(*[F.sum(F.col(tokens) * F.col(shares)[k]) for k in range(len(targets))]).first()], float)
-    wanted = targets / targets[0] * present[0] * 1.05
-    pull = np.zeros(len(targets))
-    for _ in range(steps):
-        now = docs.agg(*[F.sum(F.col(tokens) * F.col(shares)[k] * rate(shares, pull)) for k in range(len(targets))]).first()
-        gap = wanted - np.array([x or 0 for x in now], float)
-        if np.abs(gap).sum() <= close * wanted.sum():
-            break
+    target = np.array(list(weights.values()), float)
+    if not target.any():
+        return [np.full(len(target), -1.0)]
+    held = lambda steps: np.array([x or 0 for x in docs.agg(*[F.sum(F.col(tokens) * F.col(shares)[k] * rate(shares, steps)) for k in range(len(target))]).first()], float)
+    present = now = held([])
+    wanted = target / target.sum() * present[target > 0].sum()
+    missing, before, steps = np.abs(wanted - now).sum(), np.inf, []
+    while missing > close * wanted.sum() and missing < 0.9 * before and len(steps) < most_steps:
         # Dividing by a domain's tokens bounds each step, also for a domain that hardly occurs.
-        pull += gap / np.maximum(present, 1)
-    return pull
+        steps.append((wanted - now) / np.maximum(np.maximum(present, now), 1))
+        now = held(steps)
+        missing, before = np.abs(wanted - now).sum(), missing
+    if missing > close * wanted.sum():
+        reached = ", ".join(f"{d} {x:.3f} of {t:.3f}" for d, x, t in zip(weights, now / max(now.sum(), 1), target / target.sum()))
+        warnings.warn(f"target shares not reached: {reached}", stacklevel=3)
+    return steps
+
 
+def fitted(docs: DataFrame, labels: DataFrame, weights: dict[str, float], doc_id: str, text: str, max_docs: int, *kept: str) -> tuple[DomainModel, DataFrame, list[np.ndarray]]:
+    """A classifier, (<kept>, n_tokens, memberships) of all documents, and the steps to their rates."""
+    model = fit_domains(labelled_sample(docs, labels, list(weights), doc_id, text, max_docs), list(weights))
+    texts = docs.select(*[F.col(c).alias(f"own_{c}") for c in kept], F.col(text).alias("text"))
+    found = memberships(texts, model, "text", "n_tokens", "memberships").drop("text")
+    found = stored(found, "memberships")
+    return model, found, fit_rates(found, "n_tokens", "memberships", weights)
 
-def with_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, list[str]]:
-    """``docs`` plus tokens, memberships and rates; also returns those columns' names.
 
-    ``labels`` has (doc_id, domain); ``weights`` are the target shares.
+def document_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text", max_docs: int = 20_000) -> DataFrame:
+    """(doc_id, n_tokens, memberships, rate) of every document.
+
+    ``labels`` has (doc_id, domain), of which about ``max_docs`` are learned
+    from; ``weights`` are the target shares of their tokens.
     """
-    domains = list(weights)
-    key, domain = free_name(docs, "labelled_id"), free_name(docs, "domain")
-    labelled = docs.join(labels.select(F.col("doc_id").alias(key), F.col("domain").alias(domain)), F.col(doc_id) == F.col(key))
-    model = fit_domains(labelled, domains, text, domain)
-    names = [free_name(docs, n) for n in ("n_tokens", "memberships", "rate")]
-    found = stored(memberships(docs, model, text, *names[:2]), "memberships")
-    pull = fit_rates(found, *names[:2], np.array([weights[d] for d in domains]))
-    return found.withColumn(names[2], rate(names[1], pull)), names
+    _, found, steps = fitted(docs, labels, weights, doc_id, text, max_docs, doc_id)
+    return found.withColumn("rate", rate("memberships", steps)).withColumnRenamed(f"own_{doc_id}", "doc_id")
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -146,8 +172,21 @@ def label_domains(labels: DataFrame) -> DataFrame:
 WEIGHTS = {"clean": 1.0, "junk": 0.0, "toxic": 0.0}
 
 
-def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents of ``docs`` that the rates let in, each at most once."""
-    found, (_, _, rates) = with_rates(docs, label_domains(labels), weights or WEIGHTS, doc_id, text)
-    chance = F.pmod(F.xxhash64(F.lit("mix"), doc_id), F.lit(1_000_000)) / 1_000_000
-    return found.where(F.col(rates) > chance).select(*docs.columns)
+def mixed(
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, doc_id: str = "doc_id", text: str = "text", max_docs: int = 20_000, settle: float = 0.1
+) -> DataFrame:
+    """The documents of ``docs``, each as often as its rate says.
+
+    Chance, fixed by the document's id and text, decides on fractions of a copy.
+    Rates within ``settle`` of a whole number count as that number, so that no
+    document is dropped or repeated to even out a small difference.
+    """
+    model, _, steps = fitted(docs, label_domains(labels), weights or WEIGHTS, doc_id, text, max_docs)
+    names = [free_name(docs, n) for n in ("n_tokens", "memberships", "copies")]
+    chance = F.pmod(F.xxhash64(F.lit("mix"), doc_id, text), F.lit(1_000_000)) / 1_000_000
+    found = rate(names[1], steps)
+    copies = F.when(F.abs(found - F.rint(found)) <= settle, F.rint(found)).otherwise(F.floor(found + chance)).cast("int")
+    # Texts are classified again rather than stored with their memberships.
+    rows = memberships(docs, model, text, *names[:2]).withColumn(names[2], copies).where(F.col(names[2]) > 0)
+    again = F.explode(F.array_repeat(F.lit(0), F.col(names[2])))
+    return rows.select(*docs.columns, again.alias(free_name(rows, "copy"))).select(*docs.columns)

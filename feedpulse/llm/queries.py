@@ -83,8 +83,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Domain memberships and sampling rate of every document for a clean mix."""
     labels = domain_mix.label_domains(table(spark, folder, "labels"))
-    found, names = domain_mix.with_rates(table(spark, folder, "documents"), labels, domain_mix.WEIGHTS)
-    return found.select("doc_id", *names)
+    return domain_mix.document_rates(table(spark, folder, "documents"), labels, domain_mix.WEIGHTS)
 
 
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:

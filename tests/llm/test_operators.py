@@ -249,14 +249,70 @@ def test_domain_rates(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id for r in domain_mix.mixed(df, labels).collect()}
     assert kept == {i for i in range(600) if i % 5}
-    half = {"clean": 0.9, "toxic": 0.1}
-    found, (tokens, shares, rate) = domain_mix.with_rates(df, domain_mix.label_domains(labels), half)
-    sums = found.agg(*[F.sum(F.col(tokens) * F.col(shares)[k] * F.col(rate)) for k in (0, 1)]).first()
-    assert abs(sums[1] / (sums[0] + sums[1]) - 0.1) < 0.005
     assert domain_mix.mixed(docs, labels).columns == docs.columns
     assert domain_mix.mixed(empty, labels).count() == 0
 
 
+@pytest.mark.parametrize("weights", [{"clean": 0.5, "toxic": 0.5}, {"clean": 0.0, "toxic": 1.0}, {"toxic": 0.1, "clean": 0.9}])
+def test_targets_are_met_by_dropping_and_repeating(spark, weights):
+    rng = random.Random(12)
+    text = lambda bad: " ".join([rng.choice(WORDS) for _ in range(50)] + (["vilest"] if bad else []))
+    df = spark.createDataFrame([(i, text(i % 5 == 0)) for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(600)], "doc_id long, quality int, toxic int")
+    rates = domain_mix.document_rates(df, domain_mix.label_domains(labels), weights)
+    assert rates.columns == ["doc_id", "n_tokens", "memberships", "rate"]
+    sums = rates.agg(*[F.sum(F.col("n_tokens") * F.col("memberships")[k] * F.col("rate")) for k in (0, 1)]).first()
+    # Every document belongs a little to both domains, so neither can vanish.
+    assert abs(sums[0] / sum(sums) - list(weights.values())[0]) < (0.005 if all(weights.values()) else 0.15)
+    mixed = domain_mix.mixed(df, labels, weights)
+    assert abs(mixed.where("doc_id % 5 = 0").count() / mixed.count() - weights["toxic"]) < 0.03
+
+
+def test_unreachable_targets_are_reported(spark):
+    df = spark.createDataFrame([(i, "some words") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, domain string")
+    with pytest.warns(UserWarning, match="a 0.500 of 0.900"):
+        domain_mix.document_rates(df, labels, {"a": 0.9, "b": 0.1})
+    assert domain_mix.document_rates(df, labels, {"a": 0.0, "b": 0.0}).where("rate > 0").count() == 0
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_removed_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    base = [" ".join(rng.choice(WORDS) for _ in range(rng.choice([2, 5, 8, 12]))) for _ in range(25)]
+    docs = []
+    for i in range(90):
+        lines = []
+        for _ in range(4):
+            line = rng.choice(base)
+            k = rng.randrange(len(line))
+            lines.append(rng.choice([line, line[:k] + line[k + 1 :], line[:k] + "#" + line[k:], line[:k] + "#" + line[k + 1 :], line[:k] + "##" + line[k:]]))
+        docs.append((i, "\n".join(lines), 7))
+    docs.append((90, "y" * 20_000 + "\n" + "y" * 20_001, 7))
+    got = near_lines.without_repeats(spark.createDataFrame(docs, "doc_id long, text string, n_removed int"), removed="n_removed")
+    assert got.columns == ["doc_id", "text", "n_removed"]
+    got, seen, want = {r.doc_id: (r.text, r.n_removed) for r in got.collect()}, [], {}
+    for i, text, _ in docs[:-1]:
+        kept = []
+        for line in text.split("\n"):
+            # Only lines of 40 characters and more go for one that is nearly equal.
+            near = [x for x in seen if x == line or (min(len(x), len(line)) >= 40 and abs(len(x) - len(line)) <= 1 and distance(x, line) <= 1)]
+            if len(line) < 15 or not near:
+                kept.append(line)
+            seen.append(line)
+        want[i] = ("\n".join(kept), len(text.split("\n")) - len(kept))
+    want[90] = ("y" * 20_000, 1)
+    assert got == want
+
+
 def test_id_blocks():
     rng = np.random.default_rng(1)
     for ids in ([], [7], [65535] * 3000, rng.integers(0, 65536, 5000), rng.zipf(1.3, 50_000) % 50_000):
@@ -288,6 +344,9 @@ def test_white_space_keeps_its_tokens():
     ids, sizes = id_files.token_ids(plain, pa.array(texts))
     assert ids.tolist() == [i for x in texts for i in plain.encode(x, add_special_tokens=False).ids]
     assert sizes.sum() == len(ids)
+    # No private-use character is left to mark cuts with.
+    every = "".join(map(chr, range(0xE000, 0xF8FF))) + " a b"
+    assert id_files.token_ids(plain, pa.array([every]))[0].tolist() == plain.encode(every, add_special_tokens=False).ids
 
 
 def test_page_text(spark):
