@@ -58,7 +58,27 @@ def piece_ids(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.nd
     return np.concatenate([flat, *others]), starts, sizes
 
 
-def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class Pieces:
+    """The ids of every piece met so far."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.texts = tokenizer, pa.array([], pa.string())
+        self.ids, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
+
+    def places(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``pieces`` stands; new ones are encoded first."""
+        place = pc.index_in(pieces, self.texts)
+        new = pc.is_null(place)
+        fresh = pieces.filter(new)
+        ids, starts, sizes = piece_ids(self.tokenizer, fresh)
+        found = pc.fill_null(place, 0).to_numpy().astype(np.int64)
+        found[new.to_numpy(zero_copy_only=False)] = len(self.texts) + np.arange(len(fresh))
+        self.starts, self.sizes = np.append(self.starts, starts + len(self.ids)), np.append(self.sizes, sizes)
+        self.texts, self.ids = pa.concat_arrays([self.texts, fresh]), np.append(self.ids, ids)
+        return found
+
+
+def token_ids(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row and how many each text has.
 
     Byte-level tokens never reach across the start of a space between words, nor
@@ -72,11 +92,10 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.nda
     else:
         lists = pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
     words = lists.flatten().dictionary_encode()
-    flat, starts, sizes = piece_ids(tokenizer, words.dictionary)
-    which = words.indices.to_numpy()
+    which = pieces.places(words.dictionary)[words.indices.to_numpy()]
     offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    ends = np.concatenate([[0], np.cumsum(sizes[which])])[offsets]
-    return gather(flat, starts, sizes, which), np.diff(ends)
+    ends = np.concatenate([[0], np.cumsum(pieces.sizes[which])])[offsets]
+    return gather(pieces.ids, pieces.starts, pieces.sizes, which), np.diff(ends)
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
@@ -88,7 +107,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id"
     schema = pa.schema(zip(names, (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part, block = loaded(tokenizer), TaskContext.get().partitionId(), 0
+        pieces, part, block = Pieces(loaded(tokenizer)), TaskContext.get().partitionId(), 0
         names_held, sizes_held, held, n_held = [], [], [], 0
 
         def closed() -> pa.RecordBatch:
@@ -97,7 +116,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id"
 
         for batch in batches:
             for start, texts in slices(batch.column(1), SLICE_BYTES):
-                ids, sizes = token_ids(model, texts.cast(pa.string()))
+                ids, sizes = token_ids(pieces, texts.cast(pa.string()))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 if ids.max(initial=0) >= N_IDS:
                     raise ValueError(f"token ids must be under {N_IDS}")
@@ -141,11 +160,9 @@ def with_starts(blocks: DataFrame, column: str, make) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, cuts = decode(row["ids"]), np.concatenate([[0], np.cumsum(row["lengths"])])
-                same = [pa.array([row[k]] * len(row["lengths"]), pa.int64()) for k in ("part", "block")]
-                own = [pa.array(x, pa.int64()) for x in (row["doc_ids"], cuts[:-1], row["lengths"])]
-                yield pa.RecordBatch.from_arrays([*same, *own, make(ids, cuts)], ["part", "block", "doc_id", "at", "n_tokens", name])
-
-    found = blocks.select("part", "block", "doc_ids", "lengths", "ids").mapInArrow(
-        run, f"part long, block long, doc_id long, at long, n_tokens long, {column}"
-    )
-    return found.join(starts, ["part", "block"]).select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", name)
+                own = [pa.array(x, pa.int64()) for x in (row["doc_ids"], row["before"] + cuts[:-1], row["lengths"])]
+                yield pa.RecordBatch.from_arrays([*own, make(ids, cuts)], ["doc_id", "start", "n_tokens", name])
+
+    # Blocks are joined while they are still compressed, and decoded once.
+    placed = blocks.select("part", "block", "doc_ids", "lengths", "ids").join(starts, ["part", "block"])
+    return placed.select("doc_ids", "lengths", "ids", "before").mapInArrow(run, f"doc_id long, start long, n_tokens long, {column}")

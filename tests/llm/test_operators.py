@@ -341,12 +341,12 @@ def test_id_files(spark, docs, rows, empty, tmp_path):
 def test_white_space_keeps_its_tokens():
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     texts = ["a  b", "a\n\n b", "  ", "a   b", "a  b", "a \n \n b", "a\t b ", "a \x01b", "it's so,a;b 'll <|endoftext|> x|y,", ""]
-    ids, sizes = id_files.token_ids(plain, pa.array(texts))
+    ids, sizes = id_files.token_ids(id_files.Pieces(plain), pa.array(texts))
     assert ids.tolist() == [i for x in texts for i in plain.encode(x, add_special_tokens=False).ids]
     assert sizes.sum() == len(ids)
     # No private-use character is left to mark cuts with.
     every = "".join(map(chr, range(0xE000, 0xF8FF))) + " a b"
-    assert id_files.token_ids(plain, pa.array([every]))[0].tolist() == plain.encode(every, add_special_tokens=False).ids
+    assert id_files.token_ids(id_files.Pieces(plain), pa.array([every]))[0].tolist() == plain.encode(every, add_special_tokens=False).ids
 
 
 def test_page_text(spark):
