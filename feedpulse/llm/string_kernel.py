@@ -116,7 +116,8 @@ def sampled(train: DataFrame, per_language: int) -> DataFrame:
     train = train.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("mark", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("mark")
     chosen = train.select("lang", "mark").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    return train.join(chosen, ["lang", "mark"]).dropDuplicates(["lang", "mark"]).select("lang", "text", "place")
+    # Stored, so that Spark knows how few they are before it reads the texts.
+    return train.join(stored(chosen, "chosen-texts"), ["lang", "mark"]).dropDuplicates(["lang", "mark"]).select("lang", "text", "place")
 
 
 def fit_languages(train: DataFrame, landmarks: int = 40, per_language: int = 400, penalty: float = 0.1) -> tuple[list[str], Kernel | None]:
