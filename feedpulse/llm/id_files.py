@@ -27,7 +27,7 @@ from feedpulse.llm.words import gather, slices
 
 BLOCK_IDS = 4_000_000
 PART_BYTES = 32_000_000  # text in one file
-SLICE_BYTES = 6_000_000  # text that is encoded at a time
+SLICE_BYTES = 2_000_000  # text that is encoded at a time
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 # Where a space lies inside a run of white space, a cut before it would change the tokens.
 UNCUT = f"{SPACE} ({SPACE}|$)"
