@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from feedpulse.llm.id_coder import N_IDS, decode, encode
 from feedpulse.llm.words import gather, slices
 
-BLOCK_IDS = 4_000_000
+BLOCK_IDS = 2_000_000
 PART_BYTES = 32_000_000  # text in one file
 SLICE_BYTES = 2_000_000  # text that is encoded at a time
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
@@ -45,7 +45,9 @@ def loaded(path: str) -> Tokenizer:
 def piece_ids(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all pieces, and where those of each piece start and how many they are."""
     plain = pc.match_substring_regex(pieces, PLAIN)
-    encode_all = lambda texts: [np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # What the tokenizer returns is far larger than the ids, so only a few texts are encoded at a time.
+    groups = lambda texts, n: (texts[k : k + n] for k in range(0, len(texts), n))
+    encode_all = lambda texts: [np.array(e.ids, np.int64) for some in groups(texts, 16) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
     lines, others = pieces.filter(plain).to_pylist(), encode_all(pieces.filter(pc.invert(plain)).to_pylist())
     line_end = tokenizer.encode("\n", add_special_tokens=False).ids[0]
     flat = np.concatenate([np.zeros(0, np.int64), *encode_all(["\n".join(lines[k : k + 1000]) + "\n" for k in range(0, len(lines), 1000)])])
