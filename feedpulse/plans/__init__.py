@@ -9,7 +9,7 @@ operators with a small table of dates.
 
 import importlib
 
-_SQL_MODULES = ("hourly", "comparison", "cohorts", "daily", "audits", "loading", "sql_jobs", "audience", "alerts")
+_SQL_MODULES = ("hourly", "comparison", "cohorts", "daily", "audits", "loading", "sql_jobs", "audience", "alerts", "conversion")
 
 
 def result_sql() -> dict[str, str]:

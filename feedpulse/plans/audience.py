@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.config import as_date, scratch_path
-from feedpulse.operators import audience
-from feedpulse.sources.tables import between_times, read_tables, valid
+from feedpulse.operators import audience, overlap
+from feedpulse.sources.tables import between_times, read_tables, read_written, valid
 
 FIRST_DAY, LAST_DAY = dt.date(2026, 8, 3), dt.date(2026, 11, 1)
 
@@ -43,6 +43,30 @@ def period_audience(spark: SparkSession, data_dir: str, first=None, last=None, o
     return audience.period_audience(spark.read.schema(SUMMARY_SCHEMA).parquet(path), first, last)
 
 
+SKETCH_SCHEMA = "product string, os string, source string, users binary, day date"
+
+
+def write_audience_sketches(spark: SparkSession, data_dir: str, path: str, first=None, last=None) -> None:
+    """Store user sketches of each day and segment, for all days or those from ``first`` to ``last``.
+
+    A day that is written again replaces its earlier sketches; other days stay.
+    """
+    t = read_tables(spark, data_dir)
+    feed, messages = valid(t.feed), valid(t.messages)
+    if first is not None and last is not None:
+        until = as_date(last) + dt.timedelta(days=1)
+        feed, messages = (between_times(events, as_date(first), until) for events in (feed, messages))
+    sketches = overlap.daily_sketches(feed, messages).repartition("day")
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Users that feed and messenger share each week, by platform and traffic source, from stored sketches."""
+    path = out_dir or scratch_path(spark, "audience_overlap")
+    write_audience_sketches(spark, data_dir, path)
+    return overlap.weekly_overlap(read_written(spark, path, SKETCH_SCHEMA))
+
+
 # Result SQL (DuckDB) of the jobs above with their default parameters.
 _DAYS = """
 SELECT 'feed' AS product, user_id, CAST(time AS DATE) AS day FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from feedpulse.plans import alerts, audience, audits, cohorts, comparison, daily, hourly, loading, result_sql, sql_jobs
+from feedpulse.plans import alerts, audience, audits, cohorts, comparison, conversion, daily, hourly, loading, result_sql, sql_jobs
 from tests.conftest import rows_equal
 
 JOBS = {
@@ -30,6 +30,7 @@ JOBS = {
         "tsv_round_trip", "tsv_round_trip_cohorts"]},
     **{n: getattr(audience, n) for n in ["active_audience", "audience_flow", "period_audience"]},
     "kpi_alerts": alerts.kpi_alerts,
+    "like_conversion": conversion.like_conversion,
 }
 
 SQL = result_sql()
