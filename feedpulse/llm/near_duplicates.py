@@ -3,11 +3,12 @@
 A document is the set of its distinct word shingles.  In each of several
 independent trees, documents are branched by minwise tokens: those that agree
 on the next token stay together, so similar sets share a node with high
-probability.  A node that is small enough is compared exhaustively by sketch,
-a larger one is branched further.  The deeper that goes, the more trees there
-are, so that similar sets still meet in one of them.  What is too large at the
-deepest level is compared block against block.  Every link is confirmed on the
-full sets.
+probability.  A node that is small enough is compared exhaustively by sketch.
+A larger one is first compared in random parts, which finds most groups of near
+copies, and branched further only where it holds several groups.  The deeper
+that goes, the more trees there are, so that similar sets still meet in one of
+them.  What is too large at the deepest level is compared block against block.
+Every link is confirmed on the full sets.
 
 Documents with equal sets are one class and enter the trees once.  First only
 the strongest links that connect the documents of a node are confirmed.  Where
@@ -23,6 +24,7 @@ their words; null texts and texts without words are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -111,37 +113,56 @@ def branch(classes: DataFrame, level: int) -> DataFrame:
     return classes.select("id", "sketch", "trees").mapInArrow(run, "tree long, node long, id long")
 
 
-def small_nodes(classes: DataFrame, share: float) -> tuple[DataFrame, DataFrame | None]:
-    """(node, id) of all nodes with two to NODE_LIMIT documents, and of those still larger at the end.
+def sized(rows: DataFrame) -> DataFrame:
+    """``rows`` of nodes with two documents or more, with that number as ``size``."""
+    sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(rows.join(sizes, "node"), "nodes")
 
-    The larger ones are also dealt into small parts, which links most documents
-    that are nearly equal.
+
+def dealt(large: DataFrame) -> DataFrame:
+    """(node, id): large nodes in small random parts, which differ from tree to tree.
+
+    Near copies that share several nodes so meet enough others to become one group.
     """
-    deepest = max([k for k in range(FIRST_LEVEL, DEPTH + 1) if trees_needed(k, share) <= MOST_TREES], default=FIRST_LEVEL)
+    part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / NODE_LIMIT))
+    return large.select(F.xxhash64("node", part).alias("node"), "id")
+
+
+def mixed(rows: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``rows`` of nodes that hold documents of several groups: only these can bring new links."""
+    named = rows.join(grouped.select("id", "grp"), "id")
+    several = named.groupBy("node").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("node")
+    return rows.join(several, "node", "leftsemi")
+
+
+def first_nodes(classes: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """Nodes of the first level: those that hold few documents, and the large ones."""
     n_trees = min(MOST_TREES, trees_needed(FIRST_LEVEL, share))
-    found, crowded, wanted = [], None, classes.withColumn("trees", F.lit(2**n_trees - 1).cast("long"))
-    for level in range(FIRST_LEVEL, deepest + 1):
-        rows = stored(branch(wanted, level), "nodes")
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        rows = stored(rows.join(sizes, "node"), "nodes")
-        found.append(rows.where(F.col("size") <= NODE_LIMIT).select("node", "id"))
-        large = rows.where(F.col("size") > NODE_LIMIT)
+    rows = sized(branch(classes.withColumn("trees", F.lit(2**n_trees - 1).cast("long")), FIRST_LEVEL))
+    return rows.where(F.col("size") <= NODE_LIMIT).select("node", "id"), rows.where(F.col("size") > NODE_LIMIT)
+
+
+def deeper_nodes(large: DataFrame, grouped: DataFrame, share: float) -> tuple[list[DataFrame], DataFrame | None]:
+    """Small nodes that large ones branch into, and what is too large at the deepest level.
+
+    Only nodes that still hold several groups go on, so a large group of near
+    copies leaves the trees as soon as it is alone in its node.
+    """
+    deepest = max([k for k in range(FIRST_LEVEL, DEPTH + 1) if trees_needed(k, share) <= MOST_TREES], default=FIRST_LEVEL)
+    n_trees, found = min(MOST_TREES, trees_needed(FIRST_LEVEL, share)), []
+    for level in range(FIRST_LEVEL + 1, deepest + 1):
+        large = stored(mixed(large, grouped), "nodes")
         if large.isEmpty():
-            break
-        if level == deepest:
-            part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE_LIMIT))
-            found.append(large.select(F.xxhash64("node", part).alias("node"), "id"))
-            crowded = large.select("node", "id")
-            break
-        # Documents that met in a large node also get the trees that the next level needs.
-        more = trees_needed(level + 1, share)
+            return found, None
+        # Documents that met in a large node also get the trees that this level needs.
+        more = trees_needed(level, share)
         trees = large.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, int(tree))")).alias("trees"))
-        wanted = classes.join(trees.withColumn("trees", F.col("trees").bitwiseOR(F.lit(2**more - 2**n_trees).cast("long"))), "id")
-        n_trees = more
-    nodes = found[0]
-    for more in found[1:]:
-        nodes = nodes.union(more)
-    return nodes, crowded
+        trees = trees.withColumn("trees", F.col("trees").bitwiseOR(F.lit(2**more - 2**n_trees).cast("long")))
+        rows = sized(branch(grouped.join(trees, "id"), level))
+        found.append(rows.where(F.col("size") <= NODE_LIMIT).select("node", "id"))
+        large, n_trees = rows.where(F.col("size") > NODE_LIMIT), more
+    large = stored(mixed(large, grouped), "nodes")
+    return ([*found, dealt(large)], large.select("node", "id")) if not large.isEmpty() else (found, None)
 
 
 def block_pairs(crowded: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -206,8 +227,8 @@ def alike_pairs(node: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_links(nodes: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """(a, b): the strongest likely links that connect the documents of each node."""
-    rows = nodes.join(classes.select("id", "sketch", F.col("id").alias("grp")), "id")
+    """(a, b): the strongest likely links that connect the groups of each node."""
+    rows = nodes.join(classes.select("id", "sketch", "grp"), "id")
     return per_node(rows, nodes.count() // 20_000 + 1, lambda node: node["id"].to_numpy()[strongest_links(*alike_pairs(node, least))], ("a", "b")).distinct()
 
 
@@ -272,6 +293,10 @@ def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, linked boolean")
 
 
+def ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
 def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -285,26 +310,37 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
     share = percent / 100
     spread = (share * (1 - share) / (TREES * DEPTH)) ** 0.5
     # All trees use the same sketch, so they must also join pairs that agree on fewer of its tokens.
-    nodes, crowded = small_nodes(classes.select("id", "sketch"), share - 2 * spread)
-    nodes = stored(nodes, "small-nodes")
+    wanted_share = share - 2 * spread
     # A sketch of 100 tokens misses a similarity by this much in one of 100,000 cases.
     least = share - 4.3 * spread
 
-    links = stored(first_links(nodes, classes, least), "links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(full_sets(docs.join(ends, "id", "leftsemi"), width), "shingle-sets")
-    links = stored(confirmed(links, sets, percent).where("linked").select("a", "b"), "confirmed")
-    grouped = classes.join(components(links), "id", "left").withColumn("grp", F.coalesce("component", "id")).select("id", "n", "sketch", "grp")
-    nodes = nodes.join(ends, "id", "leftsemi").select("node", "id")
-    if crowded is None:
-        grouped = stored(grouped.join(ends, "id", "leftsemi"), "groups")
-    else:
-        grouped = stored(grouped, "groups")
-        nodes = stored(nodes.union(block_pairs(crowded, grouped)), "small-nodes")
-    left = stored(undecided(nodes, grouped, least), "undecided")
+    sets_of = lambda ids: stored(full_sets(docs.join(ids, "id", "leftsemi"), width), "shingle-sets")
+    linked = lambda likely: stored(confirmed(likely, sets, percent).where("linked").select("a", "b"), "confirmed")
+
+    def grouped_by(links: DataFrame) -> DataFrame:
+        named = classes.join(components(links), "id", "left")
+        return stored(named.select("id", "n", "sketch", F.coalesce("component", "id").alias("grp")), "groups")
+
+    nodes, large = first_nodes(classes, wanted_share)
+    likely = stored(first_links(nodes.union(dealt(large)), classes.withColumn("grp", F.col("id")), least), "links")
+    sets = sets_of(ends(likely))
+    links = linked(likely)
+    grouped, crowded = grouped_by(links), None
+    if not large.isEmpty():
+        deeper, crowded = deeper_nodes(large, grouped, wanted_share)
+        if deeper:
+            found = stored(reduce(DataFrame.union, deeper), "small-nodes")
+            more = stored(first_links(mixed(found, grouped), grouped, least), "links")
+            sets = sets.union(sets_of(ends(more).join(ends(likely), "id", "leftanti")))
+            links, likely, nodes = links.union(linked(more)), likely.union(more), nodes.union(found)
+            grouped = grouped_by(links)
+    # Documents that look like no other one are decided.
+    nodes = nodes.join(ends(likely), "id", "leftsemi").select("node", "id")
+    if crowded is not None:
+        nodes = nodes.union(block_pairs(crowded, grouped))
+    left = stored(undecided(stored(mixed(nodes, grouped), "small-nodes"), grouped, least), "undecided")
     if crowded is not None:
-        new = left.select("id").distinct().join(ends, "id", "leftanti")
-        sets = sets.union(stored(full_sets(docs.join(new, "id", "leftsemi"), width), "shingle-sets"))
+        sets = sets.union(sets_of(left.select("id").distinct().join(ends(likely), "id", "leftanti")))
     links = links.union(links_within(left, grouped, sets, percent))
     found = stored(components(links), "components")
 
