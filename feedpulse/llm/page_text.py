@@ -27,7 +27,7 @@ from feedpulse.llm.storage import free_name
 # Elements that never hold article text.
 NOISE_TAGS = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea iframe svg canvas "
-    "object audio video menu dialog figcaption".split()
+    "object audio video menu dialog".split()
 )
 # Parts of class, id and role names that mark the same things.
 NOISE_NAMES = frozenset(
@@ -38,8 +38,11 @@ NOISE_NAMES = frozenset(
 )
 CONTAINERS = frozenset("body main article section div td center blockquote".split())
 BLOCKS = CONTAINERS | frozenset(
-    "html p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre table thead tbody tfoot tr caption hr figure address fieldset details summary".split()
+    "html p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre table thead tbody tfoot tr caption hr figure address fieldset details summary figcaption".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NAMED_FREELY = HEADINGS | {"body", "figcaption", "caption"}  # a name such as "section-header" says nothing here
+IN_HEAD = frozenset("title meta link base script style noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -52,6 +55,8 @@ class PageReader(HTMLParser):
         self.paths = [""]
         self.parents = [0]
         self.blocks: list[tuple[int, str]] = []
+        self.headings: list[bool] = []  # whether each block is one
+        self.in_heading = False
         self.text: list[str] = []
         self.links = [0]  # characters inside links, by container
         self.in_link = False
@@ -61,6 +66,7 @@ class PageReader(HTMLParser):
         self.text = []
         if words:
             self.blocks.append((self.open[-1][2] if self.open else 0, words))
+            self.headings.append(self.in_heading)
 
     def close(self) -> None:
         super().close()
@@ -69,8 +75,12 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" or tag in ("td", "th"):
             self.text.append(" ")
+        # End tags that may be left out: of the head, and of a table cell before the next one.
+        if self.open and (self.open[-1][0] == "head" and tag not in IN_HEAD or self.open[-1][0] == "td" and tag in ("td", "th", "tr")):
+            self.open.pop()
         if tag in BLOCKS and tag not in ("td", "th"):
             self.end_block()
+            self.in_heading = tag in HEADINGS
             if self.open and self.open[-1][0] in ("p", "li", "dt", "dd") and (tag == self.open[-1][0] or self.open[-1][0] == "p"):
                 self.open.pop()  # an end tag that may be left out
         if tag in VOID:
@@ -79,7 +89,7 @@ class PageReader(HTMLParser):
         named = dict(attrs)
         names = " ".join(filter(None, (named.get("class"), named.get("id"), named.get("role")))).lower()
         inside = bool(self.open) and self.open[-1][1]
-        noise = inside or tag in NOISE_TAGS or (tag != "body" and not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
+        noise = inside or tag in NOISE_TAGS or (tag not in NAMED_FREELY and not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
         container = self.open[-1][2] if self.open else 0
         if tag in CONTAINERS and not noise:
             classes = sorted(set(re.sub(r"\d+", "", named.get("class") or "").lower().split()))
@@ -93,6 +103,7 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and tag not in ("td", "th"):
             self.end_block()
+            self.in_heading = False
         if tag == "a":
             self.in_link = False
         for k in range(len(self.open) - 1, -1, -1):
@@ -114,6 +125,8 @@ class PageReader(HTMLParser):
 
         From the innermost one it climbs to the outermost that adds more text
         than links, but not out of an article or, without one, a main element.
+        Without either, it climbs only past a heading and what follows that
+        before the text, since a page's slogan and legal lines lie around it too.
         """
         size, text, links = [-2 * n for n in self.links], [0] * len(self.links), list(self.links)
         for c, words in self.blocks:
@@ -133,15 +146,28 @@ class PageReader(HTMLParser):
             around = around[: len(tags) - tags[::-1].index(tag)]
         for c in around[1:]:
             added = text[c] - text[best]
+            if not tag and added and not self.titled(c, best):
+                break
             if (added or tag) and 2 * (links[c] - links[best]) <= added:
                 best = c
         return best, size[best]
 
-    def text_of(self, container: int) -> str:
-        inside = {container}
+    def inside(self, container: int) -> set[int]:
+        found = {container}
         for c in range(container + 1, len(self.paths)):
-            if self.parents[c] in inside:
-                inside.add(c)
+            if self.parents[c] in found:
+                found.add(c)
+        return found
+
+    def titled(self, outer: int, inner: int) -> bool:
+        """Whether all that ``outer`` adds to ``inner`` comes before it and starts with a heading."""
+        around, within = self.inside(outer), self.inside(inner)
+        places = [k for k, (c, _) in enumerate(self.blocks) if c in around]
+        text = [k for k in places if self.blocks[k][0] in within]
+        return self.headings[places[0]] and places[-1] == text[-1] and places[-len(text) :] == text
+
+    def text_of(self, container: int) -> str:
+        inside = self.inside(container)
         return "\n".join(words for c, words in self.blocks if c in inside)
 
     def text_at(self, paths: list[str]) -> str:
