@@ -142,43 +142,53 @@ def first_nodes(classes: DataFrame, share: float) -> tuple[DataFrame, DataFrame]
     return rows.where(F.col("size") <= NODE_LIMIT).select("node", "id"), rows.where(F.col("size") > NODE_LIMIT)
 
 
+def with_main(rows: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``rows`` of nodes that hold several groups, with how many documents are in the largest and in others."""
+    named = rows.select("node", "id").join(grouped.select("id", "grp"), "id")
+    sizes = named.groupBy("node", "grp").agg(F.count(F.lit(1)).alias("n")).groupBy("node")
+    sizes = sizes.agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("grp", F.struct("n", "grp")).alias("main"))
+    sizes = sizes.where("size > most").select("node", "main", "most", (F.col("size") - F.col("most")).alias("others"))
+    return named.join(sizes, "node")
+
+
 def deeper_nodes(large: DataFrame, grouped: DataFrame, share: float) -> tuple[list[DataFrame], DataFrame | None]:
     """Small nodes that large ones branch into, and what is too large at the deepest level.
 
-    Only nodes that still hold several groups go on, so a large group of near
-    copies leaves the trees as soon as it is alone in its node.
+    Only nodes with many documents outside their largest group go on.  Where
+    there are few, these are compared with the whole node at once, so a large
+    group of near copies soon leaves the trees.
     """
     deepest = max([k for k in range(FIRST_LEVEL, DEPTH + 1) if trees_needed(k, share) <= MOST_TREES], default=FIRST_LEVEL)
     n_trees, found = min(MOST_TREES, trees_needed(FIRST_LEVEL, share)), []
-    for level in range(FIRST_LEVEL + 1, deepest + 1):
-        large = stored(mixed(large, grouped), "nodes")
-        if large.isEmpty():
+    for level in range(FIRST_LEVEL, deepest + 1):
+        open_ = stored(with_main(large, grouped).join(large.select("node", "tree").distinct(), "node"), "nodes")
+        found.append(block_pairs(open_.where(F.col("others") <= NODE_LIMIT)))
+        open_ = open_.where(F.col("others") > NODE_LIMIT)
+        if open_.isEmpty():
             return found, None
-        # Documents that met in a large node also get the trees that this level needs.
-        more = trees_needed(level, share)
-        trees = large.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, int(tree))")).alias("trees"))
+        if level == deepest:
+            return [*found, dealt(open_.withColumn("size", F.col("others") + F.col("most")))], open_.select("node", "id")
+        # Documents that met in a large node also get the trees that the next level needs.
+        more = trees_needed(level + 1, share)
+        trees = open_.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, int(tree))")).alias("trees"))
         trees = trees.withColumn("trees", F.col("trees").bitwiseOR(F.lit(2**more - 2**n_trees).cast("long")))
-        rows = sized(branch(grouped.join(trees, "id"), level))
+        rows = sized(branch(grouped.join(trees, "id"), level + 1))
         found.append(rows.where(F.col("size") <= NODE_LIMIT).select("node", "id"))
         large, n_trees = rows.where(F.col("size") > NODE_LIMIT), more
-    large = stored(mixed(large, grouped), "nodes")
-    return ([*found, dealt(large)], large.select("node", "id")) if not large.isEmpty() else (found, None)
+    return found, None
 
 
-def block_pairs(crowded: DataFrame, grouped: DataFrame) -> DataFrame:
-    """(node, id): small nodes in which all documents of a large node meet.
+def block_pairs(rows: DataFrame) -> DataFrame:
+    """(node, id): small nodes in which all documents of large ones meet; ``rows`` come from :func:`with_main`.
 
-    Only members of its largest group do not meet each other, so a node that is
-    nearly one group costs little.
+    Only members of a node's largest group do not meet each other, so a node
+    that is nearly one group costs little.
     """
-    rows = crowded.join(grouped.select("id", "grp"), "id")
-    sizes = rows.groupBy("node", "grp").agg(F.count(F.lit(1)).alias("n")).groupBy("node")
-    sizes = sizes.agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("grp", F.struct("n", "grp")).alias("main")).where("size > most")
-    blocks = lambda n: F.ceil(n / (NODE_LIMIT // 2))
-    sizes = sizes.select("node", "main", blocks(F.col("size") - F.col("most")).alias("rest"), blocks(F.col("most")).alias("own"))
-    in_main, deal = F.col("grp") == F.col("main"), lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    rows = rows.join(sizes, "node").withColumn("block", F.when(in_main, F.col("rest") + deal("own")).otherwise(deal("rest")))
-    last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("own")) - 1
+    blocks = lambda n: F.ceil(F.col(n) / (NODE_LIMIT // 2))
+    deal = lambda n: F.pmod(F.xxhash64("id"), n)
+    in_main = F.col("grp") == F.col("main")
+    rows = rows.withColumn("block", F.when(in_main, blocks("others") + deal(blocks("most"))).otherwise(deal(blocks("others"))))
+    last = F.when(in_main, blocks("others")).otherwise(blocks("others") + blocks("most")) - 1
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).where("block != other")
     return rows.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id")
 
@@ -337,7 +347,7 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
     # Documents that look like no other one are decided.
     nodes = nodes.join(ends(likely), "id", "leftsemi").select("node", "id")
     if crowded is not None:
-        nodes = nodes.union(block_pairs(crowded, grouped))
+        nodes = nodes.union(block_pairs(with_main(crowded, grouped)))
     left = stored(undecided(stored(mixed(nodes, grouped), "small-nodes"), grouped, least), "undecided")
     if crowded is not None:
         sets = sets.union(sets_of(left.select("id").distinct().join(ends(likely), "id", "leftanti")))
