@@ -3,8 +3,8 @@
 The graph starts from leaves of random hyperplane splits.  Each round every
 vector brings its neighbours and those that name it together, and they take
 over the better ones among each other, until the graph stops improving.  A
-query starts at the closest of a fixed number of entry vectors and moves along
-the graph to ever closer ones.
+query starts at its own place in the graph and at the closest of a fixed number
+of entry vectors, and moves along the graph to ever closer ones.
 
 Equal vectors are one node, so many copies of a vector cost no more than one.
 Defined cases: vectors that are null or zero or hold null or non-finite
@@ -39,7 +39,6 @@ def unit_rows(column: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
 
 
-
 def top(rows: DataFrame, limit: int, of: str = "u", other: str = "v") -> DataFrame:
     """The ``limit`` most similar rows of each ``of``."""
     return rows.withColumn("rank_", F.row_number().over(Window.partitionBy(of).orderBy(F.desc("sim"), other))).where(F.col("rank_") <= limit).drop("rank_")
@@ -144,8 +143,10 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, rounds
 
     if not len(ids):
         return queries.select("query", F.col("query").alias("v"), F.lit(0.0).cast("float").alias("sim")).limit(0)
-    beam = queries.mapInArrow(enter, "query long, v long, sim float").withColumn("open", F.lit(True))
-    beam = stored(beam, "beam")
+    own = queries.select("query", F.col("node").alias("v"), F.lit(1.0).cast("float").alias("sim"))
+    queries = queries.select("query", "vector")
+    beam = queries.mapInArrow(enter, "query long, v long, sim float").union(own).dropDuplicates(["query", "v"])
+    beam = stored(beam.withColumn("open", F.lit(True)), "beam")
     for _ in range(rounds):
         step = beam.where("open").join(links, "v").select("query", F.col("next").alias("v")).distinct()
         fresh = step.join(beam.select("query", "v"), ["query", "v"], "leftanti").join(nodes.withColumnRenamed("id", "v"), "v")
@@ -160,12 +161,12 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, rounds
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` rows nearest to each query row."""
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asked")).where(usable(F.col("vector")))
-    rows = stored(rows, "vectors")
+    alike = Window.partitionBy("vector")
+    rows = stored(rows.withColumns({"r": F.row_number().over(alike.orderBy("id")), "node": F.min("id").over(alike)}), "vectors")
     # Of equal vectors only the smallest k + 1 ids can be among a query's results.
-    ranked = rows.withColumn("r", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("r") <= k + 1)
-    members = stored(ranked.withColumn("node", F.min("id").over(Window.partitionBy("vector"))), "vectors")
+    members = rows.where(F.col("r") <= k + 1)
     nodes = stored(members.where("id = node").select("id", "vector"), "vectors")
-    queries = stored(rows.where("asked").select(F.col("id").alias("query"), "vector"), "vectors")
+    queries = stored(rows.where("asked").select(F.col("id").alias("query"), "node", "vector"), "vectors")
     close = greedy_search(queries, nodes, build_graph(nodes))
     pairs = close.select("query", F.col("v").alias("node")).join(members.select("node", "id", "vector"), "node").where("id != query")
 
@@ -176,7 +177,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
             score = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(score)], ["query_id", "vec_id", "score"])
 
-    both = pairs.join(queries.withColumnRenamed("vector", "wanted"), "query").select("query", "id", "vector", "wanted")
+    both = pairs.drop("node").join(queries.withColumnRenamed("vector", "wanted"), "query").select("query", "id", "vector", "wanted")
     scored = both.mapInArrow(cosine, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
