@@ -1,25 +1,20 @@
 """Retention of every daily cohort, kept up to date from event streams.
 
-Spark's state store holds two numbers for each user and product: the first
-active day and a bit for each of the eight days from there on.  An event before
-the first day shifts the bits, which moves the user to the earlier cohort;
-nothing else of the history is needed, as later days only drop out.
-
-Users pass on only how the counts change.  Each micro-batch adds the changes to
-the table that the batch before it left and writes the result under its own
-number, so a repeated batch gives the same table again.
+A state table holds two numbers for each user and product: the first active day
+and a bit for each of the eight days from there on.  An event before the first
+day shifts the bits, which moves the user to the earlier cohort; nothing else of
+the history is needed, as later days only drop out.
+
+Each micro-batch joins its active days to the state that the batch before it
+left.  The new state takes the place of the one before that, so a repeated batch
+finds what it started from and gives the same tables again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedpulse.functions.numeric import round_half_even
 from feedpulse.streaming.metrics import trigger_of
@@ -28,10 +23,13 @@ from feedpulse.streaming.sources import valid_events
 PERIODS = 8
 COLUMNS = ["product", "cohort_day", "period", "users", "cohort_size", "rate"]
 SCHEMA = "product string, cohort_day date, period int, users long, cohort_size long, rate double"
+STATE = "product string, user_id long, first int, active int"
 
 
 def extended(first: int | None, active: int, days: list[int]) -> tuple[int, int]:
     """First day and activity bits of a user after more active ``days``."""
+    if not len(days):
+        return first, active
     start = min(days) if first is None else min(first, *days)
     bits = active << (first - start) if first is not None and first - start < PERIODS else 0
     for day in days:
@@ -40,59 +38,43 @@ def extended(first: int | None, active: int, days: list[int]) -> tuple[int, int]
     return start, bits & (1 << PERIODS) - 1
 
 
-def count_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Cells that a user leaves (-1) and enters (+1) with the days of this batch."""
-    first, active = state.get if state.exists else (None, 0)
-    days = sorted({int(day) for frame in frames for day in frame["day"].unique()})
-    start, bits = extended(first, active, days)
-    if (start, bits) == (first, active):
-        return
-    state.update((start, bits))
-    cells = lambda day, held: {(day, k) for k in range(PERIODS) if held >> k & 1}
-    before, after = cells(first, active), cells(start, bits)
-    changes = [(*c, -1) for c in before - after] + [(*c, 1) for c in after - before]
-    yield pd.DataFrame([(key[0], *c) for c in changes], columns=["product", "cohort", "period", "change"])
-
-
-def active_days(events: DataFrame) -> DataFrame:
-    """(product, user_id, day number), without the repeats within an Arrow batch.
+def next_state(events: DataFrame, before: DataFrame | None) -> DataFrame:
+    """First day and activity bits of every user after more ``events``."""
+    day = F.unix_date(F.to_date("time"))
+    # A busy account has few days, so each task hands on one short list for it.
+    days = valid_events(events).groupBy("product", "user_id").agg(F.collect_set(day).alias("days"))
+    extend = F.udf(extended, "first int, active int", useArrow=True)
+    if before is None:
+        return days.select("product", "user_id", extend(F.lit(None).cast("int"), F.lit(0), "days").alias("s")).select("product", "user_id", "s.*")
+    both = before.join(days, ["product", "user_id"], "full")
+    held = extend("first", F.coalesce("active", F.lit(0)), F.coalesce("days", F.array().cast("array<int>")))
+    return both.select("product", "user_id", held.alias("s")).select("product", "user_id", "s.*")
 
-    A very busy account thus sends few rows to the one task that keeps its state.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    days = valid_events(events).select("product", "user_id", F.unix_date(F.to_date("time")).alias("day"))
-    return days.mapInArrow(run, days.schema)
+def retention_table(state: DataFrame) -> DataFrame:
+    """Users, cohort size and rate of every cohort and period."""
+    periods = F.filter(F.sequence(F.lit(0), F.lit(PERIODS - 1)), lambda k: F.getbit("active", k) == 1)
+    cells = state.select("product", F.date_from_unix_date("first").alias("cohort_day"), F.explode(periods).alias("period"))
+    counts = cells.groupBy("product", "cohort_day", "period").agg(F.count(F.lit(1)).alias("users"))
+    # At most eight rows for each cohort, one of them for the first day.
+    size = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy("product", "cohort_day"))
+    return counts.withColumn("cohort_size", size).withColumn("rate", round_half_even(F.col("users") / F.col("cohort_size"), 3)).select(*COLUMNS)
 
 
 def retention_stream(spark: SparkSession, events: DataFrame, work_dir: str, interval: str | None = None) -> StreamingQuery:
     """Maintain the retention table in ``work_dir``/sink; read it with :func:`read_retention`."""
-    sink = f"{work_dir}/sink"
-    changes = active_days(events).groupBy("product", "user_id").applyInPandasWithState(
-        count_changes,
-        "product string, cohort int, period int, change long",
-        "first int, active int",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    held_after = lambda batch_id: f"{work_dir}/state/{batch_id % 2}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy("product", F.date_from_unix_date("cohort").alias("cohort_day"), "period").agg(F.sum("change").alias("users"))
-        if batch_id:  # batches are numbered without gaps
-            before = spark.read.schema(SCHEMA).parquet(f"{sink}/batch_id={batch_id - 1}")
-            rows = rows.union(before.select("product", "cohort_day", "period", "users"))
-        counts = rows.groupBy("product", "cohort_day", "period").agg(F.sum("users").alias("users")).where("users > 0")
-        # At most eight rows for each cohort, one of them for the first day.
-        size = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy("product", "cohort_day"))
-        table = counts.withColumn("cohort_size", size).withColumn("rate", round_half_even(F.col("users") / F.col("cohort_size"), 3))
-        table.select(*COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        # Batches are numbered without gaps.
+        before = spark.read.schema(STATE).parquet(held_after(batch_id - 1)) if batch_id else None
+        next_state(batch, before).write.mode("overwrite").parquet(held_after(batch_id))
+        table = retention_table(spark.read.schema(STATE).parquet(held_after(batch_id)))
+        table.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/sink/batch_id={batch_id}")
 
     return (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(process)
+        events.select("product", "user_id", "time")
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(**trigger_of(interval))
         .start()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from feedpulse.streaming.retention import extended, read_retention, retention_stream
+from feedpulse.streaming.retention import extended, next_state, read_retention, retention_stream
 
 DAY = dt.date(2024, 1, 1)
 
@@ -47,3 +47,14 @@ def test_order_of_days_does_not_matter():
         for day in days:
             first, active = extended(first, active, [day])
         assert (first, active) == (3, 0b11000011) == extended(None, 0, days)
+
+
+def test_state_holds_one_row_per_user_and_repeats_alike(spark):
+    at = lambda d: dt.datetime.combine(DAY, dt.time(12)) + dt.timedelta(days=d)
+    events = lambda rows: spark.createDataFrame([(p, u, at(d)) for p, u, d in rows], "product string, user_id long, time timestamp_ntz")
+    first = (DAY - dt.date(1970, 1, 1)).days
+    before = next_state(events([("feed", 1, 5), ("feed", 1, 6), ("feed", 2, 5), ("messenger", 1, 5)]), None)
+    after = next_state(events([("feed", 1, 3), ("feed", 3, 9), ("feed", 3, 9)]), before)
+    want = {("feed", 1, first + 3, 0b1101), ("feed", 2, first + 5, 1), ("feed", 3, first + 9, 1), ("messenger", 1, first + 5, 1)}
+    assert {tuple(r) for r in after.collect()} == want
+    assert {tuple(r) for r in next_state(events([("feed", 1, 3), ("feed", 3, 9)]), after).collect()} == want
