@@ -147,12 +147,11 @@ def maintain(events: DataFrame, states: dict[str, tuple[StateTable, Callable[[Da
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = valid_events(batch).persist()
+        rows = valid_events(batch)
         touched: set = set()
         for state, partial in states.values():
             state.write(partial(rows), batch_id)
             touched.update(state.touched_by(batch_id))
-        rows.unpersist()
         if not touched:
             return
         pairs = sorted(touched)
@@ -163,8 +162,10 @@ def maintain(events: DataFrame, states: dict[str, tuple[StateTable, Callable[[Da
             current = {name: state.for_dates(dates) for name, (state, _) in states.items()}
         _overwrite(compute(current), sink_path, *SINK_PARTITIONS[grain])
 
+    # A batch is read as a whole for each state, so it holds only what they count.
     return (
-        events.writeStream.foreachBatch(process)
+        events.select("product", "user_id", "receiver_id", "action", "time")
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_of(interval))
         .start()
