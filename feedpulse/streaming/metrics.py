@@ -90,7 +90,9 @@ class StateTable:
         self.spark, self.path, self.schema, self.slice_col = spark, path, schema, slice_col
 
     def write(self, partial: DataFrame, batch_id: int) -> None:
-        rows = partial.withColumn("batch_id", F.lit(batch_id).cast("long")).sortWithinPartitions(self.slice_col)
+        # Together by date: otherwise every task writes a small file for every date.
+        rows = partial.hint("rebalance", "event_date").sortWithinPartitions("event_date", self.slice_col)
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         _overwrite(rows, self.path, "event_date", "batch_id")
 
     def touched_by(self, batch_id: int) -> list[tuple]:

@@ -10,7 +10,7 @@ from feedpulse import schemas
 from feedpulse.functions.timefn import ts_literal
 from feedpulse.operators import cohorts as cohort_ops
 from feedpulse.plans import hourly
-from feedpulse.plans.loading import read_clean_events, unified_events
+from feedpulse.plans.loading import read_clean_events, unified_events, unified_feed
 from feedpulse.sources.tables import read_tables, valid
 from feedpulse.streaming import ingest, metrics, sources
 from tests.conftest import rows_equal
@@ -68,6 +68,16 @@ def test_replayed_batch_replaces_its_state(spark, sf0001):
     assert sorted(state.dates_of(0)) == sorted(r.event_date for r in partial.select("event_date").distinct().collect())
 
 
+def test_state_has_one_file_per_date_of_a_small_batch(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = metrics.StateTable(spark, f"{root}/state", metrics.FEED_STATE)
+    feed = valid(read_tables(spark, sf0001).feed)
+    partial = metrics.feed_partials(unified_feed(feed)).repartition(8)
+    state.write(partial, 0)
+    assert len(state.read().inputFiles()) == len(state.dates_of(0))
+    rows_equal([tuple(r) for r in state.read().drop("batch_id").select(partial.columns).collect()], [tuple(r) for r in partial.collect()])
+
+
 def test_ingest_and_first_seen_streams(spark, sf0001):
     root, feed_dir, msg_dir = staged(spark, sf0001)
 
