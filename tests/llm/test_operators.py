@@ -108,6 +108,34 @@ def test_suffix_tree_learns_contexts(spark):
     assert r[0] > -0.45 and r[1] < -1.3
 
 
+def test_suffix_tree_keeps_rare_contexts(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choice(WORDS) for _ in range(200))) for i in range(400)]
+    # Two words that follow each other in only two of 80,000 places.
+    rows += [(1000 + i, f"{WORDS[i]} seldom {WORDS[5]}") for i in range(2)] + [(2000, f"seldom {WORDS[5]}"), (2001, f"seldom {WORDS[6]}")]
+    got = {r.doc_id: r for r in suffix_tree.scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 2000).collect()}
+    assert abs(got[2000].base_score - got[2001].base_score) < 0.2
+    assert got[2000].score > got[2001].score + 1
+
+
+def test_suffix_tree_equals_plain_counts(docs, rows, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BLOCK_TOKENS", 3000)
+    monkeypatch.setattr(suffix_tree, "SHARD_TOKENS", 9000)
+    lower = lambda x: re.sub("[A-Z]", lambda m: m[0].lower(), x or "")
+    tokens = {i: [*words_of(lower(text)), " "] for i, text, *_ in rows}
+    seen = collections.Counter(tuple(t[k - d : k + 1]) for i, t in tokens.items() if i % 5 != 1 for k in range(len(t)) for d in range(min(k, 2) + 1))
+    n, v = sum(c for x, c in seen.items() if len(x) == 1), sum(len(x) == 1 for x in seen)
+
+    def chance(words):
+        if len(words) == 1:
+            return (seen[words] + 0.5) / (n + 0.5 * (v + 1))
+        return (seen[words] + suffix_tree.SUFFIX_WEIGHT * chance(words[1:])) / (seen[words[:-1]] + suffix_tree.SUFFIX_WEIGHT)
+
+    for r in suffix_tree.scores(docs, F.col("doc_id") % 5 == 1).collect():
+        t = tokens[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(chance(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t))), rel_tol=1e-9)
+
+
 def test_word_bpe_equals_the_library(docs, rows, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
