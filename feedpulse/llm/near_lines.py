@@ -40,23 +40,26 @@ def segments(length: Column, edits: int, i: int) -> tuple[Column, Column]:
     return size * i + extra, size + F.when(F.lit(i) >= edits + 1 - longer, 1).otherwise(0)
 
 
-def segment_keys(line: Column, prefix: Column, edits: int) -> Column:
-    """All (key, asks, at, size): a line's own segments and those it looks for in shorter lines.
+def segment_places(line: Column, length: Column, prefix: Column, edits: int) -> Iterator[tuple[bool, Column, Column, Column]]:
+    """Whether a segment is the line's own, its key, start and size; others are looked for in shorter lines.
 
     A segment of a line that is ``less`` characters shorter can lie only where
     the edits before and after it stay within the limit.
     """
-    n, keys = F.char_length(line), []
     for i in range(edits + 1):
         for less in range(edits + 1):
-            start, size = segments(n - less, edits, i)
+            start, size = segments(length - less, edits, i)
             for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
                 part = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                key = F.xxhash64(prefix, F.lit(i), n - less, part)
-                fields = lambda asks: F.struct(key.alias("key"), F.lit(asks).alias("asks"), (start + shift).cast("int").alias("at"), size.cast("int").alias("size"))
-                keys.append(fields(True))
-                if less == shift == 0:
-                    keys.append(fields(False))
+                yield less == shift == 0, F.xxhash64(prefix, F.lit(i), length - less, part), start + shift, size
+
+
+def segment_keys(line: Column, prefix: Column, edits: int) -> Column:
+    """All (key, asks, at, size): a line's own segments and those it looks for, its own among them."""
+    keys = []
+    for own, key, at, size in segment_places(line, F.char_length(line), prefix, edits):
+        fields = lambda asks: F.struct(key.alias("key"), F.lit(asks).alias("asks"), at.cast("int").alias("at"), size.cast("int").alias("size"))
+        keys += [fields(True), fields(False)] if own else [fields(True)]
     return F.array(*keys)
 
 
@@ -163,12 +166,12 @@ def without_repeats(
     """
     row = F.xxhash64(doc_id, text)
     lines = docs.select(F.col(doc_id).alias("doc"), row.alias("row"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    size = F.char_length("line")
-    lines = lines.where(size >= min(exact_chars, min_chars)).withColumn("id", F.xxhash64("line"))
+    # As a column, so that the keys do not count the characters again for each of their parts.
+    lines = lines.withColumn("size", F.char_length("line")).where(F.col("size") >= min(exact_chars, min_chars)).withColumn("id", F.xxhash64("line"))
     place = F.struct("doc", "row", "pos")
     # Lines travel as hashes; only those that may have a near copy are looked up again.
-    keys = F.array_distinct(F.transform(segment_keys(F.col("line"), F.lit(0).cast("long"), edits), lambda s: s["key"]))
-    keyed = lines.withColumn("keys", F.when(size >= min_chars, keys))
+    keys = F.array_distinct(F.array(*[key for _, key, _, _ in segment_places(F.col("line"), F.col("size"), F.lit(0).cast("long"), edits)]))
+    keyed = lines.withColumn("keys", F.when(F.col("size") >= min_chars, keys))
     distinct = keyed.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("keys").alias("keys"))
     distinct = stored(distinct, "lines")
     near = lines.join(lines_with_shared_segments(distinct), "id", "leftsemi").groupBy("id").agg(F.first("line").alias("line"), F.min(place).alias("first"))
