@@ -193,17 +193,13 @@ def block_pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id")
 
 
-def strongest_links(near: np.ndarray, alike: np.ndarray) -> np.ndarray:
-    """Those of the pairs ``near`` that connect as much as all do, strongest first."""
-    root, kept = {}, []
+def strongest_links(near: np.ndarray, alike: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Those of the pairs ``near`` that connect the groups of rows as much as all do, strongest first."""
+    group, kept = group.tolist(), []
     for i, j in near[np.argsort(-alike, kind="stable")].tolist():
-        a, b = i, j
-        while root.get(a, a) != a:
-            a = root[a] = root.get(root[a], root[a])
-        while root.get(b, b) != b:
-            b = root[b] = root.get(root[b], root[b])
+        a, b = group[i], group[j]
         if a != b:
-            root[a] = b
+            group = [a if g == b else g for g in group]
             kept.append((i, j))
     return np.array(kept, np.int64).reshape(-1, 2)
 
@@ -238,8 +234,12 @@ def alike_pairs(node: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
 
 def first_links(nodes: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """(a, b): the strongest likely links that connect the groups of each node."""
+
+    def run(node: pa.Table) -> np.ndarray:
+        return node["id"].to_numpy()[strongest_links(*alike_pairs(node, least), node["grp"].to_numpy())]
+
     rows = nodes.join(classes.select("id", "sketch", "grp"), "id")
-    return per_node(rows, nodes.count() // 20_000 + 1, lambda node: node["id"].to_numpy()[strongest_links(*alike_pairs(node, least))], ("a", "b")).distinct()
+    return per_node(rows, nodes.count() // 20_000 + 1, run, ("a", "b")).distinct()
 
 
 def undecided(nodes: DataFrame, classes: DataFrame, least: float) -> DataFrame:

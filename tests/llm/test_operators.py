@@ -212,6 +212,13 @@ def test_documents_without_an_id_stay(spark):
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "one two"), (0, "one two"), (1, "one two"), (3, None)]
 
 
+def test_links_of_a_node_form_a_forest():
+    near = np.array([(i, j) for i in range(40) for j in range(i + 1, 40)])
+    alike = np.random.default_rng(3).random(len(near))
+    assert len(near_duplicates.strongest_links(near, alike, np.arange(40))) == 39
+    assert len(near_duplicates.strongest_links(near, alike, np.arange(40) % 4)) == 3
+
+
 def test_many_near_copies_form_one_group(spark):
     rng = random.Random(8)
     base = [rng.choice(WORDS) + str(k) for k in range(200)]
