@@ -307,6 +307,14 @@ def ends(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
 
+def merged(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """``grouped`` with one group, named after its smallest id, where ``links`` connect several."""
+    name = lambda end: grouped.select(F.col("id").alias(end), F.col("grp").alias(f"grp_{end}"))
+    between = links.join(name("a"), "a").join(name("b"), "b").select(F.col("grp_a").alias("a"), F.col("grp_b").alias("b"))
+    named = grouped.join(components(between).withColumnRenamed("id", "grp"), "grp", "left")
+    return stored(named.select("id", "n", "sketch", F.coalesce("component", "grp").alias("grp")), "groups")
+
+
 def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -327,23 +335,19 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
     sets_of = lambda ids: stored(full_sets(docs.join(ids, "id", "leftsemi"), width), "shingle-sets")
     linked = lambda likely: stored(confirmed(likely, sets, percent).where("linked").select("a", "b"), "confirmed")
 
-    def grouped_by(links: DataFrame) -> DataFrame:
-        named = classes.join(components(links), "id", "left")
-        return stored(named.select("id", "n", "sketch", F.coalesce("component", "id").alias("grp")), "groups")
-
     nodes, large = first_nodes(classes, wanted_share)
-    likely = stored(first_links(nodes.union(dealt(large)), classes.withColumn("grp", F.col("id")), least), "links")
+    single = classes.withColumn("grp", F.col("id"))
+    likely = stored(first_links(nodes.union(dealt(large)), single, least), "links")
     sets = sets_of(ends(likely))
-    links = linked(likely)
-    grouped, crowded = grouped_by(links), None
+    grouped, crowded = merged(single, linked(likely)), None
     if not large.isEmpty():
         deeper, crowded = deeper_nodes(large, grouped, wanted_share)
         if deeper:
             found = stored(reduce(DataFrame.union, deeper), "small-nodes")
             more = stored(first_links(mixed(found, grouped), grouped, least), "links")
             sets = sets.union(sets_of(ends(more).join(ends(likely), "id", "leftanti")))
-            links, likely, nodes = links.union(linked(more)), likely.union(more), nodes.union(found)
-            grouped = grouped_by(links)
+            likely, nodes = likely.union(more), nodes.union(found)
+            grouped = merged(grouped, linked(more))
     # Documents that look like no other one are decided.
     nodes = nodes.join(ends(likely), "id", "leftsemi").select("node", "id")
     if crowded is not None:
@@ -351,11 +355,10 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
     left = stored(undecided(stored(mixed(nodes, grouped), "small-nodes"), grouped, least), "undecided")
     if crowded is not None:
         sets = sets.union(sets_of(left.select("id").distinct().join(ends(likely), "id", "leftanti")))
-    links = links.union(links_within(left, grouped, sets, percent))
-    found = stored(components(links), "components")
+    grouped = merged(grouped, stored(links_within(left, grouped, sets, percent), "confirmed"))
 
-    by_class = classes.select("set_key", "n", F.col("id").alias("class_id")).join(found.withColumnRenamed("id", "class_id"), "class_id", "left")
-    component = F.when(F.col("n") > 0, F.coalesce("component", "class_id")).otherwise(F.col("id"))
+    by_class = classes.select("set_key", "n", "id").join(grouped.select("id", "grp"), "id").drop("id")
+    component = F.when(F.col("n") > 0, F.col("grp")).otherwise(F.col("id"))
     result = all_docs.join(by_class, ["set_key", "n"], "left").withColumn("component_id", component)
     return result.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
