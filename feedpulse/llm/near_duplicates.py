@@ -13,7 +13,8 @@ Every link is confirmed on the full sets.
 Documents with equal sets are one class and enter the trees once.  First only
 the strongest links that connect the documents of a node are confirmed.  Where
 a node still holds documents that look alike but belong to different groups,
-their full sets are compared with each other inside the node.  A task hands on
+these form clusters, which most often are the same in several trees.  The full
+sets of each distinct cluster are compared with each other.  A task hands on
 no more links than it has documents, so large groups of copies cost no
 quadratic number of rows, and no link that matters for the groups is skipped.
 
@@ -39,7 +40,8 @@ from feedpulse.llm.words import slices, split_words
 TREES, DEPTH, FIRST_LEVEL = 10, 10, 2
 MOST_TREES = 62  # they are bits of a long
 MISSED = 0.001  # share of pairs at the wanted similarity that may part in all trees
-NODE_LIMIT = 256
+NODE_LIMIT = 1024
+NODE_ROWS = 8_000  # documents in nodes that one task compares
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: One odd multiplier for each minwise token of each tree.
 FACTORS = np.random.default_rng(7).integers(0, 2**63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -239,17 +241,37 @@ def first_links(nodes: DataFrame, classes: DataFrame, least: float) -> DataFrame
         return node["id"].to_numpy()[strongest_links(*alike_pairs(node, least), node["grp"].to_numpy())]
 
     rows = nodes.join(classes.select("id", "sketch", "grp"), "id")
-    return per_node(rows, nodes.count() // 20_000 + 1, run, ("a", "b")).distinct()
+    return per_node(rows, nodes.count() // NODE_ROWS + 1, run, ("a", "b")).distinct()
+
+
+def clusters(pairs: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """(key, id) of the rows that ``pairs`` connect; the key tells which ids are together."""
+    least, before = np.arange(len(ids)), None
+    while not np.array_equal(least, before):
+        before = least.copy()
+        low = least[pairs].min(axis=1)
+        np.minimum.at(least, pairs[:, 0], low)
+        np.minimum.at(least, pairs[:, 1], low)
+    rows = np.unique(pairs)
+    rows = rows[np.argsort(least[rows], kind="stable")]
+    parts = np.split(ids[rows], np.flatnonzero(np.diff(least[rows])) + 1)
+    key = [xxhash.xxh64_intdigest(part.tobytes()) - 2**63 for part in parts]
+    return np.stack([np.repeat(np.array(key, np.int64), [len(part) for part in parts]), ids[rows]], axis=1)
 
 
 def undecided(nodes: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """(node, id) of documents that look like one of another group in their node."""
+    """(node, id): clusters of documents of different groups that look alike, each once however many nodes hold it."""
 
     def run(node: pa.Table) -> np.ndarray:
-        rows = np.unique(alike_pairs(node, least)[0])
-        return np.stack([node["node"].to_numpy()[rows], node["id"].to_numpy()[rows]], axis=1)
+        return clusters(alike_pairs(node, least)[0], node["id"].to_numpy())
+
+    rows = nodes.join(classes.select("id", "sketch", "grp"), "id")
+    return per_node(rows, nodes.count() // NODE_ROWS + 1, run, ("node", "id")).distinct()
+
 
-    return per_node(nodes.join(classes.select("id", "sketch", "grp"), "id"), nodes.count() // 20_000 + 1, run, ("node", "id"))
+def needed(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """Only the ``sets`` of some ids, so that no others are sent between tasks."""
+    return sets.join(ids.distinct(), "id", "leftsemi")
 
 
 def links_within(nodes: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -273,7 +295,7 @@ def links_within(nodes: DataFrame, classes: DataFrame, sets: DataFrame, percent:
 
     rows = nodes.join(classes.select("id", "n", "grp"), "id")
     size = rows.agg(F.sum("n")).first()[0] or 0
-    return per_node(rows.join(sets, "id"), size // 1_000_000 + 1, run, ("a", "b"))
+    return per_node(rows.join(needed(sets, nodes.select("id")), "id"), size // 1_000_000 + 1, run, ("a", "b"))
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -298,8 +320,8 @@ def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
-    left = links.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    side = lambda end, name: needed(sets, links.select(F.col(end).alias("id"))).select(F.col("id").alias(end), F.col("shingles").alias(name))
+    both = links.join(side("a", "x"), "a").join(side("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, linked boolean")
 
 
@@ -344,7 +366,7 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: i
         deeper, crowded = deeper_nodes(large, grouped, wanted_share)
         if deeper:
             found = stored(reduce(DataFrame.union, deeper), "small-nodes")
-            more = stored(first_links(mixed(found, grouped), grouped, least), "links")
+            more = stored(first_links(stored(mixed(found, grouped), "small-nodes"), grouped, least), "links")
             sets = sets.union(sets_of(ends(more).join(ends(likely), "id", "leftanti")))
             likely, nodes = likely.union(more), nodes.union(found)
             grouped = merged(grouped, linked(more))

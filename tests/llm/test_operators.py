@@ -219,6 +219,18 @@ def test_links_of_a_node_form_a_forest():
     assert len(near_duplicates.strongest_links(near, alike, np.arange(40) % 4)) == 3
 
 
+def test_a_cluster_in_several_nodes_is_compared_once(spark):
+    marks = lambda seed: np.random.default_rng(seed).integers(0, 2**32, near_duplicates.TREES * near_duplicates.DEPTH, np.uint32).tobytes()
+    # 1, 2 and 3 look alike, as do 4 and 5; 6 is like no other.
+    rows = [(i, i, bytearray(marks(seed))) for i, seed in ((1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (6, 2))]
+    nodes = spark.createDataFrame([(node, i) for node in (10, 11, 12) for i in range(1, 7)], "node long, id long")
+    got = near_duplicates.undecided(nodes, spark.createDataFrame(rows, "id long, grp long, sketch binary"), 0.7).collect()
+    together = {}
+    for r in got:
+        together.setdefault(r.node, []).append(r.id)
+    assert sorted(map(sorted, together.values())) == [[1, 2, 3], [4, 5]]
+
+
 def test_many_near_copies_form_one_group(spark):
     rng = random.Random(8)
     base = [rng.choice(WORDS) + str(k) for k in range(200)]
