@@ -31,8 +31,9 @@ class Model:
     """What the ids so far say about the next one."""
 
     def __init__(self) -> None:
-        self.follow1, self.trust1 = np.zeros(N_IDS, np.int64), np.zeros(N_IDS, np.int64)
-        self.follow2, self.trust2 = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
+        # Small numbers keep these tables, which are read at random, in the processor's cache.
+        self.follow1, self.trust1 = np.zeros(N_IDS, np.uint16), np.zeros(N_IDS, np.uint8)
+        self.follow2, self.trust2 = np.zeros(1 << 18, np.uint16), np.zeros(1 << 18, np.uint8)
         self.right = np.ones((16, 3), np.int64)
         self.counts = np.zeros(N_IDS, np.int64)
         self.steps = 0
@@ -42,12 +43,19 @@ class Model:
         """Share the range of the order-0 code out among all ids."""
         size = 1 + self.counts * ((1 << ID_BITS) - N_IDS) // max(1, self.counts.sum())
         self.size, self.start = size.astype(np.uint64), (np.cumsum(size) - size).astype(np.uint64)
-        self.id_at = np.repeat(np.arange(N_IDS, dtype=np.uint16), size)
+        self.id_at = None
+
+    def ids_at(self, place: np.ndarray) -> np.ndarray:
+        """The ids whose share of the range holds each place; only readers ask for them."""
+        if self.id_at is None:
+            self.id_at = np.repeat(np.arange(N_IDS, dtype=np.uint16), self.size.astype(np.int64))
+        return self.id_at[np.minimum(place, len(self.id_at) - 1)]
 
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
         self.last, self.pair = last, (last * 40_503 ^ before * 30_011) & ((1 << 18) - 1)
         self.guess1, self.guess2 = self.follow1[last], self.follow2[self.pair]
-        self.kind = self.trust2[self.pair] * 4 + self.trust1[last]
+        self.sure1, self.sure2 = self.trust1[last], self.trust2[self.pair]
+        self.kind = (self.sure2 * 4 + self.sure1).astype(np.int64)
         ends = np.cumsum(self.right, axis=1)
         # At least one part in 2**CHOICE_BITS for each choice.
         ends = ends * ((1 << CHOICE_BITS) - 3) // ends[:, -1:] + np.arange(1, 4)
@@ -55,8 +63,10 @@ class Model:
 
     def learn(self, ids: np.ndarray, choice: np.ndarray) -> None:
         self.right += np.bincount(self.kind * 3 + choice, minlength=48).reshape(16, 3)
-        for follow, trust, at, guess in ((self.follow1, self.trust1, self.last, self.guess1), (self.follow2, self.trust2, self.pair, self.guess2)):
-            trust[at] = np.where(guess == ids, np.minimum(trust[at] + 1, 3), 0)
+        first = (self.follow1, self.trust1, self.last, self.guess1, self.sure1)
+        second = (self.follow2, self.trust2, self.pair, self.guess2, self.sure2)
+        for follow, trust, at, guess, sure in (first, second):
+            trust[at] = np.minimum(sure + 1, 3) * (guess == ids)
             follow[at] = ids
         np.add.at(self.counts, ids, 1)
         self.steps += 1
@@ -70,13 +80,13 @@ def shifts(low: np.ndarray, width: np.ndarray) -> Iterator[np.ndarray]:
     while len(open_):
         a, w = low[open_], width[open_]
         settled = (a ^ (a + w - np.uint64(1))) < TOP
-        narrow = ~settled & (w < LEAST)
-        w = np.where(narrow, LEAST - (a & (LEAST - np.uint64(1))), w)
-        out = settled | narrow
+        out = np.flatnonzero(settled | (w < LEAST))
         open_ = open_[out]
         if len(open_):
             yield open_
-            low[open_], width[open_] = (a[out] << WORD) & MASK, w[out] << WORD
+            a = a[out]
+            w = np.where(settled[out], w[out], LEAST - (a & (LEAST - np.uint64(1))))
+            low[open_], width[open_] = (a << WORD) & MASK, w << WORD
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -157,9 +167,9 @@ def decode(block: bytes) -> np.ndarray:
         choice = (found >= model.ends[model.kind, 1]).astype(np.int64) + (found >= model.ends[model.kind, 2])
         start = model.ends[model.kind, choice]
         drop(everyone, start, model.ends[model.kind, choice + 1] - start, CHOICE_BITS)
-        now = np.where(choice == 0, model.guess2, model.guess1)
+        now = np.where(choice == 0, model.guess2, model.guess1).astype(np.int64)
         rest = np.flatnonzero(choice == 2)
-        now[rest] = model.id_at[np.minimum(value(rest, ID_BITS), len(model.id_at) - 1)]
+        now[rest] = model.ids_at(value(rest, ID_BITS))
         drop(rest, model.start[now[rest]], model.size[now[rest]], ID_BITS)
         model.learn(now, choice)
         table[k] = now

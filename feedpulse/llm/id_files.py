@@ -42,13 +42,18 @@ def loaded(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """As ``to_pylist``, but without an Arrow object for each text."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def piece_ids(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all pieces, and where those of each piece start and how many they are."""
     plain = pc.match_substring_regex(pieces, PLAIN)
     # What the tokenizer returns is far larger than the ids, so only a few texts are encoded at a time.
     groups = lambda texts, n: (texts[k : k + n] for k in range(0, len(texts), n))
     encode_all = lambda texts: [np.array(e.ids, np.int64) for some in groups(texts, 16) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    lines, others = pieces.filter(plain).to_pylist(), encode_all(pieces.filter(pc.invert(plain)).to_pylist())
+    lines, others = strings(pieces.filter(plain)), encode_all(strings(pieces.filter(pc.invert(plain))))
     line_end = tokenizer.encode("\n", add_special_tokens=False).ids[0]
     flat = np.concatenate([np.zeros(0, np.int64), *encode_all(["\n".join(lines[k : k + 1000]) + "\n" for k in range(0, len(lines), 1000)])])
     ends = np.flatnonzero(flat == line_end)
@@ -64,19 +69,17 @@ class Pieces:
     """The ids of every piece met so far."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.texts = tokenizer, pa.array([], pa.string())
+        self.tokenizer, self.place_of = tokenizer, {}
         self.ids, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
 
     def places(self, pieces: pa.Array) -> np.ndarray:
         """Where each of the distinct ``pieces`` stands; new ones are encoded first."""
-        place = pc.index_in(pieces, self.texts)
-        new = pc.is_null(place)
-        fresh = pieces.filter(new)
-        ids, starts, sizes = piece_ids(self.tokenizer, fresh)
-        found = pc.fill_null(place, 0).to_numpy().astype(np.int64)
-        found[new.to_numpy(zero_copy_only=False)] = len(self.texts) + np.arange(len(fresh))
+        # A lookup costs as much as the pieces asked for, however many are known.
+        known, place_of = len(self.place_of), self.place_of
+        found = np.array([place_of.setdefault(piece, len(place_of)) for piece in strings(pieces)], np.int64)
+        ids, starts, sizes = piece_ids(self.tokenizer, pieces.filter(pa.array(found >= known)))
         self.starts, self.sizes = np.append(self.starts, starts + len(self.ids)), np.append(self.sizes, sizes)
-        self.texts, self.ids = pa.concat_arrays([self.texts, fresh]), np.append(self.ids, ids)
+        self.ids = np.append(self.ids, ids)
         return found
 
 

@@ -371,6 +371,11 @@ def test_id_blocks():
         id_coder.decode(bytes(damaged))
 
 
+def test_tables_of_the_id_model_fit_the_cache():
+    model = id_coder.Model()
+    assert sum(x.nbytes for x in (model.follow1, model.trust1, model.follow2, model.trust2)) < 2**20
+
+
 def test_id_files(spark, docs, rows, empty, tmp_path):
     path = tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
